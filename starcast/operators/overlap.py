@@ -86,10 +86,14 @@ def _walk(
     ordered: bool,
     limits: WorkLimits,
 ) -> DataFrame:
-    """Sum the terms over all given links, keeping the pairs with the `needed` overlap."""
+    """Sum the terms over all given links, keeping the pairs with the `needed` overlap.
+
+    Taking one source after another keeps the sums that are being updated in the processor's cache.
+    """
     visits = (
         _stripes(_salted(sources, limits), targets, ordered, limits)
         .repartition("source", "salt")
+        .sortWithinPartitions("source")
         .select("*", F.posexplode("targets").alias("place", "target"))
         .withColumn("y", F.col("ys")[F.col("place")])
     )

@@ -18,7 +18,9 @@ def splittable_join(
     and grouping by it afterwards the second. A hash as an extra join key keeps both. No broadcast
     is forced: Spark chooses one only for a side that it finds to be under its size threshold.
     """
-    key_hash = F.xxhash64(F.col(keys[0]).cast("string"))
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a join")
+    key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
