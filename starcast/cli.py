@@ -1,19 +1,27 @@
 """Predict star ratings, measure predictions and maintain the tables behind them."""
 
-import argparse
-from collections.abc import Callable, Sequence
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from starcast.jobs import ingest, predict, refresh
+from starcast.jobs import ingest, predict, refresh, tuning
 from starcast.operators.blending import CF_WEIGHT
-from starcast.operators.boosting import BoostingSettings
+from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
+from starcast.operators.hybrid import HybridModel
+from starcast.operators.inspection import labelled
 from starcast.operators.neighborhood import BLEND_RULES, STANDALONE_RULES, NeighborRules
 from starcast.plans.catalog import named_queries
+from starcast.plans.inputs import Inputs
 from starcast.session import build_session
 from starcast.sources import formats
 from starcast.sources.outputs import publish_table
 from starcast.sources.scratch import scratch_scope
+from starcast.sources.tables import stream_table
+from starcast.streaming import ratings
+from starcast.streaming.ingest import RatingFileLoader
+from starcast.streaming.monitoring import DailyErrorMonitor
+from starcast.streaming.scoring import HybridScorer
 
 _FORMATS = {
     "ratings": formats.RATINGS_CSV,
@@ -23,16 +31,11 @@ _FORMATS = {
     "businesses": formats.BUSINESSES_JSON,
 }
 
-_PATHS = {
-    "train": "rating CSV: a file, a folder or a pattern",
-    "data": "folder with *train*.csv, user*.json and business*.json",
-    "pairs": "CSV of the pairs to score",
-    "truth": "CSV with user_id, business_id and stars",
-    "predictions": "CSV with user_id, business_id and prediction",
-    "files": "a file, a folder or a pattern",
-    "tables": "folder of Parquet tables",
-    "store": "folder of the store",
-    "output": "folder to publish",
+_RATING_STREAMS = {
+    "ratings": ratings.maintain_ratings,
+    "means": ratings.maintain_means,
+    "similarity": ratings.maintain_similarity,
+    "weeks": ratings.maintain_weeks,
 }
 
 
@@ -44,86 +47,166 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
 
 
-def _item_cf(spark: SparkSession, args: argparse.Namespace) -> None:
+def _item_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict by item-to-item collaborative filtering."""
-    predict.run_item_cf(spark, args.train, args.pairs, args.output, _rules(args), args.strict)
+    predict.run_item_cf(spark, args.train, args.pairs, args.output, _rules(args), _files(args))
 
 
-def _model(spark: SparkSession, args: argparse.Namespace) -> None:
+def _model(spark: SparkSession, args: Namespace) -> None:
     """Predict by boosted trees on profile features."""
-    predict.run_boosted_trees(spark, args.data, args.pairs, args.output, _trees(args), args.strict)
+    predict.run_boosted_trees(spark, args.data, args.pairs, args.output, _trees(args), _files(args))
 
 
-def _hybrid(spark: SparkSession, args: argparse.Namespace) -> None:
+def _hybrid(spark: SparkSession, args: Namespace) -> None:
     """Predict by a blend of collaborative filtering and boosted trees."""
-    options = _rules(args), _trees(args), args.cf_weight, args.strict
+    options = _rules(args), _trees(args), args.cf_weight, _files(args)
     predict.run_hybrid(spark, args.data, args.pairs, args.output, *options)
 
 
-def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Print the root mean squared error of predictions."""
     result = predict.run_evaluation(spark, args.truth, args.predictions, args.strict).first()
     print(f"RMSE {result.rmse} over {result.match_count} matches")
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load files into a typed table and a quarantine."""
     ledger = ingest.ingest(spark, _FORMATS[args.format], args.files, args.output, args.strict)
     for status, count in sorted(ledger.groupBy("status").count().collect()):
         print(f"{status}: {count}")
 
 
-def _create_store(spark: SparkSession, args: argparse.Namespace) -> None:
+def _create_store(spark: SparkSession, args: Namespace) -> None:
     """Start a store from tables of ratings, profiles and pairs."""
     refresh.create_store(spark, args.tables, args.store)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load a delivery into a store, rebuild both models and publish new predictions."""
     refresh.run_refresh(spark, args.store, args.data, args.output, _trees(args), args.cf_weight)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train both models on stored tables and save them for serving."""
+    data = Inputs(spark, args.tables)
+    tables = data.ratings(), data.users(), data.businesses()
+    HybridModel.fit(*tables, args.min_support, _trees(args)).save(args.output)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the trees' depth and learning rate by holdout error; a rerun resumes."""
+    data, grid = Inputs(spark, args.tables), tuning.settings_grid(args.tree_count)
+    holdout = labelled(data.featured_holdout())
+    tuning.tune_boosting(data.training(), holdout, args.output, grid).show()
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Score pairs from saved models as they are added to the table of pairs."""
+    pairs = stream_table(spark, args.tables, "holdout_pairs")
+    options = _rules(args), args.cf_weight, args.interval
+    HybridScorer(spark, args.state).start(pairs, args.models, *options).awaitTermination()
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Load rating files as they land in a folder."""
+    RatingFileLoader(spark, args.state).start(args.files, args.interval).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a derived table current as rows are added to the table of ratings."""
+    arriving = stream_table(spark, args.tables, "ratings")
+    _RATING_STREAMS[args.table](arriving, args.state, args.interval).awaitTermination()
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep each scorer's daily error current as predictions and true stars arrive."""
+    truth = stream_table(spark, args.tables, "holdout_pairs")
+    predictions = stream_table(spark, args.tables, "outside_predictions")
+    DailyErrorMonitor(spark, args.state).start(truth, predictions, args.interval).awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Publish the result of a named query as a Parquet table."""
     publish_table(named_queries()[args.name](spark, args.tables), args.output)
 
 
-def _rules(args: argparse.Namespace) -> NeighborRules:
+def _rules(args: Namespace) -> NeighborRules:
     return NeighborRules(args.threshold, args.min_support, args.min_neighbors)
 
 
-def _trees(args: argparse.Namespace) -> BoostingSettings:
+def _trees(args: Namespace) -> BoostingSettings:
     return BoostingSettings(args.tree_count, args.max_depth, args.learning_rate)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+def _files(args: Namespace) -> predict.FileOptions:
+    return predict.FileOptions(args.strict, args.single_file)
+
+
+def _number(default: float, meaning: str) -> dict:
+    return {"type": type(default), "default": default, "help": meaning}
+
+
+_ARGUMENTS = {
+    "train": {"help": "rating CSV: a file, a folder or a pattern"},
+    "data": {"help": "folder with *train*.csv, user*.json and business*.json"},
+    "pairs": {"help": "CSV of the pairs to score"},
+    "truth": {"help": "CSV with user_id, business_id and stars"},
+    "predictions": {"help": "CSV with user_id, business_id and prediction"},
+    "files": {"help": "a file, a folder or a pattern"},
+    "tables": {"help": "folder of Parquet tables"},
+    "store": {"help": "folder of the store"},
+    "models": {"help": "folder that the train command published"},
+    "state": {"help": "folder for this stream's tables and checkpoint"},
+    "output": {"help": "folder to publish"},
+    "format": {"choices": _FORMATS},
+    "table": {"choices": _RATING_STREAMS},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "--threshold": _number(BLEND_RULES.threshold, "similarity that a neighbour has to exceed"),
+    "--min-support": _number(BLEND_RULES.min_support, "common raters that a similarity needs"),
+    "--min-neighbors": _number(BLEND_RULES.min_neighbors, "neighbours that a weighted mean needs"),
+    "--tree-count": _number(DEFAULT_TREES.tree_count, "number of boosted trees"),
+    "--max-depth": _number(DEFAULT_TREES.max_depth, "depth of each tree"),
+    "--learning-rate": _number(DEFAULT_TREES.learning_rate, "share of the error a tree corrects"),
+    "--cf-weight": _number(CF_WEIGHT, "share of collaborative filtering in the blend"),
+    "--strict": {"action": "store_true", "help": "fail on any faulty line"},
+    "--single-file": {"action": "store_true", "help": "write one CSV part; for small outputs"},
+    "--interval": {"help": "keep polling this often, such as '1 minute'; else stop when caught up"},
+}
 
-    def add(name: str, run: Callable, paths: str, options: dict, **choices: Sequence[str]) -> None:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+_RULES = "--threshold --min-support --min-neighbors"
+_TREES = "--tree-count --max-depth --learning-rate"
+_FILES = "--strict --single-file"
+
+_COMMANDS = {
+    "item-cf": (_item_cf, f"train pairs output {_RULES} {_FILES}"),
+    "model": (_model, f"data pairs output {_TREES} {_FILES}"),
+    "hybrid": (_hybrid, f"data pairs output {_RULES} {_TREES} --cf-weight {_FILES}"),
+    "evaluate": (_evaluate, "truth predictions --strict"),
+    "ingest": (_ingest, "format files output --strict"),
+    "create-store": (_create_store, "tables store"),
+    "refresh": (_refresh, f"store data output {_TREES} --cf-weight"),
+    "train": (_train, f"tables output --min-support {_TREES}"),
+    "tune": (_tune, "tables output --tree-count"),
+    "serve": (_serve, f"models tables state {_RULES} --cf-weight --interval"),
+    "watch": (_watch, "files state --interval"),
+    "follow": (_follow, "table tables state --interval"),
+    "monitor": (_monitor, "tables state --interval"),
+    "query": (_query, "name tables output"),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starcast", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=ArgumentDefaultsHelpFormatter,
+        )
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run)
-        for argument, allowed in choices.items():
-            command.add_argument(argument, choices=allowed, metavar=argument, help=", ".join(allowed))
-        for path in paths.split():
-            command.add_argument(path, help=_PATHS[path])
-        for option, default in options.items():
-            flag = "--" + option.replace("_", "-")
-            if option == "strict":
-                command.add_argument(flag, action="store_true", help="fail on any faulty line")
-            else:
-                command.add_argument(flag, type=type(default), default=default, help=f"({default})")
-
-    strict, weight = {"strict": False}, {"cf_weight": CF_WEIGHT}
-    trees = {
-        name: getattr(BoostingSettings, name) for name in ("tree_count", "max_depth", "learning_rate")
-    }
-    add("item-cf", _item_cf, "train pairs output", vars(STANDALONE_RULES) | strict)
-    add("model", _model, "data pairs output", trees | strict)
-    add("hybrid", _hybrid, "data pairs output", vars(BLEND_RULES) | trees | weight | strict)
-    add("evaluate", _evaluate, "truth predictions", strict)
-    add("ingest", _ingest, "files output", strict, format=list(_FORMATS))
-    add("create-store", _create_store, "tables store", {})
-    add("refresh", _refresh, "store data output", trees | weight)
-    add("query", _query, "tables output", {}, name=list(named_queries()))
+    commands.choices["item-cf"].set_defaults(threshold=STANDALONE_RULES.threshold)
     return parser

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.session import in_parallel
 from starcast.sources.formats import LineFormat, quarantined
 from starcast.sources.lines import read_lines
-from starcast.sources.outputs import publishing
-from starcast.sources.scratch import snapshot
+from starcast.sources.outputs import publish_tables
 
 
 class RejectedInput(ValueError):
@@ -18,7 +16,7 @@ def load_ledger(
     spark: SparkSession, line_format: LineFormat, path: str, strict: bool = False
 ) -> DataFrame:
     """Read and classify the files under a path once. With `strict`, any fault is an error."""
-    ledger = snapshot(line_format.classify(read_lines(spark, path)), "ledger")
+    ledger = line_format.ledger(read_lines(spark, path))
     if strict:
         faults = ledger.where(F.col("fault").isNotNull()).groupBy("fault").count().collect()
         if faults:
@@ -39,10 +37,6 @@ def ingest(
     Returns the ledger, which gives the status of every line.
     """
     ledger = load_ledger(spark, line_format, input_path, strict)
-    with publishing(spark, output_path) as staged:
-        in_parallel(
-            spark,
-            lambda: line_format.accepted(ledger).write.parquet(f"{staged}/table"),
-            lambda: quarantined(ledger).write.parquet(f"{staged}/quarantine"),
-        )
+    tables = {"table": line_format.accepted(ledger), "quarantine": quarantined(ledger)}
+    publish_tables(tables, output_path)
     return ledger

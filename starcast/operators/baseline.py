@@ -38,7 +38,7 @@ def baseline_route() -> Column:
 def baseline_prediction() -> Column:
     """User mean plus business mean less the global mean, kept on the rating scale.
 
-    With one side unknown it is the other side's mean, with both the global mean; neither is clamped.
+    With one side unknown it is the other's mean, with both the global mean; neither is clamped.
     """
     additive = F.col("user_mean") + F.col("business_mean") - F.col("global_mean")
     return F.coalesce(clamp(additive), "user_mean", "business_mean", "global_mean")

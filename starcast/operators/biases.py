@@ -5,56 +5,57 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import business_means
+from starcast.operators.matrix import BUSINESS_KEY, KEYS, USER_KEY, RatingMatrix
 from starcast.operators.skew import splittable_join
-from starcast.schema import BUSINESS, ENTITY, PAIR, USER
+from starcast.schema import ENTITY
 from starcast.sources.scratch import snapshot
 
 # Sweeps within one plan share their two shuffles of the ratings; the lineage is cut this often.
-_SWEEPS_PER_PLAN = 5
+_SWEEPS_PER_PLAN = 3
 
 
 class Biases(NamedTuple):
-    """The global mean, and the rating_count and bias of each user and each business."""
+    """The global mean, and the key, rating_count and bias of each user and each business."""
 
     global_mean: float | None
     users: DataFrame
     businesses: DataFrame
 
-    def by_side(self) -> DataFrame:
-        """Both tables in one, told apart by `side`."""
-        users = self.users.select(F.lit("user"), "*")
-        businesses = self.businesses.select(F.lit("business"), "*")
-        return users.union(businesses).toDF(*ENTITY, "rating_count", "bias")
 
-
-def fit_biases(current: DataFrame, sweeps: int = 10, damping: float = 5.0) -> Biases:
+def fit_biases(matrix: RatingMatrix, sweeps: int = 10, damping: float = 5.0) -> Biases:
     """Alternate between the sides, each time taking the mean of what the other leaves unexplained.
 
-    `current` is a stored table of `current_ratings`, whose totals let every repeat count. The mean
-    is damped as if each id had `damping` further ratings without any offset.
+    Every repeat of a rating counts. The mean is damped as if each id had `damping` further ratings
+    without any offset.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    global_mean = business_means(current).agg(F.avg("mean_stars")).first()[0]
+    global_mean = matrix.businesses.agg(F.avg("mean_stars")).first()[0]
     surplus = F.col("star_sum") - F.col("rating_count") * F.lit(global_mean)
-    links = current.select(*PAIR, "rating_count", surplus.alias("surplus"))
-    with_user_bias = links.withColumn("bias", F.lit(0.0))
-    for sweep in range(1, sweeps + 1):
-        businesses = _offsets(with_user_bias, BUSINESS, damping)
-        if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
+    cells = matrix.cells.select(*KEYS, "rating_count", surplus.alias("surplus"))
+    with_user_bias = cells.withColumn("bias", F.lit(0.0))
+    for sweeps_left in reversed(range(sweeps)):
+        businesses = _offsets(with_user_bias, BUSINESS_KEY, damping)
+        if sweeps_left % _SWEEPS_PER_PLAN == 0:
             businesses = snapshot(businesses, "biases")
-        users = _offsets(_with_bias(links, businesses, BUSINESS), USER, damping)
-        with_user_bias = _with_bias(links, users, USER)
+        users = _offsets(_with_bias(cells, businesses, BUSINESS_KEY), USER_KEY, damping)
+        with_user_bias = _with_bias(cells, users, USER_KEY)
     return Biases(global_mean, users, businesses)
 
 
-def _with_bias(links: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-    return splittable_join(links, biases.select(key, "bias"), [key], "left")
+def bias_table(matrix: RatingMatrix, biases: Biases) -> DataFrame:
+    """Both sides' biases in one table, by side and entity_id."""
+    users = matrix.with_ids(biases.users).select(F.lit("user"), "*")
+    businesses = matrix.with_ids(biases.businesses).select(F.lit("business"), "*")
+    return users.union(businesses).toDF(*ENTITY, "rating_count", "bias")
+
+
+def _with_bias(cells: DataFrame, biases: DataFrame, key: str) -> DataFrame:
+    return splittable_join(cells, biases.select(key, "bias"), [key], "left")
 
 
-def _offsets(links: DataFrame, key: str, damping: float) -> DataFrame:
+def _offsets(cells: DataFrame, key: str, damping: float) -> DataFrame:
     unexplained = F.sum(F.col("surplus") - F.col("rating_count") * F.col("bias"))
     count = F.sum("rating_count")
     bias = unexplained / (count + damping)
-    return links.groupBy(key).agg(count.alias("rating_count"), bias.alias("bias"))
+    return cells.groupBy(key).agg(count.alias("rating_count"), bias.alias("bias"))

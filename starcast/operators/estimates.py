@@ -120,9 +120,10 @@ def rmse_intervals(
     def resample(scorer: pd.DataFrame) -> pd.DataFrame:
         totals = scorer.sort_values("group")[["squared_error", "weight"]].to_numpy(float)
         size, random = len(totals), np.random.default_rng(seed)
-        draws = (np.bincount(random.integers(size, size=size), minlength=size) for _ in range(resamples))
-        errors, weights = np.array([draw @ totals for draw in draws]).T
-        bounds = np.quantile(np.sqrt(errors / weights), [0.5 - confidence / 2, 0.5 + confidence / 2])
+        draws = (random.integers(size, size=size) for _ in range(resamples))
+        errors, weights = np.array([np.bincount(draw, minlength=size) @ totals for draw in draws]).T
+        tail = (1 - confidence) / 2
+        bounds = np.quantile(np.sqrt(errors / weights), [tail, 1 - tail])
         exact = np.sqrt(np.divide(*totals.sum(axis=0)))
         return pd.DataFrame([(scorer["scorer"].iloc[0], scorer["users"].sum(), exact, *bounds)])
 

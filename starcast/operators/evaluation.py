@@ -152,7 +152,7 @@ def rmse_by_activity(truth: DataFrame, predictions: DataFrame, ratings: DataFram
 
 
 def rmse_by_city(truth: DataFrame, predictions: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Each scorer's RMSE per city and its ratio to the scorer's overall RMSE; '' is no known city."""
+    """Each scorer's RMSE per city and its ratio to the overall RMSE; '' is no known city."""
     located = splittable_join(
         matches(truth, predictions), businesses.select(BUSINESS, "city"), [BUSINESS], "left"
     )
@@ -178,14 +178,17 @@ def calibration(truth: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def head_to_head(truth: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Compare every two scorers on just the true ratings for which both have a value."""
+    """Compare every two scorers on just the true ratings for which both have a value.
+
+    Repeats are condensed first, so the join meets each scorer once per pair and step of stars.
+    """
     errors = matches(truth, mean_predictions(predictions), by_stars=True).select(
         *PAIR, "step", "weight", "scorer", F.abs("error").alias("error")
     )
     first, second = (
         errors.withColumnsRenamed({"scorer": f"scorer_{end}", "error": end}) for end in "ab"
     )
-    a, b = F.col("a"), F.col("b")
+    a, b, weight = F.col("a"), F.col("b"), F.col("weight")
     outcomes = {
         "a_wins": settled(a) < settled(b),
         "b_wins": settled(a) > settled(b),
@@ -199,7 +202,7 @@ def head_to_head(truth: DataFrame, predictions: DataFrame) -> DataFrame:
             F.sum("weight").alias("pair_count"),
             F.sqrt(_match_mean(a * a)).alias("rmse_a"),
             F.sqrt(_match_mean(b * b)).alias("rmse_b"),
-            *(F.sum(F.col("weight") * won.cast("int")).alias(name) for name, won in outcomes.items()),
+            *(F.sum(weight * won.cast("int")).alias(name) for name, won in outcomes.items()),
         )
     )
 
@@ -211,7 +214,8 @@ def ranking_quality(truth: DataFrame, predictions: DataFrame, depth: int = 10) -
         [{"ideal": False, "merit": settled("prediction")}, {"ideal": True, "merit": F.col("gain")}]
     )
     lists = mean_predictions(predictions).join(gains, PAIR).select("*", orderings)
-    heads = top_per_group(lists, [USER, "scorer", "ideal"], [F.desc("merit"), BUSINESS], max(depth, 2))
+    order = [F.desc("merit"), BUSINESS]
+    heads = top_per_group(lists, [USER, "scorer", "ideal"], order, max(depth, 2))
     discounted = F.when(F.col("rank") <= depth, F.col("gain") / F.log2(F.col("rank") + 1))
     return (
         heads.groupBy(USER, "scorer")

@@ -43,7 +43,7 @@ def recommend_by_factors(
     users = snapshot(_first_pass(model.users, rated, shortlist, others, count), "bars")
 
     leaders = users.select(USER, F.inline(F.arrays_zip("leaders", "scores"))).toDF(*PAIR, "score")
-    visits = users.select(USER, "user_offset", "user_factors", "bar", F.explode("cells").alias("cell"))
+    visits = users.withColumn("cell", F.explode("cells")).drop("leaders", "scores", "cells")
     challengers = (
         splittable_join(visits, others, ["cell"])
         .withColumn("score", affinity())
@@ -66,7 +66,8 @@ def _in_cells(businesses: DataFrame) -> DataFrame:
     businesses = businesses.withColumn("length", _length("business_factors"))
     cell = F.lit(0)
     for axis in ("business_offset", "length"):
-        span = businesses.agg(F.struct(F.min(axis).alias("low"), F.max(axis).alias("high"))).scalar()
+        ends = F.struct(F.min(axis).alias("low"), F.max(axis).alias("high"))
+        span = businesses.agg(ends).scalar()
         step = F.width_bucket(axis, span["low"], span["high"], _GRID_STEPS)
         cell = cell * (_GRID_STEPS + 2) + F.coalesce(step, F.lit(0))
     return businesses.withColumn("cell", cell)

@@ -1,7 +1,6 @@
 """A low-rank taste model, which also reaches pairs that have too few neighbours."""
 
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,17 +8,24 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
 from starcast.operators.biases import fit_biases
+from starcast.operators.matrix import BUSINESS_KEY, KEYS, USER_KEY, RatingMatrix
 from starcast.operators.skew import running_totals, splittable_join
-from starcast.schema import BUSINESS, PAIR, SIDES, USER
+from starcast.schema import BUSINESS, SIDES, USER
 from starcast.session import in_parallel
-from starcast.sources.outputs import publishing
+from starcast.sources.outputs import publish_tables
 from starcast.sources.scratch import snapshot
 
 FACTORS = "factors"
 
+_KEY = {"user": USER_KEY, "business": BUSINESS_KEY}
+_RATING_COUNT = {"user": "business_count", "business": "rater_count"}
+
 # ALS holds a block of ratings in one task's memory; blocks are made about this large.
 _BLOCK_RATINGS = 5_000_000
 
+# ALS computes in 32-bit floats, which one absurd rating would overflow. It sees no larger error.
+_LARGEST_RESIDUAL = 100.0
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -32,6 +38,13 @@ class FactorSettings:
     shard_ratings: int = 100_000
     seed: int = 42
 
+    def shard_count(self, rating_count: str) -> Column:
+        """Into how many parts an id with this many ratings is dealt."""
+        return F.ceil(F.col(rating_count) / self.shard_ratings)
+
+
+DEFAULT_FACTORS = FactorSettings()
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -44,24 +57,24 @@ class FactorModel:
     businesses: DataFrame
 
     @classmethod
-    def fit(cls, current: DataFrame, settings: FactorSettings = FactorSettings()) -> "FactorModel":
-        """Fit the offsets to a stored table of `current_ratings`, then factors to what is left.
+    def fit(cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_FACTORS) -> "FactorModel":
+        """Fit the offsets to the current ratings, then factors to what those leave over.
 
         ALS solves each id from all its ratings in one task. A hot id is therefore dealt into
         shards that ALS takes for separate ids, and their factors are averaged afterwards.
         """
-        spark = current.sparkSession
-        once_each = current.withColumns({"rating_count": F.lit(1), "star_sum": F.col("stars")})
-        biases = fit_biases(once_each, settings.bias_sweeps)
+        once_each = matrix.cells.withColumns({"rating_count": F.lit(1), "star_sum": F.col("stars")})
+        biases = fit_biases(replace(matrix, cells=once_each), settings.bias_sweeps)
         users, businesses = in_parallel(
-            spark,
-            partial(_shards, biases.users, "user", biases.global_mean, settings),
-            partial(_shards, biases.businesses, "business", 0.0, settings),
+            once_each.sparkSession,
+            lambda: _shards(biases.users, "user", biases.global_mean, settings),
+            lambda: _shards(biases.businesses, "business", 0.0, settings),
         )
-        user_factors, business_factors = _factorize(_residuals(current, users, businesses), settings)
+        residuals = _residuals(once_each, {"user": users, "business": businesses}, settings)
+        user_factors, business_factors = _factorize(residuals, settings)
         return cls(
-            _averaged(users, user_factors, "user", settings.rank),
-            _averaged(businesses, business_factors, "business", settings.rank),
+            matrix.with_ids(_averaged(users, user_factors, "user", settings.rank)),
+            matrix.with_ids(_averaged(businesses, business_factors, "business", settings.rank)),
         )
 
     @classmethod
@@ -71,23 +84,18 @@ class FactorModel:
 
     def save(self, path: str) -> None:
         """Publish both tables together."""
-        spark = self.users.sparkSession
-        with publishing(spark, path) as staged:
-            in_parallel(
-                spark,
-                lambda: self.users.write.parquet(f"{staged}/users"),
-                lambda: self.businesses.write.parquet(f"{staged}/businesses"),
-            )
+        publish_tables({"users": self.users, "businesses": self.businesses}, path)
 
     def improve(self, fallbacks: DataFrame) -> DataFrame:
-        """Replace the route and prediction of those scored pairs whose two sides the model knows."""
+        """Replace the route and prediction of the scored pairs whose two sides the model knows."""
         known = splittable_join(fallbacks, self.users, [USER], "left")
         known = splittable_join(known, self.businesses, [BUSINESS], "left")
+        known = known.withColumn("affinity", affinity())
         improved = {
             "route": F.when(F.col("affinity").isNotNull(), FACTORS).otherwise(F.col("route")),
             "prediction": F.coalesce(clamp(F.col("affinity")), "prediction"),
         }
-        return known.withColumn("affinity", affinity()).withColumns(improved).select(*fallbacks.columns)
+        return known.withColumns(improved).select(*fallbacks.columns)
 
 
 def affinity() -> Column:
@@ -97,28 +105,29 @@ def affinity() -> Column:
     return F.aggregate(products, offsets, lambda total, product: total + product)
 
 
-def _shards(biases: DataFrame, side: str, level: float | None, settings: FactorSettings) -> DataFrame:
-    """One row per id and shard, with the id's offset and the dense number that ALS needs."""
-    key = SIDES[side]
+def _shards(
+    biases: DataFrame, side: str, level: float | None, settings: FactorSettings
+) -> DataFrame:
+    """One row per key and shard, with the key's offset and the 32-bit number that ALS needs."""
     shards = biases.select(
-        key,
+        _KEY[side],
         (F.col("bias") + F.lit(level)).alias(f"{side}_offset"),
-        F.ceil(F.col("rating_count") / settings.shard_ratings).alias("shards"),
-    ).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    numbered = running_totals(shards, [], [key, "shard"], {side: F.lit(1)})
-    return snapshot(numbered, "shards")
+        F.explode(F.sequence(F.lit(0), settings.shard_count("rating_count") - 1)).alias("shard"),
+    )
+    return snapshot(running_totals(shards, [], [_KEY[side], "shard"], {side: F.lit(1)}), "shards")
 
 
-def _residuals(current: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def _residuals(
+    cells: DataFrame, shards: dict[str, DataFrame], settings: FactorSettings
+) -> DataFrame:
     """Each rating as the numbers of its two shards and the stars that the offsets leave over."""
-    rows = current.select(*PAIR, "stars")
-    for key, shards in ((USER, users), (BUSINESS, businesses)):
-        hot = shards.where(F.col("shard") == 1).select(key, "shards")
-        shard = F.pmod(F.xxhash64(*PAIR), F.coalesce("shards", F.lit(1)))
-        rows = splittable_join(rows, hot, [key], "left").withColumn("shard", shard)
-        rows = splittable_join(rows, shards.drop("shards"), [key, "shard"]).drop("shard", "shards")
+    for side, numbered in shards.items():
+        shard = F.pmod(F.xxhash64(*KEYS), settings.shard_count(_RATING_COUNT[side]))
+        cells = cells.withColumn("shard", shard)
+        cells = splittable_join(cells, numbered, [_KEY[side], "shard"], "left")
     residual = F.col("stars") - F.col("user_offset") - F.col("business_offset")
-    return snapshot(rows.select(*SIDES, residual.alias("residual")), "residuals")
+    residual = clamp(residual, -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+    return snapshot(cells.select(*SIDES, residual.alias("residual")), "residuals")
 
 
 def _factorize(residuals: DataFrame, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
@@ -146,6 +155,6 @@ def _averaged(shards: DataFrame, factors: DataFrame, side: str, rank: int) -> Da
     mean_factors = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
     return (
         shards.join(factors.withColumnRenamed("id", side), side)
-        .groupBy(SIDES[side], f"{side}_offset")
+        .groupBy(_KEY[side], f"{side}_offset")
         .agg(mean_factors.alias(f"{side}_factors"))
     )

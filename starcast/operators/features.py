@@ -9,7 +9,7 @@ from starcast.functions.numeric import finite_or_null
 from starcast.functions.reshape import as_rows
 from starcast.operators.ratings import star_totals, usable
 from starcast.operators.skew import running_totals, splittable_join
-from starcast.schema import BUSINESS, PAIR, SIDES, USER
+from starcast.schema import PAIR, SIDES
 from starcast.session import in_parallel
 from starcast.sources.scratch import snapshot
 
@@ -132,7 +132,7 @@ def feature_percentiles(training: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Population stability index of each feature over exact training deciles and a bin for nulls."""
+    """Population stability index of each feature, over exact training deciles and a null bin."""
     of_feature = Window.partitionBy("feature")
     shares = _decile_counts(training, scoring).withColumns(
         {side: F.try_divide(side, F.sum(side).over(of_feature)) for side in ("train", "score")}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.reshape import as_rows, both_sides
+from starcast.operators.matrix import BUSINESS_KEY
+from starcast.operators.neighborhood import NeighborhoodModel
 from starcast.operators.ratings import usable
 from starcast.operators.similarity import others_above
 from starcast.operators.skew import splittable_join
@@ -45,18 +47,16 @@ def dense_core(ratings: DataFrame, min_businesses: int, min_raters: int) -> Data
     return members
 
 
-def taste_clusters(businesses: DataFrame, similarity: DataFrame, threshold: float = 0.8) -> DataFrame:
+def taste_clusters(model: NeighborhoodModel, threshold: float = 0.8) -> DataFrame:
     """Connected components under strong similarity, each named by its smallest business id."""
-    edges = others_above(similarity, threshold).select("business_b", "business_a")
-    roots = component_roots(edges.toDF("high", "low")).toDF(BUSINESS, "root")
-    members = (
-        businesses.select(BUSINESS)
-        .join(roots, BUSINESS, "left")
-        .select(BUSINESS, F.coalesce("root", BUSINESS).alias("component_id"))
+    edges = others_above(model.similarity, threshold).select("key_b", "key_a")
+    roots = component_roots(edges.toDF("high", "low")).toDF(BUSINESS_KEY, "root")
+    members = model.matrix.businesses.join(roots, BUSINESS_KEY, "left").select(
+        BUSINESS, F.coalesce("root", BUSINESS_KEY).alias("component_key")
     )
-    sizes = members.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    sized = splittable_join(members, sizes, ["component_id"])
-    return sized.select(BUSINESS, "component_id", "component_size")
+    sizes = members.groupBy("component_key").agg(F.count("*").alias("component_size"))
+    sized = splittable_join(members, sizes, ["component_key"])
+    return model.matrix.with_ids(sized.select(BUSINESS, "component_key", "component_size"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -75,7 +75,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
     return splittable_join(edges, smallest, ["low"], "left").select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
+        "high",
+        F.coalesce("smallest", "low").alias("low"),
+        F.col("smallest").isNotNull().alias("moved"),
     )
 
 

@@ -4,7 +4,8 @@ A user's stars for a business are predicted as the similarity-weighted mean of t
 gave to similar businesses. Pairs with too few such neighbours fall back to the baseline.
 """
 
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -12,19 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
+from starcast.functions.reshape import as_rows
 from starcast.operators.baseline import baseline_prediction, baseline_route, with_means
-from starcast.operators.ratings import (
-    business_means,
-    centered_ratings,
-    current_ratings,
-    has_ids,
-    user_means,
-)
+from starcast.operators.matrix import BUSINESS_KEY, KEYS, NEIGHBOR_KEY, USER_KEY, RatingMatrix
 from starcast.operators.similarity import both_directions, item_similarity, sample_active_users
 from starcast.operators.skew import splittable_join
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.session import in_parallel
-from starcast.sources.outputs import publishing
+from starcast.sources.outputs import publish_tables
 from starcast.sources.scratch import snapshot
 
 WEIGHTED = "weighted"
@@ -42,39 +38,30 @@ class NeighborRules:
     min_support: int = 6
     min_neighbors: int = 4
 
+    def passes(self) -> Column:
+        """Whether a listed similarity makes a neighbour that has a weight."""
+        return self._supported() & (F.col("similarity") > self.threshold)
+
     def matters(self) -> Column:
         """Whether a listed similarity can have another effect than an unlisted one."""
-        supported = F.col("co_raters") >= self.min_support
-        return supported if self.threshold < 0 else supported & self._passes()
+        return self._supported() if self.threshold < 0 else self.passes()
 
     def evidence(self) -> Column:
-        """Aggregate the similarity and stars of a pair's possible neighbours for `verdict`."""
-        counts = self.matters() & self._passes()
+        """Aggregate the listed similarities and the stars of a pair's possible neighbours."""
+        passes = self.passes()
+        weight = F.when(passes, F.col("similarity"))
         return F.struct(
-            F.count_if(counts).alias("passed"),
-            F.count_if(self.matters() & ~self._passes()).alias("failed"),
-            F.sum(F.when(counts, F.col("similarity") * F.col("stars"))).alias("stars"),
-            F.sum(F.when(counts, F.abs("similarity"))).alias("weight"),
+            F.count_if(passes).alias("passed"),
+            F.count_if(self.matters() & ~passes).alias("failed"),
+            F.sum(weight * F.col("stars")).alias("stars"),
+            F.sum(F.abs(weight)).alias("weight"),
         )
 
-    def verdict(self, evidence: Column) -> Column:
-        """A struct of route, neighbor_count and prediction, from a pair's evidence and means."""
-        if self.threshold < 0:
-            rated = F.when(F.col("business_mean").isNotNull(), F.col("business_count"))
-            neighbors = rated - F.coalesce(evidence["failed"], F.lit(0))
-        else:
-            neighbors = evidence["passed"]
-        weighted = (neighbors >= self.min_neighbors) & (evidence["weight"] > 0)
-        weighted_mean = clamp(F.try_divide(evidence["stars"], evidence["weight"]))
-        return F.struct(
-            F.when(weighted, WEIGHTED).otherwise(baseline_route()).alias("route"),
-            F.coalesce(neighbors, F.lit(0)).alias("neighbor_count"),
-            F.when(weighted, weighted_mean).otherwise(F.col("baseline")).alias("prediction"),
-        )
+    def _supported(self) -> Column:
+        return F.col("co_raters") >= self.min_support
 
-    def _passes(self) -> Column:
-        return F.col("similarity") > self.threshold
 
+RULE_COLUMNS = [rule.name for rule in fields(NeighborRules)]
 
 # On its own the model takes every positive similarity; inside the blend it is choosier.
 STANDALONE_RULES = NeighborRules(threshold=0.0)
@@ -83,81 +70,76 @@ BLEND_RULES = NeighborRules(threshold=0.1)
 
 @dataclass(frozen=True)
 class NeighborhoodModel:
-    """The tables that score any pair: current ratings, means and business similarities."""
+    """A rating matrix and the `item_similarity` of its businesses, under the matrix's keys.
 
-    ratings: DataFrame
-    users: DataFrame
-    businesses: DataFrame
+    A model serves any rules whose `min_support` is at least the one that it was fitted with.
+    """
+
+    matrix: RatingMatrix
     similarity: DataFrame
 
     @classmethod
     def fit(
         cls,
-        ratings: DataFrame,
+        matrix: RatingMatrix,
         min_support: int = NeighborRules.min_support,
-        sample_per_user: int | None = None,
+        only_for: DataFrame | None = None,
     ) -> "NeighborhoodModel":
-        """Build the model from a rating history; it serves rules with this support or more.
-
-        `sample_per_user` trades accuracy for time: only that many of a user's ratings enter the
-        similarities. By default all do.
-        """
-        current = snapshot(current_ratings(ratings), "current-ratings")
-        return cls.fit_current(current, min_support, sample_per_user)
+        """Compute all similarities, or just those that scoring the pairs in `only_for` needs."""
+        targets = None
+        if only_for is not None:
+            targets = snapshot(matrix.with_keys(only_for.select(BUSINESS).distinct()), "targets")
+        similarity = item_similarity(matrix.cells, min_support, targets)
+        return cls(matrix, snapshot(similarity, "similarity"))
 
     @classmethod
-    def fit_current(
-        cls,
-        current: DataFrame,
-        min_support: int = NeighborRules.min_support,
-        sample_per_user: int | None = None,
+    def fit_sampled(
+        cls, matrix: RatingMatrix, per_user: int, min_support: int = NeighborRules.min_support
     ) -> "NeighborhoodModel":
-        """`fit` for a stored table of `current_ratings`."""
-        users = user_means(current)
-        centered = centered_ratings(current, users)
-        if sample_per_user is not None:
-            centered = sample_active_users(centered, sample_per_user)
-        similarity = snapshot(item_similarity(centered, min_support), "similarity")
-        return cls(current, users, business_means(current), similarity)
+        """Trade accuracy for time: only `per_user` of a user's ratings enter the similarities."""
+        similarity = item_similarity(sample_active_users(matrix, per_user), min_support)
+        return cls(matrix, snapshot(similarity, "similarity"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighborhoodModel":
         """Open a model that `save` published."""
-        return cls(*(spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)))
+        names = [*(table.name for table in fields(RatingMatrix)), "similarity"]
+        reads = (partial(spark.read.parquet, f"{path}/{name}") for name in names)
+        *matrix, similarity = in_parallel(spark, *reads)
+        return cls(RatingMatrix(*matrix), similarity)
 
     def save(self, path: str) -> None:
-        """Publish the four tables together."""
-        spark = self.ratings.sparkSession
-        with publishing(spark, path) as staged:
-            writes = (
-                partial(getattr(self, table.name).write.parquet, f"{staged}/{table.name}")
-                for table in fields(self)
-            )
-            in_parallel(spark, *writes)
+        """Publish the means, the ratings and the similarities together."""
+        publish_tables({**vars(self.matrix), "similarity": self.similarity}, path)
 
     def score(self, pairs: DataFrame, rules: NeighborRules = BLEND_RULES) -> DataFrame:
         """Add route, neighbor_count, prediction and the `baseline` to every row of `pairs`."""
-        scored = self.score_each(pairs, {"verdict": rules})
-        return scored.select(*pairs.columns, "verdict.*", "baseline")
+        return self.score_each(pairs, [rules]).drop(*RULE_COLUMNS)
 
-    def score_each(self, pairs: DataFrame, variants: dict[str, NeighborRules]) -> DataFrame:
-        """Add the `baseline`, and under each name in `variants` the verdict of those rules.
+    def score_each(self, pairs: DataFrame, variants: Sequence[NeighborRules]) -> DataFrame:
+        """`score` the pairs once under each variant of the rules, which `RULE_COLUMNS` then name.
 
         Neighbours are looked up once for all variants, and once per distinct pair however often
-        it is asked for.
+        it is asked for. Variants that differ only in `min_neighbors` share their sums too.
         """
-        any_matters = reduce(or_, (rules.matters() for rules in variants.values()))
+        filters = [replace(rules, min_neighbors=0) for rules in variants]
+        distinct_filters = list(dict.fromkeys(filters))
+        known = self._look_up(pairs)
         evidence = (
-            self._similar_rated(pairs, any_matters)
-            .groupBy(*PAIR)
-            .agg(*(rules.evidence().alias(name) for name, rules in variants.items()))
+            self._similar_rated(known, reduce(or_, (each.matters() for each in distinct_filters)))
+            .groupBy(*KEYS)
+            .agg(F.array(*(each.evidence() for each in distinct_filters)).alias("evidence"))
+        )
+        per_variant = as_rows(
+            asdict(rules) | {"filter": distinct_filters.index(own_filter)}
+            for rules, own_filter in zip(variants, filters)
+        )
+        verdict = _verdict(F.col("evidence")[F.col("filter")])
+        return (
+            splittable_join(known, evidence, KEYS, "left")
+            .select("*", per_variant)
+            .select(*pairs.columns, *RULE_COLUMNS, *verdict, "baseline")
         )
-        users = self.users.select(USER, "business_count", "mean_stars")
-        known = with_means(pairs, users, self.businesses.select(BUSINESS, "mean_stars"))
-        known = known.withColumn("baseline", baseline_prediction())
-        verdicts = (rules.verdict(F.col(name)).alias(name) for name, rules in variants.items())
-        scored = splittable_join(known, evidence, PAIR, "left")
-        return scored.select(*pairs.columns, "baseline", *verdicts)
 
     def explain(self, pairs: DataFrame, rules: NeighborRules = BLEND_RULES) -> DataFrame:
         """List each distinct pair's neighbours with their share of the weight.
@@ -166,15 +148,23 @@ class NeighborhoodModel:
         """
         if rules.threshold < 0:
             raise ValueError("neighbours can only be listed for a threshold of 0 or more")
-        neighbors = snapshot(self._similar_rated(pairs, rules.matters()), "neighbors")
-        totals = neighbors.groupBy(*PAIR).agg(
+        known = self._look_up(pairs.select(*PAIR))
+        neighbors = snapshot(self._similar_rated(known, rules.passes()), "neighbors")
+        totals = neighbors.groupBy(*KEYS).agg(
             F.sum("similarity").alias("total"), (F.count("*") >= rules.min_neighbors).alias("used")
         )
         weight = (F.col("similarity") / F.col("total")).alias("weight")
-        weighed = splittable_join(neighbors, totals, PAIR, "left")
-        return weighed.select(*neighbors.columns, weight, "used")
+        weighed = splittable_join(neighbors, totals, KEYS, "left")
+        return self.matrix.with_ids(weighed.select(*neighbors.columns, weight, "used"))
 
-    def _similar_rated(self, pairs: DataFrame, condition: Column) -> DataFrame:
+    def _look_up(self, pairs: DataFrame) -> DataFrame:
+        """Store the pairs with their keys, their user's business_count, means and baseline."""
+        users = self.matrix.users.select(USER, USER_KEY, "business_count", "mean_stars")
+        businesses = self.matrix.businesses.select(BUSINESS, BUSINESS_KEY, "mean_stars")
+        known = with_means(pairs, users, businesses).withColumn("baseline", baseline_prediction())
+        return snapshot(known, "pairs")
+
+    def _similar_rated(self, known: DataFrame, condition: Column) -> DataFrame:
         """For each distinct pair, the user's businesses whose listed similarity meets a condition.
 
         That is the intersection of two lists, the user's ratings and the target's similar
@@ -182,16 +172,29 @@ class NeighborhoodModel:
         everything nor a business that resembles everything multiplies the work.
         """
         links = both_directions(self.similarity.where(condition))
-        rated = self.ratings.select(USER, F.col(BUSINESS).alias("neighbor_id"), "stars")
-        link_counts = links.groupBy(BUSINESS).agg(F.count("*").alias("link_count"))
-        asked = pairs.where(has_ids()).select(*PAIR).distinct()
-        asked = splittable_join(asked, link_counts, [BUSINESS])
-        asked = splittable_join(asked, self.users.select(USER, "business_count"), [USER])
+        link_counts = links.groupBy(BUSINESS_KEY).agg(F.count("*").alias("link_count"))
+        rated = self.matrix.cells.select(*KEYS, "stars").toDF(USER_KEY, NEIGHBOR_KEY, "stars")
+        asked = known.select(*KEYS, "business_count").dropna().distinct()
+        asked = splittable_join(asked, link_counts, [BUSINESS_KEY])
         fewer_ratings = F.col("business_count") <= F.col("link_count")
 
-        from_user = splittable_join(asked.where(fewer_ratings), rated, [USER])
-        from_user = splittable_join(from_user, links, ["neighbor_id", BUSINESS])
-        from_target = splittable_join(asked.where(~fewer_ratings), links, [BUSINESS])
-        from_target = splittable_join(from_target, rated, [USER, "neighbor_id"])
-        columns = [*PAIR, "neighbor_id", "co_raters", "similarity", "stars"]
+        from_user = splittable_join(asked.where(fewer_ratings), rated, [USER_KEY])
+        from_user = splittable_join(from_user, links, [NEIGHBOR_KEY, BUSINESS_KEY])
+        from_target = splittable_join(asked.where(~fewer_ratings), links, [BUSINESS_KEY])
+        from_target = splittable_join(from_target, rated, [USER_KEY, NEIGHBOR_KEY])
+        columns = [*KEYS, NEIGHBOR_KEY, "co_raters", "similarity", "stars"]
         return from_user.unionByName(from_target).select(*columns)
+
+
+def _verdict(evidence: Column) -> list[Column]:
+    """The route, neighbor_count and prediction of a pair that has its means and `RULE_COLUMNS`."""
+    rated = F.when(F.col("business_mean").isNotNull(), F.col("business_count"))
+    unless_failed = rated - F.coalesce(evidence["failed"], F.lit(0))
+    neighbors = F.when(F.col("threshold") < 0, unless_failed).otherwise(evidence["passed"])
+    weighted = (neighbors >= F.col("min_neighbors")) & (evidence["weight"] > 0)
+    weighted_mean = clamp(F.try_divide(evidence["stars"], evidence["weight"]))
+    return [
+        F.when(weighted, WEIGHTED).otherwise(baseline_route()).alias("route"),
+        F.coalesce(neighbors, F.lit(0)).alias("neighbor_count"),
+        F.when(weighted, weighted_mean).otherwise(F.col("baseline")).alias("prediction"),
+    ]

@@ -1,107 +1,204 @@
-"""The sparse matrix product behind similarities, shared audiences and recommendations.
-
-Given links `source -> via` and `via -> target`, it sums over the vias that connect each source to
-each target, for the pairs that have enough of them. A plain join on `via` would shuffle a row for
-every two links of a via, and one via with very many links would square the work. Instead:
-
-* A via's targets travel as arrays of bounded length to the task that owns the source, and are
-  summed and filtered there. Pairs with too little overlap never reach a shuffle.
-* A source with too much work for one task is salted, and its partial sums are added up afterwards.
-* A pair that needs k vias has one outside any k - 1 that its source sets aside. So each source
-  skips its k - 1 widest hubs, finds its candidates through the other vias, and then looks the
-  skipped hubs up for those candidates alone. This is the prefix filter of Chaudhuri, Ganti and
-  Kaushik (ICDE 2006), and it loses nothing.
+"""The sparse matrix products behind similarities, shared audiences and recommendations.
+
+A `source` reaches a `target` through a `via`: a business reaches another through a user who rated
+both, and a user reaches a business through a rated one that resembles it. The functions here sum
+terms over all the vias of a source and a target, for the pairs that have enough of them.
+
+A plain join on `via` would shuffle a row for every two links of a via, and one via with very many
+links would square the work. Instead:
+
+* A via's targets travel as arrays of bounded length, called stripes, to the task that owns the
+  source. They are summed and filtered there, so pairs with too little overlap are never shuffled.
+* A source with too many links for one task is salted, and its partial sums are added afterwards.
+* A pair that needs k vias has one outside any k - 1 that its source sets aside. So when hubs make
+  up much of the work, each source skips its k - 1 widest, finds its candidates through the other
+  vias, and looks the skipped hubs up for those candidates alone. This is the prefix filter of
+  Chaudhuri, Ganti and Kaushik (ICDE 2006), and it loses nothing.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import splittable_join, top_per_group
 from starcast.sources.scratch import snapshot
 
-# Bounds the broadcast of salts. A source beyond the busiest this many holds a negligible share of
-# the work, and is summed unsalted with the same result.
-_MAX_SALTED_SOURCES = 100_000
+# Skipping hubs takes extra passes, which pay off once hubs cause this share of the terms.
+_HUB_SHARE = 0.3
+
+# The summing step multiplies rows, so it may take this many times the session's shuffle partitions.
+_MAX_TASK_FACTOR = 32
 
 
 @dataclass(frozen=True)
 class WorkLimits:
-    """How the work is cut up. No result depends on these."""
+    """How the work is cut up. No result depends on these.
+
+    A stripe holds about `block_width` targets at most, and a via with more than `hub_width` is a
+    hub. A task sums about `task_terms` terms, and about `salt_links` links of one source at most.
+    """
 
+    block_width: int = 256
     hub_width: int = 1024
+    salt_links: int = 4096
     task_terms: int = 1_000_000
 
+    def blocks(self) -> Column:
+        """The numbers of all the blocks that a via's targets are dealt into."""
+        return F.sequence(F.lit(0), self._block_count() - 1)
+
+    def block_of(self, target: str) -> Column:
+        """The block of its via that a target is dealt into."""
+        return F.pmod(F.xxhash64(target), self._block_count())
+
+    def salt(self) -> Column:
+        """Spreads the stripes of a source with many links; null for the other sources."""
+        salts = F.ceil(F.col("degree") / self.salt_links)
+        return F.when(salts > 1, F.pmod(F.xxhash64("via", "block"), salts))
+
+    def _block_count(self) -> Column:
+        return F.ceil(F.col("width") / self.block_width)
+
 
-def overlap_sums(
+DEFAULT_LIMITS = WorkLimits()
+
+
+def product_sums(
     sources: DataFrame,
     targets: DataFrame,
     terms: dict[str, Column],
     min_overlap: int,
-    ordered: bool = False,
-    limits: WorkLimits = WorkLimits(),
+    limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Sum `terms` over the common vias of every source and target with `min_overlap` or more.
 
-    `sources` has the columns source, via, width and x; `targets` has via, target, width and y.
-    Neither repeats a link, and `width` is the number of targets of the via. Both are read several
-    times, so they should be stored tables. The terms are expressions of x and y. With `ordered`,
-    only pairs with source <= target are returned.
+    `sources` has the columns source, via, x, width and degree; `targets` has via, target, y and
+    width. Neither repeats a link. `width` is at least the number of the via's targets, and `degree`
+    at least that of the source's links. Both are read several times, so they should be stored
+    tables. The terms are expressions of x and y, which must not be null.
 
     Returns source, target, overlap and one column per term.
     """
+    stripes = partial(_joined_stripes, targets=targets, limits=limits)
+    sources = sources.withColumn("wanted", F.lit(True))
+    return _overlap_sums(sources, targets, stripes, terms, min_overlap, limits)
+
+
+def pair_sums(
+    links: DataFrame,
+    terms: dict[str, Column],
+    min_overlap: int,
+    limits: WorkLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """`product_sums` of sources with themselves: each pair once in some order, and self-pairs.
+
+    `links` also has a boolean, `wanted`, that is the same for all links of a source. A pair is
+    summed only if at least one of its two ends is wanted.
+    """
+    targets = links.withColumnsRenamed({"source": "target", "x": "y"})
+    stripes = partial(_own_stripes, limits=limits)
+    return _overlap_sums(links, targets, stripes, terms, min_overlap, limits)
+
+
+def _overlap_sums(
+    sources: DataFrame,
+    targets: DataFrame,
+    stripes: Callable[[DataFrame], DataFrame],
+    terms: dict[str, Column],
+    min_overlap: int,
+    limits: WorkLimits,
+) -> DataFrame:
     terms = {"overlap": F.lit(1), **terms}
     is_hub = F.col("width") > limits.hub_width
-    if min_overlap <= 1 or sources.where(is_hub).isEmpty():
-        walked = sources.withColumn("needed", F.lit(min_overlap))
-        sums = _walk(walked, targets, terms, ordered, limits)
-    else:
-        widest = top_per_group(
-            sources.where(is_hub), ["source"], [F.desc("width"), "via"], min_overlap - 1
-        )
-        skipped = snapshot(widest.select("source", "via", "x"), "skipped-hubs")
-        walked = snapshot(_without(sources, skipped, min_overlap), "walked-links")
-        candidates = snapshot(_walk(walked, targets, terms, ordered, limits), "candidates")
-        sums = _add_skipped(candidates, skipped, targets.where(is_hub), terms)
+    links = sources.withColumns({"walked": F.col("wanted"), "needed": F.lit(min_overlap)})
+    work, hub_work = _work(links, is_hub)
+    if min_overlap <= 1 or hub_work <= _HUB_SHARE * work:
+        return _add_up(stripes(links), terms, work, limits)
+
+    hub_links = links.where(is_hub & F.col("walked"))
+    widest = top_per_group(hub_links, ["source"], [F.desc("width"), "via"], min_overlap - 1)
+    skipped = snapshot(widest.select("source", "via", "x"), "skipped-hubs")
+    links = snapshot(_skip(links, skipped), "links")
+    work, _ = _work(links, is_hub)
+    candidates = snapshot(_add_up(stripes(links), terms, work, limits), "candidates")
+    sums = _add_skipped(candidates, skipped, targets.where(is_hub), terms)
     return sums.where(F.col("overlap") >= min_overlap)
 
 
-def _without(sources: DataFrame, skipped: DataFrame, min_overlap: int) -> DataFrame:
-    """Drop the skipped links, and note the overlap that the others are still `needed` to give."""
+def _work(links: DataFrame, is_hub: Column) -> tuple[int, int]:
+    """How many terms the walked links give at most, and how many of those come from hubs."""
+    terms = F.col("width").cast("double")
+    totals = links.where("walked").agg(F.sum(terms), F.sum(F.when(is_hub, terms))).first()
+    return int(totals[0] or 0), int(totals[1] or 0)
+
+
+def _skip(links: DataFrame, skipped: DataFrame) -> DataFrame:
+    """Stop walking the skipped links, and lower the overlap that the others are needed to give."""
     hubs = skipped.groupBy("source").agg(F.collect_list("via").alias("hubs"))
     own_hubs = F.coalesce("hubs", F.array())
-    return (
-        splittable_join(sources, hubs, ["source"], "left")
-        .where(~F.array_contains(own_hubs, F.col("via")))
-        .withColumn("needed", min_overlap - F.size(own_hubs))
-        .drop("hubs")
+    changes = {
+        "walked": F.col("walked") & ~F.array_contains(own_hubs, F.col("via")),
+        "needed": F.col("needed") - F.size(own_hubs),
+    }
+    return splittable_join(links, hubs, ["source"], "left").withColumns(changes).drop("hubs")
+
+
+def _own_stripes(links: DataFrame, limits: WorkLimits) -> DataFrame:
+    """Give each walked link the sources of its via that come no later than its own, by block.
+
+    Sources with more links come earlier, so a pair is summed at its quieter end and the busiest
+    source is left with just its self-pair. Unwanted sources come first of all.
+    """
+    home = limits.block_of("source")
+    visited = F.when(F.col("walked"), limits.blocks()).otherwise(F.array(home))
+    so_far = (
+        Window.partitionBy("via", "block")
+        .orderBy("wanted", F.desc("degree"), "source")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    stripe = {
+        name: F.collect_list(F.when(F.col("block") == home, F.col(value))).over(so_far)
+        for name, value in (("targets", "source"), ("ys", "x"))
+    }
+    return links.withColumn("block", F.explode(visited)).withColumns(stripe).where("walked")
 
 
-def _walk(
-    sources: DataFrame,
-    targets: DataFrame,
-    terms: dict[str, Column],
-    ordered: bool,
-    limits: WorkLimits,
+def _joined_stripes(links: DataFrame, targets: DataFrame, limits: WorkLimits) -> DataFrame:
+    """Give each walked link all the targets of its via, by block.
+
+    The outer join keeps Spark from broadcasting the many links to the few tasks that hold blocks.
+    """
+    packed = (
+        targets.groupBy("via", limits.block_of("target").alias("block"))
+        .agg(F.collect_list(F.struct("target", "y")).alias("ends"))
+        .selectExpr("via", "block", "ends.target AS targets", "ends.y AS ys")
+    )
+    visits = links.where("walked").withColumn("block", F.explode(limits.blocks()))
+    return splittable_join(visits, packed, ["via", "block"], "left")
+
+
+def _add_up(
+    stripes: DataFrame, terms: dict[str, Column], work: int, limits: WorkLimits
 ) -> DataFrame:
-    """Sum the terms over all given links, keeping the pairs with the `needed` overlap.
+    """Sum the terms of all stripes, keeping the pairs that reach the `needed` overlap.
 
     Taking one source after another keeps the sums that are being updated in the processor's cache.
     """
-    visits = (
-        _stripes(_salted(sources, limits), targets, ordered, limits)
-        .repartition("source", "salt")
-        .sortWithinPartitions("source")
-        .select("*", F.posexplode("targets").alias("place", "target"))
-        .withColumn("y", F.col("ys")[F.col("place")])
-    )
-    if ordered:
-        visits = visits.where(F.col("source") <= F.col("target"))
+    partitions = int(stripes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(work / limits.task_terms), _MAX_TASK_FACTOR * partitions)
     enough = F.col("overlap") >= F.col("needed")
     return (
-        visits.groupBy("source", "salt", "needed", "target")
+        stripes.select("source", limits.salt().alias("salt"), "needed", "x", "targets", "ys")
+        .repartition(max(tasks, 1), "source", "salt")
+        .sortWithinPartitions("source")
+        .select("*", F.posexplode_outer("targets").alias("place", "target"))
+        .where(F.col("target").isNotNull())
+        .withColumn("y", F.col("ys")[F.col("place")])
+        .groupBy("source", "salt", "needed", "target")
         .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         .where(F.col("salt").isNotNull() | enough)
         .groupBy("source", "needed", "target")
@@ -111,39 +208,6 @@ def _walk(
     )
 
 
-def _salted(sources: DataFrame, limits: WorkLimits) -> DataFrame:
-    """Add a `salt` that spreads a busy source's links by its work; null for the other sources."""
-    busy = (
-        sources.groupBy("source")
-        .agg(F.ceil(F.sum("width") / limits.task_terms).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), "source")
-        .limit(_MAX_SALTED_SOURCES)
-    )
-    salt = F.pmod(F.xxhash64("via"), F.col("salts"))
-    return sources.join(F.broadcast(busy), "source", "left").withColumn("salt", salt)
-
-
-def _stripes(sources: DataFrame, targets: DataFrame, ordered: bool, limits: WorkLimits) -> DataFrame:
-    """Give each source link the targets of its via, in blocks of about `hub_width` at most."""
-    blocks = F.ceil(F.col("width") / limits.hub_width)
-    packed = (
-        targets.withColumn("block", F.pmod(F.xxhash64("target"), blocks))
-        .repartition("via", "block")
-        .groupBy("via", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("target", "y"))).alias("links"))
-        .select("via", "block", F.col("links.target").alias("targets"), F.col("links.y").alias("ys"))
-    )
-    per_block = sources.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    stripes = splittable_join(per_block, packed, ["via", "block"])
-    if ordered:
-        start = F.greatest(F.array_position("targets", F.col("source")), F.lit(1)).cast("int")
-        stripes = stripes.withColumn("start", start).withColumns(
-            {name: F.slice(name, F.col("start"), F.size(name)) for name in ("targets", "ys")}
-        )
-    return stripes.select("source", "salt", "needed", "x", "targets", "ys")
-
-
 def _add_skipped(
     candidates: DataFrame, skipped: DataFrame, hub_targets: DataFrame, terms: dict[str, Column]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import MAX_STARS, MIN_STARS, finite_or_null
 from starcast.functions.reshape import as_rows
-from starcast.operators.ratings import entity_totals, has_ids, mean_stars
+from starcast.operators.ratings import entity_totals, has_ids, mean_stars, usable
 from starcast.operators.skew import with_presence
 from starcast.schema import BUSINESS, ENTITY, PAIR, USER
 
@@ -54,8 +54,35 @@ def _is_odd(key: str) -> Column:
     return (F.col(key) == "") | F.col(key).startswith(" ") | F.col(key).endswith(" ")
 
 
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """Per level of first stars, what users gave when they rated the same business again.
+
+    Users who disagree with themselves set a floor under the error of any model: `noise_rmse`, the
+    standard deviation of one rating if the first and the last are independent tries.
+    """
+    change = F.col("last_stars") - F.col("first_stars")
+    return (
+        usable(ratings)
+        .groupBy(*PAIR)
+        .agg(
+            F.min_by("stars", "rating_id").alias("first_stars"),
+            F.max_by("stars", "rating_id").alias("last_stars"),
+            (F.min("rating_id") < F.max("rating_id")).alias("rated_again"),
+        )
+        .where("rated_again")
+        .groupBy("first_stars")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.count_if(change > 0).alias("raised_count"),
+            F.count_if(change < 0).alias("lowered_count"),
+            F.avg("last_stars").alias("mean_last_stars"),
+            F.sqrt(F.avg(change * change) / 2).alias("noise_rmse"),
+        )
+    )
+
+
 def reconcile_profiles(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Set each id's published count and mean beside the ratings held, and name the first problem."""
+    """Set each id's published count and mean beside its ratings, and name the first problem."""
     columns = [*ENTITY, "profile_count", "profile_mean"]
     profiles = (
         users.select(F.lit("user"), USER, "review_count", "average_stars")

@@ -79,7 +79,7 @@ def overall_means(business_totals: DataFrame) -> DataFrame:
 
 def centered_ratings(current: DataFrame, users: DataFrame) -> DataFrame:
     """Current stars less the user's mean, which takes the user's generosity out of them."""
-    means = users.select(USER, "business_count", F.col("mean_stars").alias("user_mean"))
+    means = users.select(USER, F.col("mean_stars").alias("user_mean"))
     with_mean = splittable_join(current.select(*PAIR, "stars"), means, [USER], "left")
     return with_mean.withColumn("centered", F.col("stars") - F.col("user_mean"))
 

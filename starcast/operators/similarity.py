@@ -1,92 +1,114 @@
-"""How alike two businesses are, judged by the users who rated both."""
+"""How alike two businesses are, judged by the users who rated both.
 
-from pyspark.sql import DataFrame, Window
+Everything here reads the cells of a `RatingMatrix` and names businesses by their keys.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import pearson, pearson_terms, settled
-from starcast.operators.overlap import WorkLimits, overlap_sums
-from starcast.operators.skew import splittable_join, top_per_group
+from starcast.operators.matrix import BUSINESS_KEY, KEYS, NEIGHBOR_KEY, USER_KEY, RatingMatrix
+from starcast.operators.overlap import DEFAULT_LIMITS, WorkLimits, pair_sums
+from starcast.operators.skew import splittable_join, top_per_group, with_presence
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.sources.scratch import snapshot
 
-BUSINESS_PAIR = ["business_a", "business_b"]
+ENDS = ["key_a", "key_b"]
 
 
 def item_similarity(
-    centered: DataFrame, min_support: int, limits: WorkLimits = WorkLimits()
+    cells: DataFrame,
+    min_support: int,
+    targets: DataFrame | None = None,
+    limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Pearson correlation of centred stars over the common raters of two businesses.
 
-    Lists business_a <= business_b, self-pairs included, where `min_support` or more users rated
-    both. Any other pair has similarity 0.
+    Lists key_a <= key_b, self-pairs included, where `min_support` or more users rated both. Any
+    other pair has similarity 0. Given the business keys of `targets`, only the pairs that include
+    one of them are computed.
     """
-    sums = _co_rater_sums(centered, min_support, limits, correlate=True)
-    similarity = settled(pearson(F.col("co_raters"))).alias("similarity")
-    return sums.select(*BUSINESS_PAIR, "co_raters", similarity)
+    terms = pearson_terms(F.col("x"), F.col("y"))
+    sums = _co_rater_sums(cells, terms, min_support, targets, limits)
+    return sums.select(*ENDS, "co_raters", settled(pearson(F.col("co_raters"))).alias("similarity"))
 
 
 def _co_rater_sums(
-    centered: DataFrame, min_support: int, limits: WorkLimits, correlate: bool = False
+    cells: DataFrame,
+    terms: dict[str, Column],
+    min_support: int,
+    targets: DataFrame | None = None,
+    limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    links = centered.select(
-        F.col(BUSINESS).alias("source"),
-        F.col(USER).alias("via"),
-        F.col("business_count").alias("width"),
-        (F.col("centered") if correlate else F.lit(0.0)).alias("x"),
-    )
-    sources = snapshot(links, "raters")
-    targets = sources.withColumnsRenamed({"source": "target", "x": "y"})
-    terms = pearson_terms(F.col("x"), F.col("y")) if correlate else {}
-    sums = overlap_sums(sources, targets, terms, min_support, ordered=True, limits=limits)
-    return sums.withColumnsRenamed(
-        {"source": "business_a", "target": "business_b", "overlap": "co_raters"}
+    """Sum terms of two businesses' centred stars, x and y, which may belong to either end."""
+    cells = cells.where(F.col("rater_count") >= min_support)
+    if targets is None:
+        cells = cells.withColumn("wanted", F.lit(True))
+    else:
+        cells = with_presence(cells, targets, [BUSINESS_KEY], "wanted")
+    roles = {
+        BUSINESS_KEY: "source",
+        USER_KEY: "via",
+        "centered": "x",
+        "business_count": "width",
+        "rater_count": "degree",
+    }
+    links = cells.select(*roles, "wanted").withColumnsRenamed(roles)
+    return pair_sums(links, terms, min_support, limits).select(
+        F.least("source", "target").alias("key_a"),
+        F.greatest("source", "target").alias("key_b"),
+        F.col("overlap").alias("co_raters"),
+        *terms,
     )
 
 
+def _two_businesses() -> Column:
+    return F.col("key_a") != F.col("key_b")
+
+
 def both_directions(similarity: DataFrame) -> DataFrame:
-    """List each similarity from either end as business_id and neighbor_id; self-pairs once."""
-    ends = F.array(*BUSINESS_PAIR)
-    other_end = F.get(ends, 1 - F.col("end")).alias("neighbor_id")
+    """List each similarity from either end as business_key and neighbor_key; self-pairs once."""
+    ends = F.array(*ENDS)
+    other_end = F.get(ends, 1 - F.col("end")).alias(NEIGHBOR_KEY)
     return (
-        similarity.select("*", F.posexplode(ends).alias("end", BUSINESS))
-        .where((F.col("end") == 0) | (F.col("business_a") != F.col("business_b")))
-        .select(BUSINESS, other_end, "co_raters", "similarity")
+        similarity.select("*", F.posexplode(ends).alias("end", BUSINESS_KEY))
+        .where((F.col("end") == 0) | _two_businesses())
+        .select(BUSINESS_KEY, other_end, "co_raters", "similarity")
     )
 
 
 def others_above(similarity: DataFrame, threshold: float) -> DataFrame:
     """The pairs of two different businesses whose similarity is strictly above a threshold."""
-    different = F.col("business_a") != F.col("business_b")
-    return similarity.where(different & (F.col("similarity") > threshold))
+    return similarity.where(_two_businesses() & (F.col("similarity") > threshold))
 
 
 def most_similar(similarity: DataFrame, threshold: float, count: int = 10) -> DataFrame:
     """Rank each business's closest others; ties go to more common raters, then the smaller id."""
     links = both_directions(others_above(similarity, threshold))
-    order = [F.desc("similarity"), F.desc("co_raters"), "neighbor_id"]
-    ranked = top_per_group(links, [BUSINESS], order, count)
-    return ranked.select(BUSINESS, "rank", "neighbor_id", "similarity", "co_raters")
+    order = [F.desc("similarity"), F.desc("co_raters"), NEIGHBOR_KEY]
+    ranked = top_per_group(links, [BUSINESS_KEY], order, count)
+    return ranked.select(BUSINESS_KEY, "rank", NEIGHBOR_KEY, "similarity", "co_raters")
 
 
-def sample_active_users(centered: DataFrame, per_user: int) -> DataFrame:
-    """Keep `per_user` ratings of users who have more, picked by a hash of the ids alone."""
-    active = F.col("business_count") > per_user
-    sampled = top_per_group(centered.where(active), [USER], [F.xxhash64(*PAIR), BUSINESS], per_user)
-    sampled = sampled.drop("rank").withColumn("business_count", F.lit(per_user))
-    return centered.where(~active).unionByName(sampled)
+def sample_active_users(matrix: RatingMatrix, per_user: int) -> DataFrame:
+    """The cells, with `per_user` left of users who have more, picked by a hash of the ids alone."""
+    is_active = F.col("business_count") > per_user
+    active = matrix.cells.where(is_active).withColumn("business_count", F.lit(per_user))
+    named = matrix.with_ids(active.select(*KEYS, F.struct("*").alias("cell")))
+    picked = top_per_group(named, [USER], [F.xxhash64(*PAIR), BUSINESS], per_user).select("cell.*")
+    return matrix.cells.where(~is_active).unionByName(snapshot(picked, "sampled-cells"))
 
 
-def support_histogram(centered: DataFrame, limits: WorkLimits = WorkLimits()) -> DataFrame:
+def support_histogram(cells: DataFrame, limits: WorkLimits = DEFAULT_LIMITS) -> DataFrame:
     """Count the pairs of different businesses by their number of common raters.
 
     Most pairs share a single rater, and those are never listed. A user with n businesses is a
     common rater n(n-1)/2 times; what the other pairs leave of that total is their number. The
     closing window sees one row per distinct count, at most the root of twice that total.
     """
-    shared = _co_rater_sums(centered, 2, limits).where(F.col("business_a") != F.col("business_b"))
-    counts = shared.groupBy("co_raters").agg(F.count("*").alias("pair_count"))
-    counts = snapshot(counts, "support")
-    everything = centered.agg(F.expr("sum(business_count - 1) div 2")).scalar()
+    shared = _co_rater_sums(cells, {}, min_support=2, limits=limits).where(_two_businesses())
+    counts = snapshot(shared.groupBy("co_raters").agg(F.count("*").alias("pair_count")), "support")
+    everything = cells.agg(F.expr("sum(business_count - 1) div 2")).scalar()
     listed = F.coalesce(F.sum(F.col("co_raters") * F.col("pair_count")), F.lit(0))
     single = counts.agg(listed.alias("listed")).select(
         F.lit(1).alias("co_raters"), (everything - F.col("listed")).alias("pair_count")
@@ -96,15 +118,12 @@ def support_histogram(centered: DataFrame, limits: WorkLimits = WorkLimits()) ->
     return occurring.withColumn("pairs_at_least", at_least)
 
 
-def shared_audiences(centered: DataFrame, min_support: int, min_jaccard: float) -> DataFrame:
+def shared_audiences(matrix: RatingMatrix, min_support: int, min_jaccard: float) -> DataFrame:
     """Pairs of businesses whose sets of raters overlap strongly. None is missed."""
-    pairs = _co_rater_sums(centered, min_support, WorkLimits())
-    audiences = centered.groupBy(BUSINESS).count()
-    for end in BUSINESS_PAIR:
-        pairs = splittable_join(pairs, audiences.toDF(end, f"{end}_raters"), [end], "left")
-    either = F.col("business_a_raters") + F.col("business_b_raters") - F.col("co_raters")
-    return (
-        pairs.where(F.col("business_a") != F.col("business_b"))
-        .select(*BUSINESS_PAIR, "co_raters", (F.col("co_raters") / either).alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-    )
+    pairs = _co_rater_sums(matrix.cells, {}, min_support).where(_two_businesses())
+    audiences = matrix.businesses.select(BUSINESS_KEY, "rater_count")
+    for end, raters in zip(ENDS, ("raters_a", "raters_b")):
+        pairs = splittable_join(pairs, audiences.toDF(end, raters), [end], "left")
+    either = F.col("raters_a") + F.col("raters_b") - F.col("co_raters")
+    scored = pairs.select(*ENDS, "co_raters", (F.col("co_raters") / either).alias("jaccard"))
+    return scored.where(F.col("jaccard") >= min_jaccard)

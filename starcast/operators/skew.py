@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.scratch import snapshot
+from starcast.sources.scratch import measured_snapshot, snapshot
+
+_BROADCAST_BYTES = 128 * 2**20
 
 
 def splittable_join(
@@ -25,6 +27,19 @@ def splittable_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int = _BROADCAST_BYTES
+) -> DataFrame:
+    """Left-join a table that is usually tiny, such as one row per file, without shuffling `rows`.
+
+    The table is measured first. It is broadcast up to `max_bytes`, and shuffled beyond that.
+    """
+    table, size = measured_snapshot(table, "lookup")
+    if size <= max_bytes:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return splittable_join(rows, table, keys, "left")
+
+
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that tells whether a row's keys occur in `other`. Null keys never do."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))

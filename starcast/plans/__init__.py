@@ -1,6 +1,6 @@
 """Named queries over a folder of Parquet tables.
 
-Each takes `(spark, data_dir)` and returns a DataFrame. What a query writes on the way goes to a
-new folder under `spark.checkpoint.dir`. The `_sql` modules state the same results in plain DuckDB
-SQL, for the tests to compare with.
+Each takes `(spark, data_dir)` and returns a DataFrame; those that train trees also accept
+`settings`. What a query writes on the way goes to a new folder under `spark.checkpoint.dir`. The
+`_sql` modules state the same results in plain DuckDB SQL, for the tests to compare with.
 """

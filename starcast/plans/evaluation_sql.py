@@ -29,15 +29,20 @@ FROM {_SCORERS} LEFT JOIN {MATCHES} USING (scorer) GROUP BY 1
 """
 
 PREDICTION_COVERAGE = f"""
-WITH wanted AS (SELECT DISTINCT user_id, business_id, true AS asked FROM holdout_pairs WHERE {HAS_IDS}),
-judged AS (SELECT *, coalesce({HAS_IDS} AND isfinite(prediction), false) AS valid FROM outside_predictions),
+WITH wanted AS (
+    SELECT DISTINCT user_id, business_id, true AS asked FROM holdout_pairs WHERE {HAS_IDS}
+),
+judged AS (
+    SELECT *, coalesce({HAS_IDS} AND isfinite(prediction), false) AS valid FROM outside_predictions
+),
 row_figures AS (
     SELECT scorer, count(*) AS row_count, count(*) FILTER (NOT valid) AS invalid_rows,
         count(*) FILTER (valid AND prediction NOT BETWEEN 1 AND 5) AS out_of_range_rows
     FROM judged GROUP BY 1
 ),
 pairs AS (
-    SELECT scorer, user_id, business_id, asked, count(*) AS given, count(DISTINCT prediction) AS kinds
+    SELECT scorer, user_id, business_id, asked,
+        count(*) AS given, count(DISTINCT prediction) AS kinds
     FROM judged LEFT JOIN wanted USING (user_id, business_id) WHERE valid GROUP BY ALL
 )
 SELECT row_figures.*, count(asked) AS covered_pairs,

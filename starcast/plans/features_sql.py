@@ -18,7 +18,7 @@ def _featured(columns: str, table: str) -> str:
     floats = {name: f"try_cast({source} AS FLOAT)" for name, source in _SOURCES.items()}
     return f"""
     SELECT {columns},
-        {", ".join(f"if(isfinite({value}), {value}, NULL) AS {name}" for name, value in floats.items())},
+        {", ".join(f"if(isfinite({x}), {x}, NULL) AS {name}" for name, x in floats.items())},
         u.profile_id IS NULL AS user_missing, b.profile_id IS NULL AS business_missing
     FROM {table} t LEFT JOIN {USERS} u USING (user_id) LEFT JOIN {BUSINESSES} b USING (business_id)
     """
@@ -36,7 +36,9 @@ SELECT rating_id,
 FROM (SELECT DISTINCT * FROM {USABLE} WHERE rated_at IS NOT NULL)
 WINDOW
     of_user AS (PARTITION BY user_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
-    of_business AS (PARTITION BY business_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+    of_business AS (
+        PARTITION BY business_id ORDER BY rated_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+    )
 """
 
 FEATURE_STATISTICS = f"WITH training AS ({TRAIN_FEATURES})" + " UNION ALL ".join(
@@ -73,7 +75,8 @@ def _drift(name: str) -> str:
         FROM binned GROUP BY bin
     )
     SELECT '{name}' AS feature, sum((raised_p - raised_q) * ln(raised_p / raised_q)) AS psi,
-        sum(p * (bin < 0)::INT) AS train_missing_share, sum(q * (bin < 0)::INT) AS score_missing_share
+        sum(p * (bin < 0)::INT) AS train_missing_share,
+        sum(q * (bin < 0)::INT) AS score_missing_share
     FROM (
         SELECT *, if(p < 0.0001, 0.0001, p) AS raised_p, if(q < 0.0001, 0.0001, q) AS raised_q
         FROM shares

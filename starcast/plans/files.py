@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.ingest import ingest
 from starcast.jobs.predict import run_boosted_trees, run_evaluation, run_hybrid, run_item_cf
-from starcast.plans.inputs import DELIVERED_AS, Inputs
-from starcast.sources import formats
+from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
+from starcast.plans.inputs import DELIVERED, Inputs
 from starcast.sources.scratch import scratch_path
 
 _MODEL_INPUTS = ["train_lines", "pair_lines", "user_lines", "business_lines"]
@@ -18,17 +18,22 @@ def item_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_item_cf(spark, f"{folder}/train.csv", f"{folder}/pairs.csv", output)
 
 
-def model_based_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_based_job(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
+) -> DataFrame:
     """From rating, pair and profile files to a CSV of stars predicted by boosted trees."""
     folder = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
     output = scratch_path(spark, "predictions")
-    return run_boosted_trees(spark, folder, f"{folder}/pairs.csv", output)
+    return run_boosted_trees(spark, folder, f"{folder}/pairs.csv", output, settings)
 
 
-def hybrid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_job(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
+) -> DataFrame:
     """From rating, pair and profile files to a CSV of the two models' blended predictions."""
     folder = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
-    return run_hybrid(spark, folder, f"{folder}/pairs.csv", scratch_path(spark, "predictions"))
+    output = scratch_path(spark, "predictions")
+    return run_hybrid(spark, folder, f"{folder}/pairs.csv", output, settings=settings)
 
 
 def rmse_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,30 +44,31 @@ def rmse_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files by position, and give the status and values of every line."""
-    return _ingest(spark, data_dir, "train_lines", formats.RATINGS_CSV)
+    return _ingest(spark, data_dir, "train_lines")
 
 
 def ingest_pairs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files of pairs to score, with their true stars where a file has them."""
-    return _ingest(spark, data_dir, "pair_lines", formats.PAIRS_CSV)
+    return _ingest(spark, data_dir, "pair_lines")
 
 
 def ingest_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load prediction files whose columns stand in varying order."""
-    return _ingest(spark, data_dir, "prediction_lines", formats.PREDICTIONS_CSV)
+    return _ingest(spark, data_dir, "prediction_lines")
 
 
 def ingest_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load user JSON files into one profile per user, and give the status of every line."""
-    return _ingest(spark, data_dir, "user_lines", formats.USERS_JSON)
+    return _ingest(spark, data_dir, "user_lines")
 
 
 def ingest_business_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load business JSON files into one profile per business, and give the status of every line."""
-    return _ingest(spark, data_dir, "business_lines", formats.BUSINESSES_JSON)
+    return _ingest(spark, data_dir, "business_lines")
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: str, kind: formats.LineFormat) -> DataFrame:
-    files = f"{Inputs(spark, data_dir).delivery(table)}/{DELIVERED_AS[table]}"
-    ledger = ingest(spark, kind, files, scratch_path(spark, "ingested"))
-    return ledger.select("line_id", "status", *kind.columns)
+def _ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    file_name, line_format = DELIVERED[table]
+    files = f"{Inputs(spark, data_dir).delivery(table)}/{file_name}"
+    ledger = ingest(spark, line_format, files, scratch_path(spark, "ingested"))
+    return ledger.select("line_id", "status", *line_format.columns)

@@ -92,9 +92,11 @@ INGEST_BUSINESS_JSON = _json("business_lines", "business_id", BUSINESS_FIGURES)
 
 DELIVERED_RATINGS = f"(SELECT * RENAME (line_id AS rating_id) FROM {accepted(INGEST_RATINGS_CSV)})"
 
+DELIVERED_PAIRS = accepted(INGEST_PAIRS_CSV)
+
 ITEM_CF_JOB = f"""
 SELECT line_id, user_id, business_id, prediction
-FROM {cf_scores(DELIVERED_RATINGS, accepted(INGEST_PAIRS_CSV), threshold=0)}
+FROM {cf_scores(DELIVERED_RATINGS, DELIVERED_PAIRS, threshold=0)}
 """
 
 RMSE_EVALUATION_JOB = f"""

@@ -1,80 +1,104 @@
 """The inputs that several named queries prepare in the same way."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.features import latest_profiles, training_features, with_features
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NeighborhoodModel
 from starcast.operators.ratings import centered_ratings, current_ratings, user_means
 from starcast.schema import BUSINESS, USER
 from starcast.session import in_parallel
+from starcast.sources import formats
 from starcast.sources.lines import export_lines
-from starcast.sources.scratch import scratch_path, snapshot
+from starcast.sources.scratch import scratch_path
 from starcast.sources.tables import read_table
 
-# Where each archived table of delivered lines goes when it is replayed as files.
-DELIVERED_AS = {
-    "train_lines": "train.csv",
-    "pair_lines": "pairs.csv",
-    "prediction_lines": "predictions.csv",
-    "user_lines": "user.json",
-    "business_lines": "business.json",
+
+class Delivered(NamedTuple):
+    """The name and the format of the files whose lines a table archives."""
+
+    file_name: str
+    line_format: formats.LineFormat
+
+
+DELIVERED = {
+    "train_lines": Delivered("train.csv", formats.RATINGS_CSV),
+    "pair_lines": Delivered("pairs.csv", formats.PAIRS_CSV),
+    "prediction_lines": Delivered("predictions.csv", formats.PREDICTIONS_CSV),
+    "user_lines": Delivered("user.json", formats.USERS_JSON),
+    "business_lines": Delivered("business.json", formats.BUSINESSES_JSON),
 }
 
 
 class Inputs:
-    """The tables of a data folder."""
+    """The tables of a data folder, and what is commonly derived from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
     def ratings(self) -> DataFrame:
+        """The rating history, with its repeats and unusable rows."""
         return self.table("ratings")
 
     def holdout(self) -> DataFrame:
+        """The pairs to score, with their true stars where those are known."""
         return self.table("holdout_pairs")
 
     def predictions(self) -> DataFrame:
+        """What other scorers predicted for the holdout."""
         return self.table("outside_predictions")
 
     def users(self) -> DataFrame:
+        """One profile per user."""
         return latest_profiles(self.table("user_profiles"), USER)
 
     def businesses(self) -> DataFrame:
+        """One profile per business."""
         return latest_profiles(self.table("business_profiles"), BUSINESS)
 
     def current(self) -> DataFrame:
+        """One rating per user and business."""
         return current_ratings(self.ratings())
 
-    def stored_current(self) -> DataFrame:
-        return snapshot(self.current(), "current-ratings")
-
     def centered(self) -> DataFrame:
+        """The current ratings less their users' means."""
         current = self.current()
         return centered_ratings(current, user_means(current))
 
     def training(self) -> DataFrame:
+        """The usable ratings with their features."""
         return training_features(self.ratings(), self.users(), self.businesses())
 
     def featured_holdout(self) -> DataFrame:
+        """The holdout with its features."""
         return with_features(self.holdout().drop("asked_at"), self.users(), self.businesses())
 
+    def matrix(self) -> RatingMatrix:
+        """The current ratings under numeric keys."""
+        return RatingMatrix.from_history(self.ratings())
+
     def neighborhood_model(self) -> NeighborhoodModel:
-        return NeighborhoodModel.fit(self.ratings())
+        """The collaborative-filtering model of all the ratings."""
+        return NeighborhoodModel.fit(self.matrix())
 
     def cf_scores(self) -> DataFrame:
-        return self.neighborhood_model().score(self.holdout())
+        """The holdout scored by that model at the hybrid's threshold."""
+        return self.neighborhood_model().score(self.holdout().drop("asked_at"))
 
     def delivery(self, *names: str) -> str:
         """Replay tables of delivered lines as files in a new folder, and return that folder."""
         folder = scratch_path(self.spark, "delivery")
         exports = (
-            partial(export_lines, self.table(name), f"{folder}/{DELIVERED_AS[name]}") for name in names
+            partial(export_lines, self.table(name), f"{folder}/{DELIVERED[name].file_name}")
+            for name in names
         )
         in_parallel(self.spark, *exports)
         return folder

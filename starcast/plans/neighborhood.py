@@ -14,31 +14,39 @@ from starcast.sources.scratch import scratch_path
 
 def co_rater_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count business pairs by their common raters, to size the similarity table."""
-    return similarity.support_histogram(Inputs(spark, data_dir).centered())
+    return similarity.support_histogram(Inputs(spark, data_dir).matrix().cells)
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the Pearson similarities of businesses with six or more common raters."""
-    table = similarity.item_similarity(Inputs(spark, data_dir).centered(), BLEND_RULES.min_support)
+    matrix = Inputs(spark, data_dir).matrix()
+    table = matrix.with_ids(similarity.item_similarity(matrix.cells, BLEND_RULES.min_support))
     return publish_table(table, scratch_path(spark, "similarity"))
 
 
+def requested_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the similarities of businesses that are asked about, as a one-off job computes them."""
+    data = Inputs(spark, data_dir)
+    model = NeighborhoodModel.fit(data.matrix(), only_for=data.holdout())
+    return model.matrix.with_ids(model.similarity)
+
+
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the ten others that are rated most alike."""
-    table = similarity.item_similarity(Inputs(spark, data_dir).centered(), BLEND_RULES.min_support)
-    return similarity.most_similar(table, BLEND_RULES.threshold)
+    model = Inputs(spark, data_dir).neighborhood_model()
+    return model.matrix.with_ids(similarity.most_similar(model.similarity, BLEND_RULES.threshold))
 
 
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group businesses into taste clusters joined by chains of similarity above 0.8."""
-    model = Inputs(spark, data_dir).neighborhood_model()
-    return taste_clusters(model.businesses, model.similarity)
+    return taste_clusters(Inputs(spark, data_dir).neighborhood_model())
 
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of businesses that share six or more raters and a fifth of their joint audience."""
-    centered = Inputs(spark, data_dir).centered()
-    return similarity.shared_audiences(centered, BLEND_RULES.min_support, min_jaccard=0.2)
+    matrix = Inputs(spark, data_dir).matrix()
+    pairs = similarity.shared_audiences(matrix, BLEND_RULES.min_support, min_jaccard=0.2)
+    return matrix.with_ids(pairs)
 
 
 def item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs more cheaply, with at most 100 of a user's ratings in the similarities."""
     data = Inputs(spark, data_dir)
-    model = NeighborhoodModel.fit(data.ratings(), sample_per_user=100)
+    model = NeighborhoodModel.fit_sampled(data.matrix(), per_user=100)
     return model.score(data.holdout()).select("pair_id", *PAIR, "prediction")
 
 
@@ -82,6 +90,11 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(lists, scratch_path(spark, "recommendations"))
 
 
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users' lists each business is on, to find those that dominate or never appear."""
+    return recommendations.exposure(Inputs(spark, data_dir).neighborhood_model())
+
+
 def cold_start_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists for users without history: the ten best businesses of each city and category."""
     data = Inputs(spark, data_dir)

@@ -1,7 +1,5 @@
 """DuckDB SQL for the queries on similarity, neighbourhood predictions and recommendations."""
 
-from itertools import product
-
 from starcast.plans.inputs_sql import (
     BUSINESSES,
     HAS_IDS,
@@ -23,6 +21,12 @@ FROM similarities WHERE business_a < business_b GROUP BY 1
 
 ITEM_SIMILARITY = similarity_table()
 
+REQUESTED_SIMILARITIES = f"""
+SELECT * FROM ({ITEM_SIMILARITY})
+WHERE business_a IN (SELECT business_id FROM holdout_pairs)
+    OR business_b IN (SELECT business_id FROM holdout_pairs)
+"""
+
 TOP_SIMILAR_BUSINESSES = f"""
 WITH {model()}
 SELECT business_a AS business_id,
@@ -91,6 +95,12 @@ FROM candidates ANTI JOIN latest USING (user_id, business_id)
 QUALIFY rank <= 10
 """
 
+RECOMMENDATION_EXPOSURE = f"""
+SELECT business_id, rater_count, count(rank) AS list_count,
+    count(*) FILTER (rank = 1) AS first_count, avg(prediction) AS mean_prediction
+FROM ({BUSINESS_MEANS}) LEFT JOIN ({TOP_RECOMMENDATIONS}) USING (business_id) GROUP BY 1, 2
+"""
+
 COLD_START_TOP_BUSINESSES = f"""
 WITH entries AS (
     SELECT DISTINCT city, unnest(categories) AS category, business_id, name,
@@ -132,20 +142,38 @@ SELECT route, {_ROUTE_FIGURES} FROM scores GROUP BY 1
 UNION ALL SELECT 'all', {_ROUTE_FIGURES} FROM scores
 """
 
-CF_PARAMETER_SWEEP = " UNION ALL ".join(
-    f"""
-    SELECT {threshold}::DOUBLE AS threshold, {support} AS min_support, min_neighbors,
-        count(pair_id) AS pair_count,
-        count(*) FILTER (route = 'weighted' AND neighbor_count >= min_neighbors) AS weighted_count,
-        count(u + b) - weighted_count AS baseline_count,
-        {rmse("if(neighbor_count >= min_neighbors, prediction, baseline)")} AS rmse
-    FROM (VALUES (2), (4), (8)) minimums(min_neighbors)
-    LEFT JOIN {cf_scores(threshold=threshold, min_support=support, min_neighbors=1)}
-        ON isfinite(stars)
-    GROUP BY min_neighbors
-    """
-    for threshold, support in product((-0.1, 0, 0.1, 0.3), (3, 6, 12))
+CF_PARAMETER_SWEEP = f"""
+WITH {model(min_support=3)},
+filters AS (
+    SELECT threshold, unnest([3, 6, 12]) AS min_support
+    FROM (SELECT unnest([-0.1, 0, 0.1, 0.3]::DOUBLE[]) AS threshold)
+),
+asked AS (
+    SELECT pair_id, user_id, business_id, stars, u + b IS NOT NULL AS known,
+        coalesce({clamp("u + b - g")}, u, b, g) AS baseline
+    FROM (SELECT *, (SELECT avg(b) FROM businesses) AS g FROM holdout_pairs)
+    LEFT JOIN users USING (user_id) LEFT JOIN businesses USING (business_id)
+),
+evidence AS (
+    SELECT pair_id, threshold, min_support, count(*) AS neighbors,
+        sum(if(co_raters >= min_support, similarity, 0) * latest.stars) AS total,
+        sum(if(co_raters >= min_support, abs(similarity), 0)) AS weight
+    FROM asked JOIN latest USING (user_id)
+    LEFT JOIN similarities ON business_a = asked.business_id AND business_b = latest.business_id
+    JOIN filters ON if(co_raters >= min_support, similarity, 0) > threshold
+    GROUP BY 1, 2, 3
+),
+scores AS (
+    SELECT *, coalesce(neighbors >= min_neighbors AND weight > 0, false) AS weighted
+    FROM (SELECT *, unnest([2, 4, 8]) AS min_neighbors FROM filters)
+    LEFT JOIN asked ON isfinite(stars) LEFT JOIN evidence USING (pair_id, threshold, min_support)
 )
+SELECT threshold, min_support, min_neighbors, count(pair_id) AS pair_count,
+    count(*) FILTER (weighted) AS weighted_count,
+    count(*) FILTER (known AND NOT weighted) AS baseline_count,
+    {rmse(f"if(weighted, {clamp('total / weight')}, baseline)")} AS rmse
+FROM scores GROUP BY 1, 2, 3
+"""
 
 
 def _fold(number: int) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import quality, ratings
-from starcast.operators.biases import fit_biases
+from starcast.operators.biases import bias_table, fit_biases
 from starcast.operators.estimates import distinct_raters
 from starcast.operators.graph import dense_core
 from starcast.operators.neighborhood import BLEND_RULES
@@ -26,6 +26,11 @@ def profile_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_profiles(data.ratings(), data.users(), data.businesses())
 
 
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far users stray from their own earlier stars, which limits any model's accuracy."""
+    return quality.rating_revisions(Inputs(spark, data_dir).ratings())
+
+
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating per user and business: the last to arrive."""
     return Inputs(spark, data_dir).current().drop("star_sum")
@@ -67,7 +72,8 @@ def business_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and business offsets from the global mean, fitted together in ten sweeps."""
-    return fit_biases(Inputs(spark, data_dir).stored_current()).by_side()
+    matrix = Inputs(spark, data_dir).matrix()
+    return bias_table(matrix, fit_biases(matrix))
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,3 +108,14 @@ users_0 AS (SELECT DISTINCT user_id, 0 AS bias FROM surpluses),
 SELECT 'user' AS side, user_id AS entity_id, rating_count, bias FROM users_10
 UNION ALL SELECT 'business', * FROM businesses_10
 """
+
+RATING_REVISIONS = f"""
+WITH revised AS (
+    SELECT first(stars ORDER BY rating_id) AS first_stars, last(stars ORDER BY rating_id) AS stars
+    FROM {USABLE} GROUP BY user_id, business_id HAVING count(DISTINCT rating_id) > 1
+)
+SELECT first_stars, count(*) AS pair_count, count(*) FILTER (stars > first_stars) AS raised_count,
+    count(*) FILTER (stars < first_stars) AS lowered_count, avg(stars) AS mean_last_stars,
+    sqrt(avg(pow(stars - first_stars, 2)) / 2) AS noise_rmse
+FROM revised GROUP BY 1
+"""

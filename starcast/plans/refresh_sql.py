@@ -9,10 +9,12 @@ from starcast.plans.files_sql import (
 from starcast.plans.inputs_sql import BUSINESSES, USABLE, USERS, cf_scores, rmse, similarity_table
 from starcast.schema import BUSINESS_FIGURES, USER_FIGURES
 
-_ALL_RATINGS = f"""(
-    SELECT rating_id::HUGEINT AS rating_id, user_id, business_id, stars, true AS stored FROM {USABLE}
+ALL_RATINGS = f"""(
+    SELECT rating_id::HUGEINT AS rating_id, user_id, business_id, stars, true AS stored
+    FROM {USABLE}
     UNION ALL
-    SELECT rating_id + (1::HUGEINT << 65), user_id, business_id, stars, false FROM {DELIVERED_RATINGS}
+    SELECT rating_id + (1::HUGEINT << 65), user_id, business_id, stars, false
+    FROM {DELIVERED_RATINGS}
 )"""
 
 
@@ -29,7 +31,9 @@ def _upsert(stored: str, delivered: str, keys: str, figures: list[str], further:
 
 
 def _latest(history: str) -> str:
-    return f"(SELECT user_id, business_id, arg_max(stars, rating_id) AS stars FROM {history} GROUP BY ALL)"
+    return f"""(
+        SELECT user_id, business_id, arg_max(stars, rating_id) AS stars FROM {history} GROUP BY ALL
+    )"""
 
 
 RATINGS_UPSERT = _upsert(
@@ -52,14 +56,14 @@ SELECT side, entity_id,
     count(*) AS rating_count, avg(stars) AS mean_stars
 FROM (
     SELECT unnest(['user', 'business']) AS side, unnest([user_id, business_id]) AS entity_id, *
-    FROM {_ALL_RATINGS}
+    FROM {ALL_RATINGS}
 )
 GROUP BY ALL
 """
 
 SIMILARITY_REFRESH = f"""
 SELECT new.*, old.co_raters AS previous_co_raters, old.similarity AS previous_similarity
-FROM ({similarity_table(_ALL_RATINGS)}) new
+FROM ({similarity_table(ALL_RATINGS)}) new
 LEFT JOIN ({similarity_table()}) old USING (business_a, business_b)
 """
 
@@ -68,6 +72,6 @@ SELECT old.route AS route_before, new.route AS route_after, count(*) AS pair_cou
     count(*) FILTER (round(abs(new.prediction - old.prediction), 9) > 0.1) AS moved_count,
     {rmse("old.prediction", "old.stars")} AS rmse_before,
     {rmse("new.prediction", "old.stars")} AS rmse_after
-FROM {cf_scores()} old JOIN {cf_scores(_ALL_RATINGS)} new USING (pair_id)
+FROM {cf_scores()} old JOIN {cf_scores(ALL_RATINGS)} new USING (pair_id)
 GROUP BY 1, 2
 """

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
 from starcast.operators.hybrid import HybridModel
 from starcast.plans.inputs import Inputs
 from starcast.schema import PAIR
@@ -44,9 +45,9 @@ def stream_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_business_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each business's ratings week by week from a stream with late and resent rows."""
-    weekly = ratings.WeeklyRatings(spark, scratch_path(spark, "weekly-ratings"))
-    weekly.start(stream_table(spark, data_dir, "ratings")).awaitTermination()
-    return weekly.read()
+    path = scratch_path(spark, "weekly-ratings")
+    ratings.maintain_weeks(stream_table(spark, data_dir, "ratings"), path).awaitTermination()
+    return ratings.WeeklyRatings(spark, path).read()
 
 
 def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +59,13 @@ def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer.predictions.read()
 
 
-def stream_hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hybrid_scores(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
+) -> DataFrame:
     """Serve blended predictions for arriving pairs from both saved models."""
     data, model_path = Inputs(spark, data_dir), scratch_path(spark, "hybrid-model")
-    HybridModel.fit(data.ratings(), data.users(), data.businesses()).save(model_path)
+    tables = data.ratings(), data.users(), data.businesses()
+    HybridModel.fit(*tables, settings=settings).save(model_path)
     scorer = HybridScorer(spark, scratch_path(spark, "served"))
     scorer.start(stream_table(spark, data_dir, "holdout_pairs"), model_path).awaitTermination()
     return scorer.predictions.read()

@@ -15,6 +15,10 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     The master, memory, shuffle partitions and `spark.checkpoint.dir` are left to the deployment.
     """
     defaults = {
+        # Recording the Python call site of every column expression slows planning several times.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",

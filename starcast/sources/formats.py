@@ -21,7 +21,7 @@ from starcast.functions.text import (
     json_value,
     split_fields,
 )
-from starcast.operators.skew import splittable_join
+from starcast.operators.skew import lookup_join, splittable_join
 from starcast.schema import BUSINESS, BUSINESS_FIGURES, PAIR, USER, USER_FIGURES
 from starcast.sources.scratch import snapshot
 
@@ -37,20 +37,19 @@ class LineFormat:
     classify: Callable[[DataFrame], DataFrame]
     columns: list[str]
 
+    def ledger(self, lines: DataFrame) -> DataFrame:
+        """Classify a lines table and store the result, so that no filter parses a line again."""
+        return snapshot(self.classify(lines), "ledger")
+
     def accepted(self, ledger: DataFrame) -> DataFrame:
         """The typed rows of a ledger's accepted lines."""
         return ledger.where(F.col("status") == OK).select("line_id", *self.columns)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The typed rows of a lines table, for callers with no use for the other lines."""
-        return self.accepted(self.classify(lines))
-
 
 def quarantined(ledger: DataFrame) -> DataFrame:
     """A ledger's rejected lines with their file, text and reason."""
-    return ledger.where(F.col("rejected_line").isNotNull()).select(
-        "line_id", "file_name", F.col("rejected_line").alias("line"), F.col("status").alias("reason")
-    )
+    rejected = ledger.where(F.col("rejected_line").isNotNull())
+    return rejected.selectExpr("line_id", "file_name", "rejected_line AS line", "status AS reason")
 
 
 def _classify_ratings(lines: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def _split(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
         f"place_of_{name}": (F.array_position(split_fields("header"), name) - 1).cast("int")
         for name in names
     }
-    with_header = splittable_join(lines, headers.withColumns(places), ["file_name"], "left")
+    with_header = lookup_join(lines, headers.withColumns(places), ["file_name"])
     return with_header.withColumn("fields", split_fields("line"))
 
 

@@ -7,7 +7,7 @@ to file, which is what lets later steps find headers, let the last line win and
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import splittable_join
+from starcast.operators.skew import lookup_join
 from starcast.session import in_parallel
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import snapshot
@@ -75,9 +75,10 @@ def export_lines(lines: DataFrame, path: str) -> str:
         .sortWithinPartitions("part", "line_id")
         .select("part", F.when(unwritable, "").otherwise(F.col("line")).alias("line"))
     )
+    place = F.row_number().over(Window.partitionBy("part").orderBy("line_id"))
     index = parts.select(
         "part",
-        F.row_number().over(Window.partitionBy("part").orderBy("line_id")).cast("long").alias("place"),
+        place.cast("long").alias("place"),
         "line_id",
         "file_name",
         F.when(unwritable, F.col("line")).alias("verbatim"),
@@ -91,7 +92,7 @@ def export_lines(lines: DataFrame, path: str) -> str:
 
 
 def fingerprint(lines: DataFrame) -> str:
-    """Name a delivery by its text, so that it is recognised wherever and however it is sent again."""
+    """Name a delivery by its lines, so that it is recognised however it is packed when resent."""
     total = F.coalesce(F.sum(F.xxhash64("line").cast("decimal(38,0)")), F.lit(0))
     count, digest = lines.agg(F.count("*"), total).first()
     return f"{count}x{int(digest) % 2**64:016x}"
@@ -111,13 +112,13 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 def _with_place(scanned: DataFrame, within: list[str]) -> DataFrame:
     """Add each line's `place`, counted from 1 in its group of splits."""
-    in_sequence = Window.partitionBy(*within).orderBy("path", "split")
+    lines_so_far = F.sum("lines").over(Window.partitionBy(*within).orderBy("path", "split"))
     splits = (
         scanned.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select("path", "split", (F.sum("lines").over(in_sequence) - F.col("last_row")).alias("shift"))
+        .select("path", "split", (lines_so_far - F.col("last_row")).alias("shift"))
     )
-    shifted = splittable_join(scanned, splits, ["path", "split"], "left")
+    shifted = lookup_join(scanned, splits, ["path", "split"])
     return shifted.withColumn("place", F.col("row") + F.col("shift"))
 
 

@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.schema import PAIR
+from starcast.session import in_parallel
 from starcast.sources.filesystem import Location, OwnFolder
 
 _PUBLISHED = "_PUBLISHED"
@@ -58,6 +60,21 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_predictions_csv(predictions: DataFrame, path: str, order: str) -> None:
-    """Write `user_id,business_id,prediction` files whose names and lines follow `order`."""
-    predictions.orderBy(order).select(*PAIR, "prediction").write.options(**_VERBATIM_CSV).csv(path)
+def publish_tables(tables: dict[str, DataFrame], path: str) -> None:
+    """Publish several Parquet tables together, each in the folder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    with publishing(spark, path) as staged:
+        writes = (partial(rows.write.parquet, f"{staged}/{name}") for name, rows in tables.items())
+        in_parallel(spark, *writes)
+
+
+def write_predictions_csv(
+    predictions: DataFrame, path: str, order: str, single_file: bool = False
+) -> None:
+    """Write `user_id,business_id,prediction` files whose names and lines follow `order`.
+
+    A `single_file` is written by one task, so it only suits small outputs.
+    """
+    parts = predictions.repartition(1) if single_file else predictions.repartitionByRange(order)
+    lines = parts.sortWithinPartitions(order).select(*PAIR, "prediction")
+    lines.write.options(**_VERBATIM_CSV).csv(path)

@@ -8,7 +8,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.filesystem import OwnFolder
+from starcast.sources.filesystem import Location, OwnFolder
+
+# Written this way, a table takes about as many bytes on disk as its values do in memory.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -53,6 +56,15 @@ def snapshot(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives lost executors and cuts the lineage. Later joins see its
     true size, and later scans read only the columns they need.
     """
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def measured_snapshot(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """A `snapshot`, and its size in bytes without any compression."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    return _store(rows, path, **_UNPACKED), Location(rows.sparkSession, path).size()
+
+
+def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

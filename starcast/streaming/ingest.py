@@ -9,7 +9,6 @@ from starcast.session import in_parallel
 from starcast.sources.commits import AppendTable, KeyedTable
 from starcast.sources.formats import OK, QUARANTINE_DDL, RATINGS_CSV, SKIPPED, quarantined
 from starcast.sources.lines import number_lines, stream_text
-from starcast.sources.scratch import snapshot
 from starcast.streaming.runner import start_stream
 
 _COUNTS = dict.fromkeys(["line_count", "ok_count", "skipped_count", "rejected_count"], "bigint")
@@ -41,7 +40,7 @@ class RatingFileLoader:
         """Follow the rating CSV files in a folder."""
 
         def apply_batch(text: DataFrame, change: str) -> None:
-            ledger = snapshot(RATINGS_CSV.classify(number_lines(text, landing_path)), "ledger")
+            ledger = RATINGS_CSV.ledger(number_lines(text, landing_path))
             in_parallel(
                 self.spark,
                 lambda: self.ratings.apply(ledger.where(F.col("status") == OK), change),

@@ -72,8 +72,9 @@ def _new_errors(earlier: DataFrame, new: DataFrame) -> DataFrame:
         rows.select(*_GROUP, F.struct(*_MOMENTS, F.lit(is_new).alias("is_new")).alias("moments"))
         for rows, is_new in ((earlier, False), (new, True))
     )
+    both = known.union(fresh)
     truth, predictions = (
-        known.union(fresh).where(F.col(label).isNotNull()).select(*PAIR, label, F.col("moments").alias(name))
+        both.where(F.col(label).isNotNull()).select(*PAIR, label, F.col("moments").alias(name))
         for label, name in (("asked_on", "true"), ("scorer", "predicted"))
     )
     true, predicted = F.col("true"), F.col("predicted")

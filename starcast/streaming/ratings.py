@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.ratings import mean_stars, star_totals, usable
-from starcast.schema import BUSINESS, ddl
+from starcast.schema import BUSINESS, PAIR, ddl
 from starcast.sources.commits import AppendTable, KeyedTable
 from starcast.sources.scratch import snapshot
 from starcast.store import STAR_TOTALS, Store
@@ -28,10 +28,12 @@ def maintain_ratings(ratings: DataFrame, path: str, interval: str | None = None)
 def maintain_means(ratings: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Add each batch to the totals behind `Store.mean_ratings`."""
     store = streamed_store(ratings.sparkSession, path)
-    return start_stream(usable(ratings).drop("rating_id", "rated_at"), store.merge_means, path, interval)
+    return start_stream(usable(ratings).select(*PAIR, "stars"), store.merge_means, path, interval)
 
 
-def maintain_similarity(ratings: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def maintain_similarity(
+    ratings: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """After each batch, recompute those of the store's similarities that it can have moved."""
     store = streamed_store(ratings.sparkSession, path)
 
@@ -42,6 +44,15 @@ def maintain_similarity(ratings: DataFrame, path: str, interval: str | None = No
     return start_stream(usable(ratings).drop("rated_at"), apply_batch, path, interval)
 
 
+def maintain_weeks(ratings: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+    """Add each batch to `WeeklyRatings`. Copies of a rating_id count once, however far apart."""
+    day = F.col("rated_at").cast("date")
+    week_start = F.date_sub(day, F.weekday(day)).alias("week_start")
+    timed = usable(ratings).where(F.col("rated_at").isNotNull())
+    weekly = timed.select("rating_id", BUSINESS, week_start, "stars")
+    return start_stream(weekly, WeeklyRatings(ratings.sparkSession, path).add, path, interval)
+
+
 class WeeklyRatings:
     """Each business's count and mean of ratings per week. A late row corrects its own week."""
 
@@ -54,19 +65,12 @@ class WeeklyRatings:
             spark, f"{path}/weeks", ddl(_WEEK | STAR_TOTALS), list(_WEEK), list(STAR_TOTALS)
         )
 
-    def start(self, ratings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of ratings. Copies of a rating_id count once, however far apart."""
-        day = F.col("rated_at").cast("date")
-        week_start = F.date_sub(day, F.weekday(day)).alias("week_start")
-        timed = usable(ratings).where(F.col("rated_at").isNotNull())
-        weekly = timed.select("rating_id", BUSINESS, week_start, "stars")
-        return start_stream(weekly, self._apply_batch, self.path, interval)
-
     def read(self) -> DataFrame:
         """One row per business and week, which starts on a Monday."""
         return self.weeks.read().select(*_WEEK, "rating_count", mean_stars())
 
-    def _apply_batch(self, rows: DataFrame, change: str) -> None:
+    def add(self, rows: DataFrame, change: str) -> None:
+        """Count the ratings that have not been counted before, each in its week."""
         self.counted.apply(self._not_yet_counted(rows.distinct()), change)
         self.weeks.apply(self.counted.entries([change]).groupBy(*_WEEK).agg(*star_totals()), change)
 

@@ -21,7 +21,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Call `apply_batch(rows, change)` for each batch of a stream.
 
-    The stream stops once it has caught up, unless an `interval` such as "1 minute" keeps it polling.
+    The stream stops once it has caught up, unless an `interval` like "1 minute" keeps it polling.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
