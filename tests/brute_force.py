@@ -1,4 +1,4 @@
-"""The neighbourhood model for a handful of ratings, as dense matrix arithmetic."""
+"""Errors and the neighbourhood model for a handful of ratings, as dense arithmetic."""
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,15 @@ def usable_frame(rows: list[tuple]) -> pd.DataFrame:
     return frame[np.isfinite(frame.stars)].dropna().sort_values("id")
 
 
+def plain_rmse(predictions: pd.Series | float, stars: pd.Series) -> float:
+    """The root mean squared error over the rows with finite stars, matched by index."""
+    errors = (stars - predictions).loc[stars.index[np.isfinite(stars)]]
+    return float(np.sqrt(np.mean(errors.to_numpy() ** 2)))
+
+
 class DenseModel:
+    """Every similarity at once, from the full user-by-business table."""
+
     def __init__(self, rows: list[tuple], rules: NeighborRules):
         frame = usable_frame(rows)
         self.rules = rules

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from starcast.schema import TABLES
@@ -22,6 +23,11 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return connect(data_dir).sql(sql).fetchall()
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    result = connect(data_dir).sql(sql)
+    return pd.DataFrame(result.fetchall(), columns=list(result.columns))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(sql)
     assert result.columns == list(expected.columns)

@@ -6,6 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
+from tests.planted_tables import planted_rows
+
+# The tests run thousands of tiny stages, which end before the JVM's optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +18,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -54,3 +61,13 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_tables(odd_rows(seed=1), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_tables(planted_rows(seed=2), tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables({}, tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All ids, names and corrupt lines are made up for tests."""
+"""A small data folder of awkward rows. All ids, names and corrupt lines are made up for tests."""
 
 import json
 import math
@@ -25,8 +25,10 @@ USERS = _ODD_IDS + [f"u{number}" for number in range(50)]
 BUSINESSES = _ODD_IDS + [f"b{number}" for number in range(22)]
 
 _NOT_FINITE = [None, math.nan, math.inf, -math.inf]
+_ODD_STARS = [*_NOT_FINITE, 0.0, 10.0, -2.0, 3.7]
 _FILE_NAMES = ["a.csv", "_hidden/../b", "", "naïve name.txt"]
-_NUMBER_TEXTS = ["4", " 4.0 ", "4.0e+00", "+.5", "5.", "-1", "NaN", "1e999", "4★", "", "0x4", "4d", "٤"]
+_NUMBERS = ["4", " 4.0 ", "4.0e+00", "+.5", "5.", "-1"]
+_NOT_NUMBERS = ["NaN", "1e999", "4★", "", "0x4", "4d", "٤"]
 
 
 def write_table(rows: list[tuple], name: str, path: Path) -> None:
@@ -34,7 +36,8 @@ def write_table(rows: list[tuple], name: str, path: Path) -> None:
     columns = [column.split() for column in TABLES[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> str:
@@ -55,7 +58,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         "business_profiles": maker.business_profiles(),
         "outside_predictions": maker.predictions(holdout),
         "train_lines": maker.csv_lines(1200, ["user_id,business_id,stars", "u, b, s"]),
-        "pair_lines": maker.csv_lines(200, ["user_id,business_id,stars,stars", "user_id,business_id"]),
+        "pair_lines": maker.csv_lines(
+            200, ["user_id,business_id,stars,stars", "user_id,business_id"]
+        ),
         "prediction_lines": maker.csv_lines(
             300, ["user_id,business_id,prediction", "business_id,user_id,prediction,x", "user_id"]
         ),
@@ -83,8 +88,9 @@ class _Maker(random.Random):
     def events(self, count: int, extra_ids: list[str] | None = None) -> list[tuple]:
         rows = []
         for number in self.ids(count):
-            ids = (self.usually(id_, [None, f"rare{number}", *(extra_ids or [])]) for id_ in self.pair())
-            stars = self.usually(float(self.randint(1, 5)), [*_NOT_FINITE, 0.0, 10.0, -2.0, 3.7], 0.1)
+            odd_ids = [None, f"rare{number}", *(extra_ids or [])]
+            ids = (self.usually(id_, odd_ids) for id_ in self.pair())
+            stars = self.usually(float(self.randint(1, 5)), _ODD_STARS, 0.1)
             moment = datetime(2023, 11, 1) + timedelta(
                 hours=12 * self.randrange(240), microseconds=self.choice([0, -1])
             )
@@ -138,7 +144,7 @@ class _Maker(random.Random):
         broken = ["", " ", "u1", "u1;b1;3", "u1,b1", ",,", "u1,b1,3\r", "﻿u1,b\n1,2", *headers]
         lines = []
         for _ in range(count):
-            number = self.usually(str(self.randint(1, 5)), _NUMBER_TEXTS, 0.15)
+            number = self.usually(str(self.randint(1, 5)), _NUMBERS + _NOT_NUMBERS, 0.15)
             line = ",".join([*self.pair(), number]) + self.usually("", [",", ",2,extra"])
             lines.append(self.usually(line, broken, 0.12))
         return self.in_files(headers, lines)
@@ -150,7 +156,7 @@ class _Maker(random.Random):
             record = {key: self.usually(self.choice([*ids, "fresh"]), [None, 7, ["x"]])}
             record |= {name: self.usually(self.randrange(6), odd_values, 0.15) for name in figures}
             record["nested"] = {key: "inner", figures[0]: 99}
-            kept = self.sample(list(record.items()), self.usually(len(record), [len(record) - 1], 0.2))
+            kept = self.sample(list(record.items()), len(record) - self.usually(0, [1], 0.2))
             line = json.dumps(dict(kept), ensure_ascii=self.random() < 0.5)
             broken = ["", "null", "3", f"[{line}]", line[:-1], f"{line} x", line * 2]
             lines.append(self.usually(line, broken, 0.15))

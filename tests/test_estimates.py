@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from starcast.plans.features import approx_feature_percentiles
 from starcast.plans.features_sql import TRAIN_FEATURES
 from starcast.plans.inputs_sql import BUSINESSES, USABLE
 from starcast.plans.ratings import approx_distinct_raters
+from starcast.schema import PAIR
 from tests.compare import assert_rows, sql_rows
 
 BOTH_FOLDERS = pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
@@ -22,7 +24,7 @@ BOTH_FOLDERS = pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 
 def assert_near_in_rank(estimates, values: dict[str, list[float]], percentiles) -> None:
     rows = estimates.collect()
-    assert sorted(row[:2] for row in rows) == [(name, p) for name in sorted(values) for p in percentiles]
+    assert sorted(row[:2] for row in rows) == list(product(sorted(values), percentiles))
     for name, percentile, count, estimate in rows:
         ordered = values[name]
         low = max(math.floor((percentile / 100 - 0.005) * count), 1)
@@ -34,7 +36,8 @@ def assert_near_in_rank(estimates, values: dict[str, list[float]], percentiles)
 @BOTH_FOLDERS
 def test_error_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    errors = sql_rows(f"SELECT scorer, list_sort(list(abs(error))) FROM {MATCHES} GROUP BY 1", data_dir)
+    per_scorer = f"SELECT scorer, list_sort(list(abs(error))) FROM {MATCHES} GROUP BY 1"
+    errors = sql_rows(per_scorer, data_dir)
     assert_near_in_rank(approx_error_quantiles(spark, data_dir), dict(errors), (50, 75, 90, 95, 99))
 
 
@@ -42,33 +45,37 @@ def test_error_quantiles(spark, request, tables):
 def test_feature_percentiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     columns = zip(*sql_rows(f"SELECT {', '.join(FEATURES)} FROM ({TRAIN_FEATURES})", data_dir))
-    values = {name: sorted(x for x in column if x is not None) for name, column in zip(FEATURES, columns)}
+    values = dict(zip(FEATURES, (sorted(x for x in xs if x is not None) for xs in columns)))
     assert_near_in_rank(approx_feature_percentiles(spark, data_dir), values, range(1, 100))
 
 
 @BOTH_FOLDERS
 def test_distinct_raters(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    located = f"SELECT user_id, business_id, city FROM {USABLE} LEFT JOIN {BUSINESSES} USING (business_id)"
+    located = f"""
+        SELECT user_id, business_id, city FROM {USABLE} LEFT JOIN {BUSINESSES} USING (business_id)
+    """
     raters = defaultdict(list)
     for user, business, city in sql_rows(located, data_dir):
         for group in {("business", business), ("city", city), ("all", "")} - {("city", None)}:
             raters[group].append(user)
     rows = approx_distinct_raters(spark, data_dir).collect()
-    assert_rows([row[:3] for row in rows], [(*group, len(users)) for group, users in raters.items()])
+    counts = [(*group, len(users)) for group, users in raters.items()]
+    assert_rows([row[:3] for row in rows], counts)
     for row in rows:
         assert row.rater_estimate == pytest.approx(len(set(raters[row[:2]])), rel=0.05)
 
 
 def test_interval_agrees_with_resampling_single_users(spark, medium_dir):
-    per_user = f"SELECT scorer, sum(error * error), count(*) FROM {MATCHES} GROUP BY scorer, user_id"
+    per_user = f"SELECT scorer, sum(error * error), count(*) FROM {MATCHES} GROUP BY 1, user_id"
     totals = sql_rows(per_user, medium_dir)
     rows = rmse_confidence_interval(spark, medium_dir).collect()
     assert len(rows) == 3
     for row in rows:
         errors, counts = np.array([total[1:] for total in totals if total[0] == row.scorer]).T
         draws = np.random.default_rng(7).integers(len(counts), size=(3000, len(counts)))
-        low, high = np.quantile(np.sqrt(errors[draws].sum(1) / counts[draws].sum(1)), [0.025, 0.975])
+        resampled = np.sqrt(errors[draws].sum(1) / counts[draws].sum(1))
+        low, high = np.quantile(resampled, [0.025, 0.975])
         assert row[1:3] == pytest.approx((len(counts), math.sqrt(errors.sum() / counts.sum())))
         assert row[3:] == pytest.approx((low, high), abs=0.15 * (high - low))
     assert_rows(rmse_confidence_interval(spark, medium_dir), rows)
@@ -77,7 +84,7 @@ def test_interval_agrees_with_resampling_single_users(spark, medium_dir):
 def test_interval_of_many_users_has_the_width_that_theory_gives(spark):
     users = 100_000
     truth = spark.range(users).selectExpr("id AS user_id", "0 AS business_id", "3D AS stars")
-    predictions = truth.selectExpr("'s' AS scorer", "user_id", "business_id", "3 + randn(1) AS prediction")
+    predictions = truth.selectExpr("'s' AS scorer", *PAIR, "3 + randn(1) AS prediction")
     row = rmse_intervals(truth, predictions).first()
     assert row.rmse_high - row.rmse_low == pytest.approx(2 * 1.96 / math.sqrt(2 * users), rel=0.1)
 

@@ -78,7 +78,8 @@ def test_json_lines(spark):
         ' { "business\\u005fid" : "\\u00e9" } ': ("ok", "é", None, None),
         '{"business_id":"","review_count":"3","stars":"4.5"}': ("ok", "", None, None),
         '{"business_id":"c","review_count":3.0,"stars":45e-1}': ("ok", "c", None, 4.5),
-        '{"business_id":"d","review_count":9223372036854775808,"stars":1e999}': ("ok", "d", None, None),
+        '{"business_id":"d","review_count":9223372036854775808}': ("ok", "d", None, None),
+        '{"business_id":"D","stars":1e999}': ("ok", "D", None, None),
         '{"business_id":"e","review_count":-9223372036854775808}': ("ok", "e", -(2**63), None),
         '{"business_id":"f","stars":2,"inner":{"stars":1,"stars":5}}': ("ok", "f", None, 2.0),
         '{"business_id":1,"stars":2,"business_id":"g","stars":"n/a"}': ("ok", "g", None, None),
@@ -107,5 +108,5 @@ def test_fingerprint_follows_the_text_and_not_the_folder(spark, tmp_path):
     texts = {"first": "a\nb\n", "resent": "a\nb\n", "doubled": "a\nb\nb\n", "changed": "a\nc\n"}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    first, resent, *others = (fingerprint(read_lines(spark, str(tmp_path / name))) for name in texts)
+    first, resent, *others = (fingerprint(read_lines(spark, f"{tmp_path}/{x}")) for x in texts)
     assert first == resent and first not in others

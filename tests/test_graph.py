@@ -16,7 +16,7 @@ from tests.compare import assert_rows, sql_rows
 
 def peeled(rows, minimums: dict[str, int]) -> list[tuple]:
     frame = usable_frame(rows)
-    links = {(("user", user), ("business", other)) for user, other in zip(frame.user, frame.business)}
+    links = {(("user", u), ("business", b)) for u, b in zip(frame.user, frame.business)}
     overall = degrees = Counter(end for link in links for end in link)
     while any(count < minimums[side] for (side, _), count in degrees.items()):
         links = {link for link in links if all(degrees[end] >= minimums[end[0]] for end in link)}
@@ -44,23 +44,26 @@ def test_peeling_follows_a_chain_to_its_end(spark):
     square = [("0", "0"), ("0", "core"), ("core", "0"), ("core", "core")]
     tail = [(str(step + 1), str(step + end)) for step in range(5) for end in (0, 1)]
     ratings = spark.createDataFrame([(0, *link, 3.0) for link in square + tail], RATINGS_DDL)
-    expected = [("user", "0", 2, 2), ("user", "core", 2, 2), ("business", "0", 2, 3), ("business", "core", 2, 2)]
-    assert_rows(dense_core(ratings, 2, 2), expected)
+    users = [("user", "0", 2, 2), ("user", "core", 2, 2)]
+    businesses = [("business", "0", 2, 3), ("business", "core", 2, 2)]
+    assert_rows(dense_core(ratings, 2, 2), users + businesses)
 
 
 def test_long_chain_and_hub_collapse_to_their_smallest_nodes(spark):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(400, 450)), (601, 600)]
-    frame = spark.createDataFrame([sorted(edge, reverse=True) for edge in edges], "high int, low int")
+    frame = spark.createDataFrame([(max(edge), min(edge)) for edge in edges], "high int, low int")
     groups = components({node for edge in edges for node in edge}, edges)
-    assert_rows(component_roots(frame), [(node, min(group)) for node, group in groups.items() if node != min(group)])
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    assert_rows(component_roots(frame), expected)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_taste_clusters_equal_merged_sets(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     businesses = [row[0] for row in sql_rows(ratings_sql.BUSINESS_MEANS, data_dir)]
-    edges = [row[:2] for row in sql_rows(neighborhood_sql.ITEM_SIMILARITY, data_dir) if row[3] > 0.8]
-    expected = [(node, min(group), len(group)) for node, group in components(businesses, edges).items()]
+    similarities = sql_rows(neighborhood_sql.ITEM_SIMILARITY, data_dir)
+    groups = components(businesses, [row[:2] for row in similarities if row[3] > 0.8])
+    expected = [(node, min(group), len(group)) for node, group in groups.items()]
     assert max(size for _, _, size in expected) > 2
     assert_rows(similarity_components(spark, data_dir), expected)

@@ -1,7 +1,9 @@
-"""Every named query that SQL can state, against that SQL, on ordinary and on awkward tables."""
+"""Every named query that SQL can state, against that SQL, on ordinary, odd and empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -21,12 +23,33 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, since one alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(named_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(named_queries()[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in named_queries().items() if not query.__doc__] == []
+def test_documentation_lists_every_query_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing

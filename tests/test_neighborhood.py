@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import rmse
 from starcast.operators.baseline import predict_baseline
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NeighborhoodModel, NeighborRules
 from starcast.operators.overlap import WorkLimits
 from starcast.operators.ratings import business_rating_pages
@@ -17,11 +18,32 @@ from starcast.schema import PAIR_DDL
 from tests.brute_force import RATINGS_DDL, DenseModel
 from tests.compare import assert_matches_sql, assert_rows
 
-TINY_LIMITS = WorkLimits(hub_width=6, task_terms=100)
+TINY_LIMITS = WorkLimits(block_width=4, hub_width=6, salt_links=10, task_terms=2000)
+
+CELLS_DDL = (
+    "user_key int, business_key string, business_count int, rater_count int, centered double"
+)
 
 
 def history(spark, triples):
-    return spark.createDataFrame([(n, u, b, float(s)) for n, (u, b, s) in enumerate(triples)], RATINGS_DDL)
+    rows = [(number, *pair, float(stars)) for number, (*pair, stars) in enumerate(triples)]
+    return spark.createDataFrame(rows, RATINGS_DDL)
+
+
+def fit(ratings, min_support=6):
+    return NeighborhoodModel.fit(RatingMatrix.from_history(ratings), min_support)
+
+
+def test_keys_translate_back_and_sort_like_their_ids(spark, settings, odd_dir):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data = Inputs(spark, odd_dir)
+    matrix = data.matrix()
+    cells = matrix.cells.select("user_key", "business_key", "stars", "centered")
+    named = data.centered().drop("user_mean")
+    assert_rows(matrix.with_ids(cells), named)
+    assert_rows(matrix.with_keys(named), cells)
+    by_key = [row.business_id for row in matrix.businesses.orderBy("business_key").collect()]
+    assert by_key == sorted(by_key)
 
 
 def test_cold_start_rules_and_baseline(spark):
@@ -37,7 +59,8 @@ def test_cold_start_rules_and_baseline(spark):
         ("critic", "B", "baseline", 1.0),
     ]
     pairs = spark.createDataFrame([row[:2] for row in expected], PAIR_DDL)
-    assert_rows(predict_baseline(ratings, pairs).select(*pairs.columns, "route", "prediction"), expected)
+    scores = predict_baseline(ratings, pairs)
+    assert_rows(scores.select(*pairs.columns, "route", "prediction"), expected)
 
 
 def test_similarity_needs_support_and_variance(spark):
@@ -49,20 +72,25 @@ def test_similarity_needs_support_and_variance(spark):
         "flat": [1 / 3] * 6,
         "inverse": [1 - x for x in rising],
     }
-    rows = [(f"u{n}", name, 5, x) for name, values in columns.items() for n, x in enumerate(values)]
-    centered = spark.createDataFrame(rows, f"{PAIR_DDL}, business_count bigint, centered double")
-    with_anchor = item_similarity(centered, 6).where("business_a = 'anchor'").drop("business_a")
-    assert_rows(with_anchor, [("anchor", 6, 1.0), ("double", 6, 1.0), ("flat", 6, 0.0), ("inverse", 6, -1.0)])
+    rows = [
+        (user, name, 5, len(values), x)
+        for name, values in columns.items()
+        for user, x in enumerate(values)
+    ]
+    similarity = item_similarity(spark.createDataFrame(rows, CELLS_DDL), 6)
+    expected = [("anchor", 6, 1.0), ("double", 6, 1.0), ("flat", 6, 0.0), ("inverse", 6, -1.0)]
+    assert_rows(similarity.where("key_a = 'anchor'").drop("key_a"), expected)
 
 
 def test_rounding_noise_over_many_raters_is_not_variance(spark):
-    centered = spark.range(50_000).selectExpr(
-        "string(id) AS user_id",
-        "2L AS business_count",
-        "stack(2, 'flat', 1D / 3, 'mixed', double(id % 5)) AS (business_id, centered)",
+    cells = spark.range(50_000).selectExpr(
+        "id AS user_key",
+        "2 AS business_count",
+        "50000 AS rater_count",
+        "stack(2, 'flat', 1D / 3, 'mixed', double(id % 5)) AS (business_key, centered)",
     )
     expected = [("flat", "flat", 0.0), ("flat", "mixed", 0.0), ("mixed", "mixed", 1.0)]
-    assert_rows(item_similarity(centered, 6).drop("co_raters"), expected)
+    assert_rows(item_similarity(cells, 6).drop("co_raters"), expected)
 
 
 @pytest.mark.parametrize(
@@ -75,38 +103,38 @@ def test_scores_equal_the_dense_model(spark, odd_dir, rules):
     dense = DenseModel(data.ratings().collect(), rules)
     expected = [(row.pair_id, *dense.verdict(*row[1:3])) for row in data.holdout().collect()]
     assert {row[1] for row in expected} == {"cold_user", "cold_item", "baseline", "weighted"}
-    scores = NeighborhoodModel.fit(data.ratings(), rules.min_support).score(data.holdout(), rules)
+    scores = fit(data.ratings(), rules.min_support).score(data.holdout(), rules)
     assert_rows(scores.select("pair_id", "route", "neighbor_count", "prediction"), expected)
 
 
 def test_threshold_is_strict_and_four_neighbours_are_needed(spark):
     stars = {"a": 5, "b": 1, "c": 3, "d": 3}
-    fitted = NeighborhoodModel.fit(
-        history(spark, [("u", *rating) for rating in stars.items()] + [("v", "x", 3), ("v", "y", 3)])
-    )
+    ratings = [("u", *rating) for rating in stars.items()] + [("v", "x", 3), ("v", "y", 3)]
+    matrix = RatingMatrix.from_history(history(spark, ratings))
     links = {"x": [0.8, 0.2, 0.5, 0.5], "y": [0.8, 0.1, 0.5, 0.5]}
     similarity = spark.createDataFrame(
-        [(rated, target, 6, value) for target in links for rated, value in zip(stars, links[target])],
-        fitted.similarity.schema,
+        [(rated, end, 6, value) for end in links for rated, value in zip(stars, links[end])],
+        "business_a string, business_b string, co_raters bigint, similarity double",
     )
-    model = NeighborhoodModel(fitted.ratings, fitted.users, fitted.businesses, similarity)
+    model = NeighborhoodModel(matrix, matrix.with_keys(similarity))
     scores = model.score(spark.createDataFrame([("u", "x"), ("u", "x"), ("u", "y")], PAIR_DDL))
     expected = [("u", "x", "weighted", 4, 3.6)] * 2 + [("u", "y", "baseline", 3, 3.0)]
     assert_rows(scores.drop("baseline"), expected)
 
 
 def test_no_ratings_give_null_predictions(spark):
-    model = NeighborhoodModel.fit(history(spark, [("u", "b", "nan")]))
+    model = fit(history(spark, [("u", "b", "nan")]))
     scores = model.score(spark.createDataFrame([("u", "b")], PAIR_DDL))
     assert_rows(scores, [("u", "b", "cold_user", 0, None, None)])
 
 
 def test_cutting_up_hubs_changes_no_result(spark, odd_dir):
-    data = Inputs(spark, odd_dir)
+    model = Inputs(spark, odd_dir).neighborhood_model()
+    similarity = item_similarity(model.matrix.cells, 6, limits=TINY_LIMITS)
     results = {
-        neighborhood_sql.ITEM_SIMILARITY: item_similarity(data.centered(), 6, TINY_LIMITS),
-        neighborhood_sql.CO_RATER_SUPPORT: support_histogram(data.centered(), TINY_LIMITS),
-        neighborhood_sql.TOP_RECOMMENDATIONS: recommend(data.neighborhood_model(), limits=TINY_LIMITS),
+        neighborhood_sql.ITEM_SIMILARITY: model.matrix.with_ids(similarity),
+        neighborhood_sql.CO_RATER_SUPPORT: support_histogram(model.matrix.cells, TINY_LIMITS),
+        neighborhood_sql.TOP_RECOMMENDATIONS: recommend(model, limits=TINY_LIMITS),
     }
     for sql, result in results.items():
         assert_matches_sql(result, sql, odd_dir)
@@ -117,8 +145,9 @@ def test_user_who_rated_everything_is_not_squared(spark):
     everything = spark.range(300_000).selectExpr("id", "-1L", "id AS business", "double(id % 5)")
     regulars = spark.range(10).selectExpr("id", "id % 5", "id % 2", "double(id)")
     ratings = everything.union(regulars).toDF("rating_id", "user_id", "business_id", "stars")
-    model = NeighborhoodModel.fit(ratings)
-    assert_rows(model.similarity.drop("similarity"), [(0, 0, 6), (0, 1, 6), (1, 1, 6)])
+    model = fit(ratings)
+    listed = model.matrix.with_ids(model.similarity.drop("similarity"))
+    assert_rows(listed, [(0, 0, 6), (0, 1, 6), (1, 1, 6)])
     assert model.score(ratings).where("route = 'baseline'").count() == 300_010
 
 
@@ -129,11 +158,12 @@ def test_pages_of_a_business_follow_on_from_each_other(spark, settings, odd_dir)
 
 
 def test_sampling_active_users_stays_close_to_the_exact_scores(spark, medium_dir):
-    sampled = approx_item_cf_scores(spark, medium_dir).select("pair_id", F.col("prediction").alias("near"))
+    sampled = approx_item_cf_scores(spark, medium_dir).selectExpr("pair_id", "prediction AS near")
     both = Inputs(spark, medium_dir).cf_scores().join(sampled, "pair_id")
     gap = F.abs(F.col("near") - F.col("prediction"))
     cold_gap = F.max(F.when(F.col("route").startswith("cold"), gap))
-    mean_gap, cold, near, exact = both.agg(F.avg(gap), cold_gap, rmse("near"), rmse("prediction")).first()
+    figures = both.agg(F.avg(gap), cold_gap, rmse("near"), rmse("prediction"))
+    mean_gap, cold, near, exact = figures.first()
     assert 0 < mean_gap <= 0.15
     assert cold < 1e-12
     assert near <= 1.02 * exact

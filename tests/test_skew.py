@@ -2,12 +2,19 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.overlap import WorkLimits, overlap_sums
-from starcast.operators.skew import running_totals, splittable_join, top_per_group, with_presence
+from starcast.operators.overlap import WorkLimits, pair_sums, product_sums
+from starcast.operators.skew import (
+    lookup_join,
+    running_totals,
+    splittable_join,
+    top_per_group,
+    with_presence,
+)
 from tests.compare import assert_rows
 
 EAGER_SPLITTING = {
@@ -25,7 +32,7 @@ def final_plan(rows) -> str:
 
 def test_hot_key_is_split_even_between_two_aggregations_by_it(spark, settings):
     settings(EAGER_SPLITTING)
-    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "id % 2 * (id % 999) AS key")
     sizes = rows.groupBy("key").count()
 
     def total(joined):
@@ -40,10 +47,20 @@ def test_join_refuses_keys_that_would_hash_differently(spark):
         splittable_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
 
 
+@pytest.mark.parametrize("max_bytes, broadcast", [(100_000, True), (5_000, False)])
+def test_lookup_table_is_broadcast_only_within_its_bound(spark, settings, max_bytes, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = spark.range(10, numPartitions=1).withColumn("text", F.lit("x" * 1000))
+    joined = lookup_join(spark.range(9, 11), table, ["id"], max_bytes)
+    assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert_rows(joined, [(9, "x" * 1000), (10, None)])
+
+
 def test_null_keys_are_never_present(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
     other = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
-    assert_rows(with_presence(rows, other, ["key"], "seen"), [("a", True), ("b", False), (None, False)])
+    flagged = with_presence(rows, other, ["key"], "seen")
+    assert_rows(flagged, [("a", True), ("b", False), (None, False)])
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):
@@ -67,34 +84,65 @@ def test_running_totals_carry_across_slices(spark, settings, keys):
     assert_rows(running_totals(frame, keys, ["step"], {"before": F.col("value")}), expected)
 
 
-@pytest.mark.parametrize(
-    "min_overlap, ordered, limits",
+WAYS_TO_CUT = pytest.mark.parametrize(
+    "min_overlap, limits",
     [
-        (3, False, WorkLimits()),
-        (1, True, WorkLimits(hub_width=4, task_terms=30)),
-        (3, True, WorkLimits(hub_width=8, task_terms=30)),
-        (4, False, WorkLimits(hub_width=1, task_terms=10)),
+        (3, WorkLimits()),
+        (1, WorkLimits(block_width=4, hub_width=4, salt_links=3, task_terms=500)),
+        (3, WorkLimits(block_width=3, hub_width=8, salt_links=5, task_terms=500)),
+        (4, WorkLimits(block_width=1, hub_width=1, salt_links=1)),
     ],
 )
-def test_overlap_sums_equal_the_plain_product(spark, min_overlap, ordered, limits):
-    chance = random.Random(5)
-    sources, targets, expected = [], [], defaultdict(list)
-    for via in range(40):
-        width = chance.choice([1, 3, 6, 12, 25])
-        ends = [(via, target, width, chance.random()) for target in chance.sample(range(25), width)]
-        starts = [(source, via, width, chance.random()) for source in chance.sample(range(25), 6)]
-        sources += starts
-        targets += ends
-        for source, _, _, x in starts:
-            for _, target, _, y in ends:
-                if source <= target or not ordered:
-                    expected[source, target].append(x * y)
-    sums = overlap_sums(
-        spark.createDataFrame(sources, "source int, via int, width bigint, x double"),
-        spark.createDataFrame(targets, "via int, target int, width bigint, y double"),
-        {"product": F.col("x") * F.col("y")},
-        min_overlap,
-        ordered,
-        limits,
+
+SOURCES_DDL = "source int, via int, x double, width bigint, degree bigint"
+
+
+def random_links(seed: int) -> list[dict[int, float]]:
+    """For each of 40 vias, a value for some of 25 ends."""
+    chance = random.Random(seed)
+    sizes = chance.choices([1, 3, 6, 12, 25], k=40)
+    return [{end: chance.random() for end in chance.sample(range(25), size)} for size in sizes]
+
+
+def source_table(spark, starts, ends):
+    degrees = Counter(source for links in starts for source in links)
+    rows = [
+        (source, via, x, len(ends[via]), degrees[source])
+        for via, links in enumerate(starts)
+        for source, x in links.items()
+    ]
+    return spark.createDataFrame(rows, SOURCES_DDL)
+
+
+def with_overlap(products: dict, minimum: int) -> list[tuple]:
+    return [(*pair, len(xy), sum(xy)) for pair, xy in products.items() if len(xy) >= minimum]
+
+
+@WAYS_TO_CUT
+def test_product_sums_equal_the_plain_product(spark, min_overlap, limits):
+    starts, ends, expected = random_links(5), random_links(6), defaultdict(list)
+    for xs, ys in zip(starts, ends):
+        for source, target in product(xs, ys):
+            expected[source, target].append(xs[source] * ys[target])
+    targets = spark.createDataFrame(
+        [(via, *link, len(links)) for via, links in enumerate(ends) for link in links.items()],
+        "via int, target int, y double, width bigint",
     )
-    assert_rows(sums, [(*pair, len(xy), sum(xy)) for pair, xy in expected.items() if len(xy) >= min_overlap])
+    terms = {"product": F.col("x") * F.col("y")}
+    sums = product_sums(source_table(spark, starts, ends), targets, terms, min_overlap, limits)
+    assert_rows(sums, with_overlap(expected, min_overlap))
+
+
+@WAYS_TO_CUT
+@pytest.mark.parametrize("wanted", [range(25), (3, 11, 20)], ids=["all", "few"])
+def test_pair_sums_list_each_wanted_pair_once(spark, min_overlap, limits, wanted):
+    members, expected = random_links(7), defaultdict(list)
+    for xs in members:
+        for low, high in combinations_with_replacement(sorted(xs), 2):
+            if low in wanted or high in wanted:
+                expected[low, high].append(xs[low] * xs[high])
+    links = source_table(spark, members, members)
+    links = links.withColumn("wanted", F.col("source").isin(*wanted))
+    sums = pair_sums(links, {"xy": F.col("x") * F.col("y")}, min_overlap, limits)
+    ordered = sums.selectExpr("least(source, target)", "greatest(source, target)", "overlap", "xy")
+    assert_rows(ordered, with_overlap(expected, min_overlap))

@@ -56,7 +56,7 @@ def test_foreign_folder_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_change_that_stops_before_its_log_entry_counts_once_when_repeated(spark, tmp_path, monkeypatch):
+def test_change_that_stops_before_its_log_entry_can_be_repeated(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
     table.apply(spark.range(2), "first / änderung")
@@ -81,7 +81,11 @@ def test_change_that_stops_before_its_log_entry_counts_once_when_repeated(spark,
 def keyed_table(spark, path: Path):
     schema = "key string, latest int, total bigint"
     table = KeyedTable(spark, str(path), schema, ["key"], summed=["total"])
-    return table, lambda rows, change: table.apply(spark.createDataFrame(rows, schema).coalesce(1), change)
+
+    def apply(rows: list[tuple], change: str) -> None:
+        table.apply(spark.createDataFrame(rows, schema).coalesce(1), change)
+
+    return table, apply
 
 
 def test_upsert_reports_its_effect_even_after_later_changes(spark, tmp_path):
@@ -91,7 +95,12 @@ def test_upsert_reports_its_effect_even_after_later_changes(spark, tmp_path):
     apply([("kept", 9, 1)], "later")
     effect = table.effect_of("new", judged_by=["latest"])
     assert effect.where("key <> action").isEmpty()
-    expected = [("kept", 1, 1, 1), ("unchanged", 2, 2, 2), ("updated", None, 3, 2), ("inserted", 4, None, 1)]
+    expected = [
+        ("kept", 1, 1, 1),
+        ("unchanged", 2, 2, 2),
+        ("updated", None, 3, 2),
+        ("inserted", 4, None, 1),
+    ]
     assert_rows(effect.select("key", "latest", "previous_latest", "total"), expected)
 
 
