@@ -1,5 +1,6 @@
 """Predict star ratings, measure predictions and maintain the tables behind them."""
 
+import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -42,6 +43,8 @@ _RATING_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its scratch tables afterwards."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starcast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"starcast {args.command}")
     with scratch_scope(spark):
         args.run(spark, args)

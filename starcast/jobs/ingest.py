@@ -1,5 +1,7 @@
 """Loading delivered files into typed tables, with every line accounted for."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from starcast.sources.formats import LineFormat, quarantined
 from starcast.sources.lines import read_lines
 from starcast.sources.outputs import publish_tables
 
+logger = logging.getLogger(__name__)
+
 
 class RejectedInput(ValueError):
     """A strict load met lines that a lenient one would have quarantined or left incomplete."""
@@ -15,13 +19,14 @@ class RejectedInput(ValueError):
 def load_ledger(
     spark: SparkSession, line_format: LineFormat, path: str, strict: bool = False
 ) -> DataFrame:
-    """Read and classify the files under a path once. With `strict`, any fault is an error."""
+    """Read and classify the files under a path. Faults are logged, or raised with `strict`."""
     ledger = line_format.ledger(read_lines(spark, path))
-    if strict:
-        faults = ledger.where(F.col("fault").isNotNull()).groupBy("fault").count().collect()
-        if faults:
-            summary = ", ".join(f"{count} {fault}" for fault, count in sorted(faults))
-            raise RejectedInput(f"{path}: {summary}")
+    faults = ledger.where(F.col("fault").isNotNull()).groupBy("fault").count().collect()
+    summary = ", ".join(f"{count} {fault}" for fault, count in sorted(faults))
+    if faults and strict:
+        raise RejectedInput(f"{path}: {summary}")
+    if faults:
+        logger.warning("faulty lines in %s: %s", path, summary)
     return ledger
 
 

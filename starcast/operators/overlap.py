@@ -21,7 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import splittable_join, top_per_group
@@ -60,6 +60,12 @@ class WorkLimits:
         salts = F.ceil(F.col("degree") / self.salt_links)
         return F.when(salts > 1, F.pmod(F.xxhash64("via", "block"), salts))
 
+    def task_count(self, spark: SparkSession, work: float) -> int:
+        """How many tasks share the summing of `work` terms: at least enough to keep cores busy."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fewest = min(spark.sparkContext.defaultParallelism, partitions)
+        return max(fewest, min(math.ceil(work / self.task_terms), _MAX_TASK_FACTOR * partitions))
+
     def _block_count(self) -> Column:
         return F.ceil(F.col("width") / self.block_width)
 
@@ -84,7 +90,7 @@ def product_sums(
     Returns source, target, overlap and one column per term.
     """
     stripes = partial(_joined_stripes, targets=targets, limits=limits)
-    sources = sources.withColumn("wanted", F.lit(True))
+    sources = sources.where(F.col("degree") >= min_overlap).withColumn("wanted", F.lit(True))
     return _overlap_sums(sources, targets, stripes, terms, min_overlap, limits)
 
 
@@ -99,6 +105,7 @@ def pair_sums(
     `links` also has a boolean, `wanted`, that is the same for all links of a source. A pair is
     summed only if at least one of its two ends is wanted.
     """
+    links = links.where(F.col("degree") >= min_overlap)
     targets = links.withColumnsRenamed({"source": "target", "x": "y"})
     stripes = partial(_own_stripes, limits=limits)
     return _overlap_sums(links, targets, stripes, terms, min_overlap, limits)
@@ -112,39 +119,54 @@ def _overlap_sums(
     min_overlap: int,
     limits: WorkLimits,
 ) -> DataFrame:
+    """Sum the `stripes` of the links that are `walked`, and add what any skipped hubs give."""
     terms = {"overlap": F.lit(1), **terms}
-    is_hub = F.col("width") > limits.hub_width
-    links = sources.withColumns({"walked": F.col("wanted"), "needed": F.lit(min_overlap)})
-    work, hub_work = _work(links, is_hub)
+    width, is_hub = F.col("width").cast("double"), F.col("width") > limits.hub_width
+    wanted = sources.where("wanted")
+    work, hub_work = wanted.agg(F.sum(width), F.sum(F.when(is_hub, width))).fillna(0).first()
     if min_overlap <= 1 or hub_work <= _HUB_SHARE * work:
+        links = sources.withColumns({"walked": F.col("wanted"), "needed": F.lit(min_overlap)})
         return _add_up(stripes(links), terms, work, limits)
 
-    hub_links = links.where(is_hub & F.col("walked"))
-    widest = top_per_group(hub_links, ["source"], [F.desc("width"), "via"], min_overlap - 1)
-    skipped = snapshot(widest.select("source", "via", "x"), "skipped-hubs")
-    links = snapshot(_skip(links, skipped), "links")
-    work, _ = _work(links, is_hub)
-    candidates = snapshot(_add_up(stripes(links), terms, work, limits), "candidates")
-    sums = _add_skipped(candidates, skipped, targets.where(is_hub), terms)
-    return sums.where(F.col("overlap") >= min_overlap)
-
-
-def _work(links: DataFrame, is_hub: Column) -> tuple[int, int]:
-    """How many terms the walked links give at most, and how many of those come from hubs."""
-    terms = F.col("width").cast("double")
-    totals = links.where("walked").agg(F.sum(terms), F.sum(F.when(is_hub, terms))).first()
-    return int(totals[0] or 0), int(totals[1] or 0)
-
-
-def _skip(links: DataFrame, skipped: DataFrame) -> DataFrame:
-    """Stop walking the skipped links, and lower the overlap that the others are needed to give."""
-    hubs = skipped.groupBy("source").agg(F.collect_list("via").alias("hubs"))
-    own_hubs = F.coalesce("hubs", F.array())
-    changes = {
-        "walked": F.col("walked") & ~F.array_contains(own_hubs, F.col("via")),
-        "needed": F.col("needed") - F.size(own_hubs),
+    skipped = snapshot(_widest(wanted.where(is_hub), min_overlap - 1), "skipped-hubs")
+    saved_work, most_hubs = skipped.agg(F.sum(width), F.max(F.size("hubs"))).first()
+    skipped = skipped.drop("width")
+    links = _without_hubs(sources, skipped, min_overlap)
+    sums = _add_up(stripes(links), terms, work - saved_work, limits)
+    sums = splittable_join(sums, skipped, ["source"], "left")
+    for place in range(most_hubs):
+        sums = _add_hub(sums, F.get("hubs", place), targets.where(is_hub), terms)
+    return sums.where(F.col("overlap") >= min_overlap).drop("hubs")
+
+
+def _widest(links: DataFrame, count: int) -> DataFrame:
+    """Each source's `count` widest links as an array of `hubs`, and their summed width."""
+    return (
+        top_per_group(links, ["source"], [F.desc("width"), "via"], count)
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("via", "x")).alias("hubs"), F.sum("width").alias("width"))
+    )
+
+
+def _without_hubs(links: DataFrame, skipped: DataFrame, min_overlap: int) -> DataFrame:
+    """Walk all links but the skipped ones, which lowers the overlap they are `needed` to give."""
+    hubs = F.coalesce("hubs.via", F.array())
+    marks = {
+        "walked": F.col("wanted") & ~F.array_contains(hubs, F.col("via")),
+        "needed": min_overlap - F.size(hubs),
     }
-    return splittable_join(links, hubs, ["source"], "left").withColumns(changes).drop("hubs")
+    return splittable_join(links, skipped, ["source"], "left").withColumns(marks).drop("hubs")
+
+
+def _add_hub(
+    sums: DataFrame, hub: Column, targets: DataFrame, terms: dict[str, Column]
+) -> DataFrame:
+    """Add the terms of one hub that the source skipped, where that hub links to the target too."""
+    probes = sums.withColumns({"via": hub["via"], "x": hub["x"]})
+    found = splittable_join(probes, targets.select("target", "via", "y"), ["target", "via"], "left")
+    linked = F.col("y").isNotNull()
+    added = {name: F.col(name) + F.when(linked, term).otherwise(0) for name, term in terms.items()}
+    return found.withColumns(added).select(*sums.columns)
 
 
 def _own_stripes(links: DataFrame, limits: WorkLimits) -> DataFrame:
@@ -182,18 +204,16 @@ def _joined_stripes(links: DataFrame, targets: DataFrame, limits: WorkLimits) ->
 
 
 def _add_up(
-    stripes: DataFrame, terms: dict[str, Column], work: int, limits: WorkLimits
+    stripes: DataFrame, terms: dict[str, Column], work: float, limits: WorkLimits
 ) -> DataFrame:
     """Sum the terms of all stripes, keeping the pairs that reach the `needed` overlap.
 
     Taking one source after another keeps the sums that are being updated in the processor's cache.
     """
-    partitions = int(stripes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(work / limits.task_terms), _MAX_TASK_FACTOR * partitions)
     enough = F.col("overlap") >= F.col("needed")
     return (
         stripes.select("source", limits.salt().alias("salt"), "needed", "x", "targets", "ys")
-        .repartition(max(tasks, 1), "source", "salt")
+        .repartition(limits.task_count(stripes.sparkSession, work), "source", "salt")
         .sortWithinPartitions("source")
         .select("*", F.posexplode_outer("targets").alias("place", "target"))
         .where(F.col("target").isNotNull())
@@ -206,18 +226,3 @@ def _add_up(
         .where(enough)
         .drop("needed")
     )
-
-
-def _add_skipped(
-    candidates: DataFrame, skipped: DataFrame, hub_targets: DataFrame, terms: dict[str, Column]
-) -> DataFrame:
-    """Complete the candidates' sums with those skipped hubs that also link to the target."""
-    probes = splittable_join(candidates.select("source", "target"), skipped, ["source"])
-    found = splittable_join(probes, hub_targets, ["target", "via"]).select(
-        "source", "target", *(term.alias(name) for name, term in terms.items())
-    )
-    return (
-        candidates.unionByName(found)
-        .groupBy("source", "target")
-        .agg(*(F.sum(name).alias(name) for name in terms))
-    )

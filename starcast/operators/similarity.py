@@ -41,7 +41,6 @@ def _co_rater_sums(
     limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Sum terms of two businesses' centred stars, x and y, which may belong to either end."""
-    cells = cells.where(F.col("rater_count") >= min_support)
     if targets is None:
         cells = cells.withColumn("wanted", F.lit(True))
     else:

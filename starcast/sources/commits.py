@@ -5,6 +5,7 @@ A change is written to a `commit=<n>` folder of its own, and counts from when an
 leaves the table as it was before. Nothing is deleted. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from starcast.sources.filesystem import Location
 from starcast.sources.outputs import publishing
 
+logger = logging.getLogger(__name__)
+
 COMMIT = "commit"
 
 # A keyed table is folded into one commit once the later commits outweigh the first and number at
@@ -54,7 +57,9 @@ class AppendTable:
         """Commit rows under the name `change`, unless that name has been applied before."""
         if not change:
             raise ValueError("a change needs a name")
-        if change not in self.changes():
+        if change in self.changes():
+            logger.info("%s already holds change %s", self.path, change)
+        else:
             self._commit(rows, change)
 
     def read(self) -> DataFrame:

@@ -16,8 +16,7 @@ from starcast.sources.tables import BATCH_LIMIT
 _INDEX = "_index/ids"
 _INDEX_DDL = "part string, place bigint, line_id bigint, file_name string, verbatim string"
 
-# An exported part covers 2**21 line ids at most, however large its file is.
-_PART_BITS = 21
+_PART_BYTES = 16 * 2**20
 
 # Line breaks and a leading byte order mark would not survive in a text file.
 _UNWRITABLE = r"[\r\n]|\A\x{FEFF}"
@@ -61,14 +60,13 @@ def number_lines(scanned: DataFrame, path: str) -> DataFrame:
     )
 
 
-def export_lines(lines: DataFrame, path: str) -> str:
+def export_lines(lines: DataFrame, path: str, part_bytes: int = _PART_BYTES) -> str:
     """Write an archived lines table back to text files, to replay it through a file-based job.
 
-    Large files are cut into parts that are written side by side. A hidden index keeps each
-    line's id and file name, so results and quarantined lines can be traced to the archive.
+    Files are cut into parts of about `part_bytes`, which are written side by side. A hidden index
+    keeps each line's id and file name, so results and quarantined lines trace back to the archive.
     """
-    part = F.concat_ws("-", F.sha2("file_name", 256), F.shiftright("line_id", _PART_BITS))
-    parts = lines.withColumn("part", part)
+    parts = _in_parts(lines, part_bytes)
     unwritable = F.col("line").rlike(_UNWRITABLE)
     text = (
         parts.repartition("part")
@@ -98,6 +96,19 @@ def fingerprint(lines: DataFrame) -> str:
     return f"{count}x{int(digest) % 2**64:016x}"
 
 
+def _in_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
+    """Name each line's `part`: an even slice of the range of its file's line ids."""
+    files = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"),
+        F.max("line_id").alias("last_id"),
+        F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes).alias("slices"),
+        F.sha2("file_name", 256).alias("stem"),
+    )
+    number = F.least(F.width_bucket("line_id", "first_id", "last_id", "slices"), "slices")
+    sized = lookup_join(lines, files, ["file_name"])
+    return sized.select(*lines.columns, F.concat_ws("-", "stem", number).alias("part"))
+
+
 def _indexes(spark: SparkSession, path: str) -> list[str]:
     return Location(spark, f"{path}/{_INDEX}").matches()
 

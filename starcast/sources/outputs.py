@@ -1,5 +1,6 @@
 """Publishing results so that a reader finds a complete output or none."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from starcast.schema import PAIR
 from starcast.session import in_parallel
 from starcast.sources.filesystem import Location, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 _PUBLISHED = "_PUBLISHED"
 
 # Ids leave as they came: never quoted, escaped, trimmed or taken for the start of a comment.
@@ -49,6 +52,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         if target.exists():
             target.move_to(target.parent / f".{target.name}.previous-{attempt}")
         staged.move_to(target)
+        logger.info("published %s", target)
     finally:
         workspace.remove()
 

@@ -101,7 +101,8 @@ def test_lines_are_numbered_through_splits_and_files(spark, settings, tmp_path):
 def test_exported_lines_come_back_exactly(spark, settings, odd_dir, tmp_path, table):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
     lines = Inputs(spark, odd_dir).table(table)
-    assert_rows(read_lines(spark, export_lines(lines, str(tmp_path / "files"))), lines)
+    assert_rows(read_lines(spark, export_lines(lines, f"{tmp_path}/files", 2000)), lines)
+    assert len(list(tmp_path.rglob("*.txt"))) > lines.select("file_name").distinct().count()
 
 
 def test_fingerprint_follows_the_text_and_not_the_folder(spark, tmp_path):
