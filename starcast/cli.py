@@ -16,7 +16,7 @@ from starcast.plans.catalog import named_queries
 from starcast.plans.inputs import Inputs
 from starcast.session import build_session
 from starcast.sources import formats
-from starcast.sources.outputs import publish_table
+from starcast.sources.outputs import publish_table, require_publishable
 from starcast.sources.scratch import scratch_scope
 from starcast.sources.tables import stream_table
 from starcast.streaming import ratings
@@ -46,6 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"starcast {args.command}")
+    if "output" in args:
+        require_publishable(spark, args.output)
     with scratch_scope(spark):
         args.run(spark, args)
 
@@ -100,7 +102,7 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
     """Choose the trees' depth and learning rate by holdout error; a rerun resumes."""
     data, grid = Inputs(spark, args.tables), tuning.settings_grid(args.tree_count)
     holdout = labelled(data.featured_holdout())
-    tuning.tune_boosting(data.training(), holdout, args.output, grid).show()
+    tuning.tune_boosting(data.training(), holdout, args.trials, grid).show()
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -160,6 +162,7 @@ _ARGUMENTS = {
     "store": {"help": "folder of the store"},
     "models": {"help": "folder that the train command published"},
     "state": {"help": "folder for this stream's tables and checkpoint"},
+    "trials": {"help": "folder for the finished trials and the best model"},
     "output": {"help": "folder to publish"},
     "format": {"choices": _FORMATS},
     "table": {"choices": _RATING_STREAMS},
@@ -189,7 +192,7 @@ _COMMANDS = {
     "create-store": (_create_store, "tables store"),
     "refresh": (_refresh, f"store data output {_TREES} --cf-weight"),
     "train": (_train, f"tables output --min-support {_TREES}"),
-    "tune": (_tune, "tables output --tree-count"),
+    "tune": (_tune, "tables trials --tree-count"),
     "serve": (_serve, f"models tables state {_RULES} --cf-weight --interval"),
     "watch": (_watch, "files state --interval"),
     "follow": (_follow, "table tables state --interval"),

@@ -1,10 +1,10 @@
 """Strict readings of delimited text and JSON, where Spark's casts would be too forgiving."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starcast.schema import ddl
+
 _DECIMAL = r"\A *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 
 _STRICT_JSON = {
@@ -27,24 +27,38 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def json_envelope(line: Column, keys: Iterable[str]) -> Column:
-    """Parse a line for `json_record`, keeping the named top-level keys and skipping the rest.
+def json_record(line: Column, column_types: dict[str, str]) -> Column:
+    """The named top-level keys as variants; null unless the line is one valid JSON object.
+
+    A variant cannot hold an object that repeats a key. The rare valid line with such a value is
+    read again by column type, which leaves that value null.
+    """
+    as_variants = ddl(dict.fromkeys(column_types, "variant"))
+    numbers = {name: "variant" if kind == "string" else kind for name, kind in column_types.items()}
+    by_type = F.from_json(line, f"{ddl(numbers)}, seal string", _STRICT_JSON)
+    is_valid = _sole_object(line, ddl(dict.fromkeys(column_types, "string"))).isNotNull()
+    second_reading = F.when(is_valid, by_type.cast(f"struct<{as_variants}, seal string>"))
+    return F.coalesce(_sole_object(line, as_variants), second_reading)
+
+
+def _sole_object(line: Column, fields: str) -> Column:
+    """Parse a line that is one JSON object and nothing else; null for any other line.
 
-    Spark stops reading at the end of the first JSON value. Wrapping the line in an object that
-    ends in the line's own hash makes any trailing text an error.
+    Spark stops reading at the end of the first JSON value. So the line is set in an array between
+    two seals, which hold its own hash, and must come out as the only item between them.
     """
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    wrapped = F.concat(
-        F.lit('{"record":'), line, F.lit(',"seal":'), F.xxhash64(line).cast("string"), F.lit("}")
-    )
-    schema = f"record struct<{fields}>, seal bigint, corrupt string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
-
-
-def json_record(envelope: Column, line: Column) -> Column:
-    """The keys of a `json_envelope` as variants; null unless the line is one valid JSON object."""
-    intact = envelope["corrupt"].isNull() & (envelope["seal"] == F.xxhash64(line))
-    return F.when(intact, envelope["record"])
+    digest = F.xxhash64(line).cast("string")
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+    schema = f"items array<struct<{fields}, seal string>>, corrupt string"
+
+    def unwrap(parsed: Column) -> Column:
+        first, record, last = (F.get(parsed["items"], place) for place in range(3))
+        sealed = (first["seal"] == digest) & (last["seal"] == first["seal"])
+        return F.when(parsed["corrupt"].isNull() & sealed, record)
+
+    # Handed on as a function's argument, the line is parsed once however often it is looked at.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), unwrap)[0]
 
 
 def json_value(value: Column, column_type: str) -> Column:

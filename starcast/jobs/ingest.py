@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.sources.formats import LineFormat, quarantined
 from starcast.sources.lines import read_lines
 from starcast.sources.outputs import publish_tables
+from starcast.sources.scratch import final_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +21,7 @@ def load_ledger(
     spark: SparkSession, line_format: LineFormat, path: str, strict: bool = False
 ) -> DataFrame:
     """Read and classify the files under a path. Faults are logged, or raised with `strict`."""
-    ledger = line_format.ledger(read_lines(spark, path))
+    ledger = final_snapshot(spark, lambda: line_format.classify(read_lines(spark, path)), "ledger")
     faults = ledger.where(F.col("fault").isNotNull()).groupBy("fault").count().collect()
     summary = ", ".join(f"{count} {fault}" for fault, count in sorted(faults))
     if faults and strict:

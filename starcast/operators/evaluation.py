@@ -40,7 +40,7 @@ def matches(truth: DataFrame, predictions: DataFrame, by_stars: bool = False) ->
     )
     error = F.col("prediction") - F.col("stars")
     squared_error = F.col("weight") * (error * error + F.col("variance"))
-    matched = splittable_join(usable(predictions, "prediction"), condensed, PAIR)
+    matched = splittable_join(usable(predictions, "prediction").drop("stars"), condensed, PAIR)
     return matched.withColumns({"error": error, "squared_error": squared_error})
 
 

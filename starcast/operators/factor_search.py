@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp, is_finite, settled
-from starcast.operators.factors import FactorModel, affinity
+from starcast.operators.factors import FactorModel
 from starcast.operators.recommendations import LIST_LENGTH
 from starcast.operators.skew import splittable_join, top_per_group
 from starcast.schema import BUSINESS, PAIR, USER
@@ -46,7 +46,7 @@ def recommend_by_factors(
     visits = users.withColumn("cell", F.explode("cells")).drop("leaders", "scores", "cells")
     challengers = (
         splittable_join(visits, others, ["cell"])
-        .withColumn("score", affinity())
+        .withColumn("score", model.affinity())
         .where(F.col("score") >= F.col("bar"))
         .join(rated, PAIR, "left_anti")
         .select(*PAIR, "score")

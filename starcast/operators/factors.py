@@ -90,19 +90,22 @@ class FactorModel:
         """Replace the route and prediction of the scored pairs whose two sides the model knows."""
         known = splittable_join(fallbacks, self.users, [USER], "left")
         known = splittable_join(known, self.businesses, [BUSINESS], "left")
-        known = known.withColumn("affinity", affinity())
+        known = known.withColumn("affinity", self.affinity())
         improved = {
             "route": F.when(F.col("affinity").isNotNull(), FACTORS).otherwise(F.col("route")),
             "prediction": F.coalesce(clamp(F.col("affinity")), "prediction"),
         }
         return known.withColumns(improved).select(*fallbacks.columns)
 
+    def affinity(self) -> Column:
+        """The unclamped stars for a row that has the columns of both tables.
 
-def affinity() -> Column:
-    """The unclamped stars for a row that has the columns of both sides of a `FactorModel`."""
-    products = F.zip_with("user_factors", "business_factors", lambda p, q: p * q)
-    offsets = F.col("user_offset") + F.col("business_offset")
-    return F.aggregate(products, offsets, lambda total, product: total + product)
+        The products are spelled out, because Spark generates no code for functions over arrays.
+        """
+        [rank] = self.businesses.select(F.size("business_factors")).first() or [0]
+        user, business = F.col("user_factors"), F.col("business_factors")
+        offsets = F.col("user_offset") + F.col("business_offset")
+        return sum((user[place] * business[place] for place in range(rank)), offsets)
 
 
 def _shards(

@@ -1,7 +1,6 @@
 """The structure of the rating graph and of the similarity graph.
 
-Both algorithms iterate until nothing changes. Each iteration is stored in the shared scratch
-folder, so the plans stay short and a lost executor costs one iteration at most.
+Both algorithms iterate until nothing changes, however many steps that takes.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from starcast.operators.ratings import usable
 from starcast.operators.similarity import others_above
 from starcast.operators.skew import splittable_join
 from starcast.schema import BUSINESS, ENTITY, PAIR, USER
-from starcast.sources.scratch import snapshot
+from starcast.sources.scratch import iterate, snapshot
 
 
 def dense_core(ratings: DataFrame, min_businesses: int, min_raters: int) -> DataFrame:
@@ -31,11 +30,10 @@ def dense_core(ratings: DataFrame, min_businesses: int, min_raters: int) -> Data
             for side, key, to_side, to_key in ends
         )
     )
-    members = links.select(both_sides()).groupBy(*ENTITY).agg(F.count("*").alias("core_links"))
-    members = snapshot(members.withColumn("all_links", F.col("core_links")), "core")
     minimum = F.when(F.col("side") == "user", min_businesses).otherwise(min_raters)
     is_weak = F.col("core_links") < minimum
-    while not members.where(is_weak).isEmpty():
+
+    def peel(members: DataFrame) -> DataFrame:
         losses = (
             splittable_join(directed, members.where(is_weak), ["entity_id", "side"], "left_semi")
             .groupBy(F.col("to_side").alias("side"), F.col("to_id").alias("entity_id"))
@@ -43,8 +41,10 @@ def dense_core(ratings: DataFrame, min_businesses: int, min_raters: int) -> Data
         )
         remaining = (F.col("core_links") - F.coalesce("lost", F.lit(0))).alias("core_links")
         survivors = members.where(~is_weak).join(losses, ENTITY, "left")
-        members = snapshot(survivors.select(*ENTITY, remaining, "all_links"), "core")
-    return members
+        return survivors.select(*ENTITY, remaining, "all_links")
+
+    everyone = links.select(both_sides()).groupBy(*ENTITY).agg(F.count("*").alias("core_links"))
+    return iterate(everyone.withColumn("all_links", F.col("core_links")), peel, while_any=is_weak)
 
 
 def taste_clusters(model: NeighborhoodModel, threshold: float = 0.8) -> DataFrame:
@@ -65,10 +65,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014). They shorten
     a chain by a factor in each iteration, and find a hub's smallest neighbour by aggregation.
     """
-    while True:
-        edges = snapshot(_small_star(_large_star(edges)), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select("high", "low")
+
+    def rewire(rows: DataFrame) -> DataFrame:
+        return _small_star(_large_star(rows))
+
+    return iterate(rewire(edges), rewire, while_any=F.col("moved")).select("high", "low")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starcast.operators.ratings import business_means, current_ratings, user_mea
 from starcast.operators.skew import splittable_join
 from starcast.schema import BUSINESS, USER
 from starcast.session import in_parallel
-from starcast.sources.scratch import snapshot
+from starcast.sources.scratch import snapshot, temporary_snapshot
 
 USER_KEY = "user_key"
 BUSINESS_KEY = "business_key"
@@ -51,7 +51,8 @@ class RatingMatrix:
     @classmethod
     def from_history(cls, ratings: DataFrame) -> "RatingMatrix":
         """Build the matrix from raw ratings, with their repeats and unusable rows."""
-        return cls.from_current(snapshot(current_ratings(ratings).drop("rating_id"), "current"))
+        with temporary_snapshot(current_ratings(ratings).drop("rating_id"), "current") as current:
+            return cls.from_current(current)
 
     @classmethod
     def from_current(cls, current: DataFrame, users: DataFrame | None = None) -> "RatingMatrix":

@@ -77,10 +77,11 @@ def overall_means(business_totals: DataFrame) -> DataFrame:
     )
 
 
-def centered_ratings(current: DataFrame, users: DataFrame) -> DataFrame:
+def centered_ratings(ratings: DataFrame) -> DataFrame:
     """Current stars less the user's mean, which takes the user's generosity out of them."""
-    means = users.select(USER, F.col("mean_stars").alias("user_mean"))
-    with_mean = splittable_join(current.select(*PAIR, "stars"), means, [USER], "left")
+    means = usable(ratings).groupBy(USER).agg(F.avg("stars").alias("user_mean"))
+    current = current_ratings(ratings).select(*PAIR, "stars")
+    with_mean = splittable_join(current, means, [USER], "left")
     return with_mean.withColumn("centered", F.col("stars") - F.col("user_mean"))
 
 

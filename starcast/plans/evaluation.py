@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import blending, estimates, evaluation
 from starcast.operators.hybrid import HYBRID_SCORES
-from starcast.plans.inputs import Inputs
-from starcast.sources.outputs import publish_table
-from starcast.sources.scratch import scratch_path
+from starcast.plans.inputs import Inputs, published
 
 
 def scorer_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +80,8 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.search_weights(data.cf_scores(), data.predictions())
 
 
+@published
 def learned_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a blend weight per scorer and prediction rule, and test it on other pairs."""
     data = Inputs(spark, data_dir)
-    weights = blending.learn_weights(data.cf_scores(), data.predictions())
-    return publish_table(weights, scratch_path(spark, "blend-weights"))
+    return blending.learn_weights(data.cf_scores(), data.predictions())

@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import features
-from starcast.plans.inputs import Inputs
-from starcast.sources.outputs import publish_table
-from starcast.sources.scratch import scratch_path
+from starcast.plans.inputs import Inputs, published
 
 
+@published
 def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each usable rating with its six user and two business features."""
-    return publish_table(Inputs(spark, data_dir).training(), scratch_path(spark, "train-features"))
+    return Inputs(spark, data_dir).training()
 
 
+@published
 def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each pair to score with the same eight features as in training."""
-    featured = Inputs(spark, data_dir).featured_holdout().drop("stars")
-    return publish_table(featured, scratch_path(spark, "score-features"))
+    return Inputs(spark, data_dir).featured_holdout().drop("stars")
 
 
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:

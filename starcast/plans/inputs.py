@@ -1,6 +1,7 @@
-"""The inputs that several named queries prepare in the same way."""
+"""What several named queries do in the same way: prepare their inputs and publish their result."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators.features import latest_profiles, training_features, with_features
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NeighborhoodModel
-from starcast.operators.ratings import centered_ratings, current_ratings, user_means
+from starcast.operators.ratings import centered_ratings, current_ratings
 from starcast.schema import BUSINESS, USER
 from starcast.session import in_parallel
 from starcast.sources import formats
 from starcast.sources.lines import export_lines
-from starcast.sources.scratch import scratch_path
+from starcast.sources.outputs import publish_table
+from starcast.sources.scratch import scratch_path, scratch_scope
 from starcast.sources.tables import read_table
 
 
@@ -33,6 +35,18 @@ DELIVERED = {
 }
 
 
+def published(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query publish its rows as a table, return that, and leave nothing else behind."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        path = scratch_path(spark, query.__name__)
+        with scratch_scope(spark):
+            return publish_table(query(spark, data_dir, *args, **kwargs), path)
+
+    return run
+
+
 class Inputs:
     """The tables of a data folder, and what is commonly derived from them."""
 
@@ -70,8 +84,7 @@ class Inputs:
 
     def centered(self) -> DataFrame:
         """The current ratings less their users' means."""
-        current = self.current()
-        return centered_ratings(current, user_means(current))
+        return centered_ratings(self.ratings())
 
     def training(self) -> DataFrame:
         """The usable ratings with their features."""

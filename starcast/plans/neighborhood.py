@@ -6,10 +6,8 @@ from starcast.operators import baseline, recommendations, similarity, validation
 from starcast.operators.graph import taste_clusters
 from starcast.operators.neighborhood import BLEND_RULES, NeighborhoodModel
 from starcast.operators.ratings import business_means
-from starcast.plans.inputs import Inputs
+from starcast.plans.inputs import Inputs, published
 from starcast.schema import PAIR
-from starcast.sources.outputs import publish_table
-from starcast.sources.scratch import scratch_path
 
 
 def co_rater_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +15,11 @@ def co_rater_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.support_histogram(Inputs(spark, data_dir).matrix().cells)
 
 
+@published
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the Pearson similarities of businesses with six or more common raters."""
     matrix = Inputs(spark, data_dir).matrix()
-    table = matrix.with_ids(similarity.item_similarity(matrix.cells, BLEND_RULES.min_support))
-    return publish_table(table, scratch_path(spark, "similarity"))
+    return matrix.with_ids(similarity.item_similarity(matrix.cells, BLEND_RULES.min_support))
 
 
 def requested_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +47,11 @@ def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.with_ids(pairs)
 
 
+@published
 def item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and store the pairs at the hybrid's threshold, with the rule behind each prediction."""
     scores = Inputs(spark, data_dir).cf_scores()
-    scores = scores.select("pair_id", *PAIR, "route", "neighbor_count", "prediction")
-    return publish_table(scores, scratch_path(spark, "predictions"))
+    return scores.select("pair_id", *PAIR, "route", "neighbor_count", "prediction")
 
 
 def approx_item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +82,10 @@ def cold_start_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.cold_start_pairs(data.ratings(), pairs, *profiles)
 
 
+@published
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store for every user the ten unrated businesses with the highest weighted prediction."""
-    lists = recommendations.recommend(Inputs(spark, data_dir).neighborhood_model())
-    return publish_table(lists, scratch_path(spark, "recommendations"))
+    return recommendations.recommend(Inputs(spark, data_dir).neighborhood_model())
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

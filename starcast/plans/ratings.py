@@ -7,10 +7,8 @@ from starcast.operators.biases import bias_table, fit_biases
 from starcast.operators.estimates import distinct_raters
 from starcast.operators.graph import dense_core
 from starcast.operators.neighborhood import BLEND_RULES
-from starcast.plans.inputs import Inputs
-from starcast.schema import BUSINESS, PAIR, USER
-from starcast.sources.outputs import publish_table
-from starcast.sources.scratch import scratch_path
+from starcast.plans.inputs import Inputs, published
+from starcast.schema import BUSINESS, USER
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +52,21 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stars less the user's mean: the values that similarity is measured on."""
-    return Inputs(spark, data_dir).centered().select(*PAIR, "stars", "user_mean", "centered")
+    return Inputs(spark, data_dir).centered()
 
 
+@published
 def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each user's businesses and stars as one record, sorted by user for lookup."""
     lists = ratings.user_rating_lists(Inputs(spark, data_dir).current())
-    return publish_table(lists.sortWithinPartitions(USER), scratch_path(spark, "user-lists"))
+    return lists.sortWithinPartitions(USER)
 
 
+@published
 def business_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each business's raters with raw and centred stars, in pages of 1,000, for lookup."""
     pages = ratings.business_rating_pages(Inputs(spark, data_dir).centered())
-    pages = pages.sortWithinPartitions(BUSINESS, "page")
-    return publish_table(pages, scratch_path(spark, "business-lists"))
+    return pages.sortWithinPartitions(BUSINESS, "page")
 
 
 def fitted_biases(spark: SparkSession, data_dir: str) -> DataFrame:

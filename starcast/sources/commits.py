@@ -36,6 +36,17 @@ class Commit(NamedTuple):
     size: int
     change: str
 
+    @property
+    def file_name(self) -> str:
+        """The entry as the name of an empty file, which is created in one step."""
+        return f"{self.number}-{self.size}-{quote(self.change, safe='')}"
+
+    @classmethod
+    def from_file_name(cls, name: str) -> "Commit":
+        """Read a `file_name` back."""
+        number, size, change = name.split("-", 2)
+        return cls(int(number), int(size), unquote(change))
+
 
 class AppendTable:
     """A table that only gains rows."""
@@ -44,6 +55,7 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._commits: list[Commit] = []
 
     @property
     def columns(self) -> list[str]:
@@ -74,16 +86,20 @@ class AppendTable:
         return self._scan([commit for commit in log if commit.change in changes])
 
     def _log(self) -> list[Commit]:
-        names = (name.split("-", 2) for name in Location(self.spark, f"{self.path}/_log").names())
-        return sorted(Commit(int(number), int(size), unquote(name)) for number, size, name in names)
+        """The log only grows, so it is read again only when it has more entries than are known."""
+        folder = Location(self.spark, f"{self.path}/_log")
+        if folder.name_count() != len(self._commits):
+            self._commits = sorted(map(Commit.from_file_name, folder.names()))
+        return self._commits
 
     def _commit(self, rows: DataFrame, change: str) -> None:
-        number = len(self._log())
-        with publishing(self.spark, self._folder(number)) as staged:
+        log = self._log()
+        folder = self._folder(len(log))
+        with publishing(self.spark, folder) as staged:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(staged)
-        size = Location(self.spark, self._folder(number)).size()
-        entry = f"{number}-{size}-{quote(change, safe='')}"
-        Location(self.spark, f"{self.path}/_log/{entry}").create_empty()
+        commit = Commit(len(log), Location(self.spark, folder).size(), change)
+        Location(self.spark, f"{self.path}/_log/{commit.file_name}").create_empty()
+        self._commits = [*log, commit]
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{COMMIT}={number}"

@@ -41,6 +41,10 @@ class Location:
         found = self._system.listStatus(self._path) if self.exists() else []
         return sorted(status.getPath().getName() for status in found)
 
+    def name_count(self) -> int:
+        """How many `names` there are, which is far quicker to learn than the names themselves."""
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
+
     def matches(self) -> list[str]:
         """The existing paths that this one names when it is read as a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path) or []]

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import finite_or_null
-from starcast.functions.text import (
-    decimal_number,
-    json_envelope,
-    json_record,
-    json_value,
-    split_fields,
-)
+from starcast.functions.text import decimal_number, json_record, json_value, split_fields
 from starcast.operators.skew import lookup_join, splittable_join
 from starcast.schema import BUSINESS, BUSINESS_FIGURES, PAIR, USER, USER_FIGURES
 from starcast.sources.scratch import snapshot
@@ -144,12 +138,11 @@ def _parse_profiles(lines: DataFrame, key: str, figures: dict[str, str]) -> Data
     typed = {name: F.when(has_id, json_value(record[name], kind)) for name, kind in figures.items()}
     fractional = [name for name, kind in figures.items() if kind == "double"]
     return (
-        lines.withColumn("envelope", json_envelope(line, [key, *figures]))
-        .withColumn("record", json_record(F.col("envelope"), line))
+        lines.withColumn("record", json_record(line, {key: "string"} | figures))
         .withColumn(key, json_value(record[key], "string"))
         .withColumns(typed | {"rejected_line": F.when(~has_id, line), "fault": fault})
         .withColumns({name: finite_or_null(name) for name in fractional})
-        .drop("line", "envelope", "record")
+        .drop("line", "record")
     )
 
 

@@ -33,16 +33,20 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return (Location(spark, path) / _PUBLISHED).exists()
 
 
+def require_publishable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything other than an earlier output."""
+    if Location(spark, path).name_count() and not is_published(spark, path):
+        raise FileExistsError(f"{path} exists and is not an earlier output")
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to `path` if the block succeeds.
 
     An earlier output stays in place until then, and is kept afterwards in a hidden sibling folder.
-    A path that holds anything other than an earlier output is refused.
     """
+    require_publishable(spark, path)
     target = Location(spark, path)
-    if target.names() and not is_published(spark, path):
-        raise FileExistsError(f"{target} exists and is not an earlier output")
     attempt = uuid.uuid4().hex
     workspace = OwnFolder(spark, f"{target.parent}/.staging-{attempt}")
     staged = workspace / "output"

@@ -2,11 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starcast.sources.filesystem import Location, OwnFolder
 
@@ -41,7 +41,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that are made inside the block when it ends."""
-    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    folder = _new_folder(spark, "scope")
     token = _scope.set(str(folder))
     try:
         yield
@@ -65,6 +65,46 @@ def measured_snapshot(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return _store(rows, path, **_UNPACKED), Location(rows.sparkSession, path).size()
 
 
+def final_snapshot(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """A `snapshot` of what `build` returns; the scratch tables it made on the way are removed."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+@contextmanager
+def temporary_snapshot(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A `snapshot` that is removed when the block ends."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, f"{folder}/rows")
+    finally:
+        folder.remove()
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], while_any: Column
+) -> DataFrame:
+    """Apply `step` for as long as any row meets a condition.
+
+    Each result is stored in place of the one before, so the plans stay short and a lost executor
+    costs one step at most.
+    """
+    earlier = None
+    while True:
+        folder = _new_folder(rows.sparkSession, "iteration")
+        rows = _store(rows, f"{folder}/rows")
+        if earlier is not None:
+            earlier.remove()
+        if rows.where(while_any).isEmpty():
+            return rows
+        earlier, rows = folder, step(rows)
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, scratch_path(spark, label))
+
+
 def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

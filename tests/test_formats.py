@@ -67,6 +67,9 @@ def test_json_lines(spark):
         '{"business_id":"a"} x',
         '{"business_id":"a"}}',
         '{"business_id":"a"}{"business_id":"b"}',
+        '{"business_id":"a"},{"business_id":"b"}',
+        '{"business_id":"a"}]}',
+        '{"business_id":"a"}],"items":[{},{"business_id":"b"}',
         '{"business_id":"a"},"more":1',
         '{"business_id":"a"},"record":{"business_id":"b"}',
     ]
@@ -79,6 +82,7 @@ def test_json_lines(spark):
         '{"business_id":"","review_count":"3","stars":"4.5"}': ("ok", "", None, None),
         '{"business_id":"c","review_count":3.0,"stars":45e-1}': ("ok", "c", None, 4.5),
         '{"business_id":"d","review_count":9223372036854775808}': ("ok", "d", None, None),
+        '{"business_id":"s","seal":[1],"corrupt":1}': ("ok", "s", None, None),
         '{"business_id":"D","stars":1e999}': ("ok", "D", None, None),
         '{"business_id":"e","review_count":-9223372036854775808}': ("ok", "e", -(2**63), None),
         '{"business_id":"f","stars":2,"inner":{"stars":1,"stars":5}}': ("ok", "f", None, 2.0),

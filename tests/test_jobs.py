@@ -116,6 +116,12 @@ def test_incomplete_scores_are_refused(spark, scores):
         predict.require_complete(given, spark.range(1, 3), "id", trained=True)
 
 
+def test_foreign_output_path_is_refused_before_any_work(run, files, monkeypatch):
+    monkeypatch.setattr(predict, "load_ledger", stop)
+    with pytest.raises(FileExistsError):
+        run("item-cf", files / "train.csv", files / "pairs.csv", files / "pairs.csv")
+
+
 def test_strict_load_fails_where_a_lenient_one_quarantines(spark, run, tmp_path, capsys):
     # The cut-off line is made up for the test.
     lines = ['{"business_id": "a", "stars": 4}', '{"business_id": "b", "st']
@@ -158,6 +164,18 @@ def test_refresh_resumes_and_counts_a_delivery_once(
     assert spark.read.parquet(f"{output}/metrics").first().pair_count == predictions.count()
 
 
+def test_later_delivery_wins_and_may_bring_only_ratings(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    for name, lines in {"first": "u,b,2\nv,b,4\nu,b,5\n", "second": "u,b,1\n"}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "train.csv").write_text(f"user,business,stars\n{lines}")
+    for name in ("first", "second", "first"):
+        refresh.load_delivery(store, f"{tmp_path}/{name}")
+    current = store.ratings.read().select("user_id", "stars", "rating_count")
+    assert_rows(current, [("u", 1.0, 3), ("v", 4.0, 1)])
+    assert store.users.read().isEmpty()
+
+
 def test_trained_models_serve_arriving_pairs(spark, run, planted_dir, tmp_path):
     run("train", planted_dir, tmp_path / "models", *FEW_TREES)
     run("serve", tmp_path / "models", planted_dir, tmp_path / "served", "--cf-weight", 1)

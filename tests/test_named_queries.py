@@ -49,6 +49,14 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+def test_filters_and_column_choice_reach_the_scan(spark, small_dir, capsys):
+    named_queries()["user_means"](spark, small_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<user_id:string,business_id:string,stars:double>" in plan
+    assert "IsNotNull(user_id)" in plan
+    assert "LessThan(stars,Infinity)" in plan
+
+
 def test_documentation_lists_every_query_with_its_purpose():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     for name, query in named_queries().items():

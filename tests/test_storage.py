@@ -5,12 +5,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starcast.session import in_parallel
 from starcast.sources.commits import AppendTable, KeyedTable
 from starcast.sources.filesystem import Location, OwnFolder
 from starcast.sources.outputs import publish_table
-from starcast.sources.scratch import scratch_scope, shared_folder, snapshot
+from starcast.sources.scratch import (
+    final_snapshot,
+    iterate,
+    scratch_scope,
+    shared_folder,
+    snapshot,
+    temporary_snapshot,
+)
 from tests.compare import assert_rows
 
 
@@ -28,6 +36,17 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert outside.count() == 3
 
 
+def test_intermediate_tables_are_removed_once_their_result_is_stored(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with temporary_snapshot(spark.range(3), "start") as start:
+        counted = iterate(start, lambda rows: rows.selectExpr("id + 1 AS id"), F.col("id") < 3)
+    result = final_snapshot(spark, lambda: snapshot(counted, "copy"), "result")
+    assert_rows(result, spark.range(3, 6))
+    left = sorted(entry.name.split("-")[0] for entry in set(shared.iterdir()) - before)
+    assert left == ["iteration", "result"]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
