@@ -1,6 +1,9 @@
 """Reading text files and classifying their lines. The corrupt lines are made up for the tests."""
 
 import gzip
+import json
+import math
+import random
 
 import pytest
 
@@ -92,6 +95,37 @@ def test_json_lines(spark):
     assert classify(spark, formats.BUSINESSES_JSON, list(expected)) == expected
 
 
+def strict_reading(line: str) -> tuple:
+    """What Python's own parser makes of a business line, with 'ok' for a superseded one too."""
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return refused("malformed")
+    if not isinstance(record, dict):
+        return refused("malformed")
+    key, count, stars = map(record.get, ["business_id", "review_count", "stars"])
+    if not isinstance(key, str):
+        return refused("no_id")
+    whole = type(count) is int and -(2**63) <= count < 2**63
+    finite = type(stars) in (int, float) and math.isfinite(stars)
+    return "ok", key, count if whole else None, float(stars) if finite else None
+
+
+def test_damaged_json_lines_are_judged_as_by_a_strict_parser(spark):
+    intact = '{"business_id":"b\\u00e9","x":{"stars":[1,null]},"review_count":12,"stars":-4.5e0}'
+    pieces = [*'{}[]":,\\ \t019.eE+-', "", "null", "true", '"stars":', "9" * 19, "NaN"]
+    chance, lines = random.Random(8), set()
+    while len(lines) < 20_000:
+        line = intact
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.randrange(len(line) + 1)
+            line = line[:cut] + chance.choice(pieces) + line[cut + chance.choice([0, 1, 1, 5]) :]
+        lines.add(line)
+    judged = classify(spark, formats.BUSINESSES_JSON, sorted(lines))
+    for line, (status, *values) in judged.items():
+        assert (status.replace("superseded", "ok"), *values) == strict_reading(line), line
+
+
 def test_lines_are_numbered_through_splits_and_files(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
     lines = [f"line {number}" * (number % 3) for number in range(900)]
