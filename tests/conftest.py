@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config(map=QUICK_STAGES)
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
