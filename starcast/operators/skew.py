@@ -10,6 +10,14 @@ from starcast.sources.scratch import measured_snapshot, snapshot
 _BROADCAST_BYTES = 128 * 2**20
 
 
+def free_name(wanted: str, *frames: DataFrame) -> str:
+    """A lower-case name for a working column that none of the frames uses yet."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -22,22 +30,26 @@ def splittable_join(
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a join")
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    key_hash = free_name("_key_hash", left, right)
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_bytes: int = _BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    max_bytes: int = _BROADCAST_BYTES,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join a table that is usually tiny, such as one row per file, without shuffling `rows`.
+    """Join a table that is usually tiny, such as one row per file, without shuffling `rows`.
 
     The table is measured first. It is broadcast up to `max_bytes`, and shuffled beyond that.
     """
     table, size = measured_snapshot(table, "lookup")
     if size <= max_bytes:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return splittable_join(rows, table, keys, "left")
+        return rows.join(F.broadcast(table), list(keys), how)
+    return splittable_join(rows, table, keys, how)
 
 
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -28,6 +28,11 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the deployment spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark work at once and return the results in order.
 

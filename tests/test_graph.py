@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from starcast.operators.graph import component_roots, dense_core
+from starcast.operators.components import component_roots
+from starcast.operators.graph import dense_core
 from starcast.plans import neighborhood_sql, ratings_sql
 from starcast.plans.inputs import Inputs
 from starcast.plans.neighborhood import similarity_components
