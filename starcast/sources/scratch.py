@@ -1,11 +1,11 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starcast.sources.filesystem import Location, OwnFolder
@@ -20,14 +20,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which is also made Spark's checkpoint folder.
 
     A cluster has to name it in `spark.checkpoint.dir`. Only a local session without that setting
-    falls back to a temporary folder.
+    falls back to Spark's own folder for the application, which Spark removes when it stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starcast-")
+        folder = f"file://{SparkFiles.getRootDirectory()}/starcast"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
