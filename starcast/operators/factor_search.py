@@ -1,9 +1,9 @@
 """Each user's exact best unrated businesses under a factor model, without scoring every pair.
 
 Users are first scored against a shortlist of fixed length, which sets a bar for each of them. The
-other businesses are sorted into a grid by offset and by length of their factors. An inner product
-is at most the product of the lengths, so a user needs to visit only the cells that could reach
-their bar. Most users visit none.
+other businesses are sorted into cells by quantiles of their offset and of the length of their
+factors, and by the direction of those. The box around a cell's factors and their greatest length
+each bound the inner product, so a user visits only the cells that could reach their bar.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,13 @@ from starcast.operators.skew import splittable_join, top_per_group
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.sources.scratch import snapshot
 
-_GRID_STEPS = 32
+# Cells are finer towards the high offsets and lengths, which decide whether a bar is reached.
+_QUANTILES = [1 - 0.5**step for step in range(1, 8)]
+
+# A direction is the signs of so many leading factors, and which of them is the largest.
+_DIRECTION_FACTORS = 4
+
+_USERS_AT_ONCE = 1024
 
 # Bars are lowered by this much, so that whatever ties with one after rounding is still seen.
 _SLACK = 1e-8
@@ -62,17 +68,32 @@ def _length(factors: str) -> Column:
 
 
 def _in_cells(businesses: DataFrame) -> DataFrame:
-    """Add the `length` of each business's factors, and its `cell` in an even grid."""
+    """Add the `length` of each business's factors, and its `cell`, one of 4,096 at most."""
     businesses = businesses.withColumn("length", _length("business_factors"))
-    cell = F.lit(0)
-    for axis in ("business_offset", "length"):
-        ends = F.struct(F.min(axis).alias("low"), F.max(axis).alias("high"))
-        span = businesses.agg(ends).scalar()
-        step = F.width_bucket(axis, span["low"], span["high"], _GRID_STEPS)
-        cell = cell * (_GRID_STEPS + 2) + F.coalesce(step, F.lit(0))
+    leading = F.slice("business_factors", 1, _DIRECTION_FACTORS)
+    sizes = F.transform(leading, lambda factor: F.abs(factor))
+    largest = F.array_position(sizes, F.array_max(sizes))
+    cell = F.aggregate(leading, largest, lambda code, factor: 2 * code + (factor > 0).cast("int"))
+    axes = ["business_offset", "length"]
+    for axis, cuts in zip(axes, businesses.approxQuantile(axes, _QUANTILES, relativeError=0.001)):
+        steps = ((F.col(axis) > cut).cast("int") for cut in cuts)
+        cell = sum(steps, cell * (len(_QUANTILES) + 1))
     return businesses.withColumn("cell", cell)
 
 
+def _cell_bounds(businesses: DataFrame) -> DataFrame:
+    """Each cell's greatest offset and length, and the corners of the box around its factors."""
+    extremes = [F.max(name).alias(name) for name in ("business_offset", "length")]
+    return (
+        businesses.select("*", F.posexplode("business_factors").alias("place", "factor"))
+        .groupBy("cell", "place")
+        .agg(*extremes, F.min("factor").alias("low"), F.max("factor").alias("high"))
+        .groupBy("cell")
+        .agg(*extremes, F.sort_array(F.collect_list(F.struct("place", "low", "high"))).alias("box"))
+        .select("cell", "business_offset", "length", "box.low", "box.high")
+    )
+
+
 def _first_pass(
     users: DataFrame, rated: DataFrame, shortlist: DataFrame, others: DataFrame, count: int
 ) -> DataFrame:
@@ -80,17 +101,20 @@ def _first_pass(
 
     Only the shortlist and one row per cell are broadcast, and both have a fixed size.
     """
-    bounds = others.groupBy("cell").agg(
-        F.max("business_offset").alias("offset"), F.max("length").alias("length")
-    )
     shared = users.sparkSession.sparkContext.broadcast(
-        (shortlist.toPandas().sort_values(BUSINESS), bounds.toPandas())
+        (shortlist.toPandas().sort_values(BUSINESS), _cell_bounds(others).toPandas())
     )
 
     def score_users(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         listed, cells = shared.value
         ids, cell_ids = pd.Index(listed[BUSINESS]), cells["cell"].to_numpy()
-        for batch in batches:
+        pieces = (
+            whole[start : start + _USERS_AT_ONCE].reset_index(drop=True)
+            for whole in batches
+            for start in range(0, len(whole), _USERS_AT_ONCE)
+        )
+        low, high = (np.array(cells[corner].tolist()) for corner in ("low", "high"))
+        for batch in pieces:
             tastes = np.stack(batch["user_factors"].to_numpy())
             offsets = batch[["user_offset"]].to_numpy()
             scores = tastes @ np.stack(listed["business_factors"].to_numpy()).T
@@ -105,7 +129,9 @@ def _first_pass(
                 scores[rows, best[-1]] = -np.inf
             bar = best_scores[-1] - _SLACK
             reach = np.outer(np.linalg.norm(tastes, axis=1), cells["length"])
-            reach += offsets + cells["offset"].to_numpy()
+            if len(cells):
+                reach = np.minimum(reach, tastes.clip(max=0) @ low.T + tastes.clip(min=0) @ high.T)
+            reach += offsets + cells["business_offset"].to_numpy()
             yield batch.drop(columns="seen").assign(
                 bar=bar,
                 leaders=list(ids.to_numpy()[np.transpose(best)]),

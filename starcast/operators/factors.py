@@ -2,46 +2,32 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
 from starcast.operators.biases import fit_biases
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, USER_KEY, RatingMatrix
-from starcast.operators.skew import running_totals, splittable_join
-from starcast.schema import BUSINESS, SIDES, USER
-from starcast.session import in_parallel
+from starcast.operators.skew import splittable_join
+from starcast.schema import BUSINESS, USER
 from starcast.sources.outputs import publish_tables
 from starcast.sources.scratch import snapshot
 
 FACTORS = "factors"
 
-_KEY = {"user": USER_KEY, "business": BUSINESS_KEY}
-_RATING_COUNT = {"user": "business_count", "business": "rater_count"}
-
-# ALS holds a block of ratings in one task's memory; blocks are made about this large.
-_BLOCK_RATINGS = 5_000_000
-
-# ALS computes in 32-bit floats, which one absurd rating would overflow. It sees no larger error.
-_LARGEST_RESIDUAL = 100.0
-
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How the model is fitted. An id with more than `shard_ratings` is fitted in parts."""
+    """How the model is fitted. An id's penalty is `regularization` times its number of ratings."""
 
     rank: int = 4
     regularization: float = 0.2
     iterations: int = 10
     bias_sweeps: int = 3
-    shard_ratings: int = 100_000
     seed: int = 42
 
-    def shard_count(self, rating_count: str) -> Column:
-        """Into how many parts an id with this many ratings is dealt."""
-        return F.ceil(F.col(rating_count) / self.shard_ratings)
-
 
 DEFAULT_FACTORS = FactorSettings()
 
@@ -60,22 +46,27 @@ class FactorModel:
     def fit(cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_FACTORS) -> "FactorModel":
         """Fit the offsets to the current ratings, then factors to what those leave over.
 
-        ALS solves each id from all its ratings in one task. A hot id is therefore dealt into
-        shards that ALS takes for separate ids, and their factors are averaged afterwards.
+        The factors come from alternating least squares. Each id's normal equations are summed by an
+        aggregation, so a hot id is spread over many tasks and still solved exactly.
         """
         once_each = matrix.cells.withColumns({"rating_count": F.lit(1), "star_sum": F.col("stars")})
         biases = fit_biases(replace(matrix, cells=once_each), settings.bias_sweeps)
-        users, businesses = in_parallel(
-            once_each.sparkSession,
-            lambda: _shards(biases.users, "user", biases.global_mean, settings),
-            lambda: _shards(biases.businesses, "business", 0.0, settings),
-        )
-        residuals = _residuals(once_each, {"user": users, "business": businesses}, settings)
-        user_factors, business_factors = _factorize(residuals, settings)
-        return cls(
-            matrix.with_ids(_averaged(users, user_factors, "user", settings.rank)),
-            matrix.with_ids(_averaged(businesses, business_factors, "business", settings.rank)),
-        )
+        user_offset = (F.col("bias") + F.lit(biases.global_mean)).alias("user_offset")
+        users = snapshot(biases.users.select(USER_KEY, user_offset), "offsets")
+        businesses = biases.businesses.select(BUSINESS_KEY, F.col("bias").alias("business_offset"))
+        cells = splittable_join(matrix.cells, users, [USER_KEY], "left")
+        cells = splittable_join(cells, businesses, [BUSINESS_KEY], "left")
+        residual = F.col("stars") - F.col("user_offset") - F.col("business_offset")
+        residuals = snapshot(cells.select(*KEYS, residual.alias("residual")), "residuals")
+
+        traits = matrix.businesses.select(BUSINESS_KEY, _starting_factors(settings).alias(FACTORS))
+        tastes = _best_factors(residuals, USER_KEY, traits, settings)
+        for _ in range(settings.iterations):
+            traits = snapshot(_best_factors(residuals, BUSINESS_KEY, tastes, settings), FACTORS)
+            tastes = _best_factors(residuals, USER_KEY, traits, settings)
+        users = users.join(tastes.toDF(USER_KEY, "user_factors"), USER_KEY)
+        businesses = businesses.join(traits.toDF(BUSINESS_KEY, "business_factors"), BUSINESS_KEY)
+        return cls(matrix.with_ids(users), matrix.with_ids(businesses))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -108,56 +99,37 @@ class FactorModel:
         return sum((user[place] * business[place] for place in range(rank)), offsets)
 
 
-def _shards(
-    biases: DataFrame, side: str, level: float | None, settings: FactorSettings
-) -> DataFrame:
-    """One row per key and shard, with the key's offset and the 32-bit number that ALS needs."""
-    shards = biases.select(
-        _KEY[side],
-        (F.col("bias") + F.lit(level)).alias(f"{side}_offset"),
-        F.explode(F.sequence(F.lit(0), settings.shard_count("rating_count") - 1)).alias("shard"),
-    )
-    return snapshot(running_totals(shards, [], [_KEY[side], "shard"], {side: F.lit(1)}), "shards")
+def _starting_factors(settings: FactorSettings) -> Column:
+    """Numbers between -1 and 1 that depend only on the seed and the business's id."""
+    hashes = (F.xxhash64(F.lit(settings.seed), F.lit(k), BUSINESS) for k in range(settings.rank))
+    return F.array(*(value / float(2**63) for value in hashes))
 
 
-def _residuals(
-    cells: DataFrame, shards: dict[str, DataFrame], settings: FactorSettings
+def _best_factors(
+    residuals: DataFrame, key: str, fixed: DataFrame, settings: FactorSettings
 ) -> DataFrame:
-    """Each rating as the numbers of its two shards and the stars that the offsets leave over."""
-    for side, numbered in shards.items():
-        shard = F.pmod(F.xxhash64(*KEYS), settings.shard_count(_RATING_COUNT[side]))
-        cells = cells.withColumn("shard", shard)
-        cells = splittable_join(cells, numbered, [_KEY[side], "shard"], "left")
-    residual = F.col("stars") - F.col("user_offset") - F.col("business_offset")
-    residual = clamp(residual, -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
-    return snapshot(cells.select(*SIDES, residual.alias("residual")), "residuals")
-
-
-def _factorize(residuals: DataFrame, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    spark, count = residuals.sparkSession, residuals.count()
-    if count == 0:
-        nothing = spark.createDataFrame([], "id int, features array<float>")
-        return nothing, nothing
-    blocks = max(count // _BLOCK_RATINGS, min(spark.sparkContext.defaultParallelism, 10))
-    model = ALS(
-        userCol="user",
-        itemCol="business",
-        ratingCol="residual",
-        rank=settings.rank,
-        regParam=settings.regularization,
-        maxIter=settings.iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=5,
-        seed=settings.seed,
-    ).fit(residuals)
-    return model.userFactors, model.itemFactors
-
-
-def _averaged(shards: DataFrame, factors: DataFrame, side: str, rank: int) -> DataFrame:
-    mean_factors = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
+    """The ridge regression of each `key`'s residuals on the `fixed` factors of the other side."""
+    rank, regularization = settings.rank, settings.regularization
+    rows, columns = (places.tolist() for places in np.tril_indices(rank))
+
+    @F.pandas_udf("array<double>")
+    def solve(equations: pd.Series, counts: pd.Series) -> pd.Series:
+        sums = np.stack(equations)
+        # Only stars beyond 1e150 overflow the sums. Such an id keeps just its offset.
+        sums[~np.isfinite(sums).all(axis=1)] = 0
+        grams = np.zeros((len(sums), rank, rank))
+        grams[:, rows, columns] = sums[:, rank:]
+        values, axes = np.linalg.eigh(grams)
+        values = values.clip(min=0) + regularization * counts.to_numpy()[:, None]
+        along_axes = np.einsum("nij,ni->nj", axes, sums[:, :rank]) / values
+        return pd.Series(list(np.einsum("nij,nj->ni", axes, along_axes)))
+
+    factors = F.col(FACTORS)
+    terms = [factors[place] * F.col("residual") for place in range(rank)]
+    terms += [factors[row] * factors[column] for row, column in zip(rows, columns)]
     return (
-        shards.join(factors.withColumnRenamed("id", side), side)
-        .groupBy(_KEY[side], f"{side}_offset")
-        .agg(mean_factors.alias(f"{side}_factors"))
+        splittable_join(residuals, fixed, fixed.columns[:1], "left")
+        .groupBy(key)
+        .agg(F.array(*map(F.sum, terms)).alias("equations"), F.count("*").alias("count"))
+        .select(key, solve("equations", "count").alias(FACTORS))
     )

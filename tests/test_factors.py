@@ -7,11 +7,12 @@ import pytest
 from starcast.operators.baseline import predict_baseline
 from starcast.operators.factor_search import recommend_by_factors
 from starcast.operators.factors import FactorModel, FactorSettings
+from starcast.operators.matrix import RatingMatrix
 from starcast.plans.inputs import Inputs
 from starcast.plans.inputs_sql import USABLE, cf_scores
 from starcast.plans.models import factor_model_scores, factor_recommendations
 from starcast.schema import PAIR, PAIR_DDL
-from tests.brute_force import plain_rmse
+from tests.brute_force import RATINGS_DDL, plain_rmse
 from tests.compare import assert_rows, sql_frame
 
 
@@ -30,11 +31,44 @@ def test_factors_find_the_planted_tastes(spark, planted_dir):
     assert_beats_baseline(factor_model_scores(spark, planted_dir), planted_dir)
 
 
-def test_ids_that_are_fitted_in_shards_keep_their_taste(spark, planted_dir):
-    data = Inputs(spark, planted_dir)
-    model = FactorModel.fit(data.matrix(), FactorSettings(shard_ratings=20))
-    scores = model.improve(predict_baseline(data.ratings(), data.holdout()))
-    assert_beats_baseline(scores, planted_dir)
+def test_factors_beat_the_baseline_on_the_generated_tables(spark, medium_dir):
+    scores = factor_model_scores(spark, medium_dir)
+    known = beside_baseline(scores, medium_dir).query("route == 'factors'")
+    baseline = plain_rmse(known.baseline, known.stars)
+    assert plain_rmse(known.prediction, known.stars) < 0.97 * baseline
+
+
+def test_predictions_do_not_depend_on_how_hot_ids_are_split(spark, settings, odd_dir):
+    def predictions() -> list:
+        data = Inputs(spark, odd_dir)
+        model = FactorModel.fit(data.matrix(), FactorSettings(iterations=2))
+        pairs = data.holdout().drop("stars")
+        return model.improve(predict_baseline(data.ratings(), pairs)).collect()
+
+    whole = predictions()
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        }
+    )
+    assert_rows(predictions(), whole)
+
+
+def test_each_user_solves_the_ridge_regression_of_all_their_unclipped_residuals(spark):
+    stars = np.random.default_rng(3).integers(1, 6, size=(12, 7)).astype(float)
+    stars[0, 0] = 5000
+    rows = [(0, str(u), str(b), float(value)) for (u, b), value in np.ndenumerate(stars)]
+    matrix = RatingMatrix.from_history(spark.createDataFrame(rows, RATINGS_DDL))
+    model = FactorModel.fit(matrix, FactorSettings(iterations=1))
+    _, offsets, traits = map(np.array, zip(*sorted(model.businesses.collect())))
+    gram = traits.T @ traits + 0.2 * len(traits) * np.eye(4)
+    for user, offset, taste in model.users.collect():
+        expected = np.linalg.solve(gram, traits.T @ (stars[int(user)] - offset - offsets))
+        assert taste == pytest.approx(expected, rel=1e-6)
 
 
 def test_unknown_ids_keep_their_cold_start_prediction(spark, odd_dir):
