@@ -1,6 +1,8 @@
 """Estimates from mergeable summaries of fixed size: distinct counts, quantiles and intervals."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,10 @@ _SKETCH_BITS = 14
 # A distribution is summarised by this many evenly spaced quantiles.
 _QUANTILE_POINTS = 1000
 
-# Users are resampled in this many random groups at most.
-_RESAMPLING_GROUPS = 8192
+# The weights of so many users in all resamples are drawn at a time.
+_USERS_AT_ONCE = 256
 
-_INTERVAL_DDL = "scorer string, user_count bigint, rmse double, rmse_low double, rmse_high double"
+_RESAMPLE_DDL = "scorer string, resample bigint, squared_error double, weight double"
 
 
 def distinct_raters(ratings: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -99,33 +101,55 @@ def rmse_intervals(
     truth: DataFrame,
     predictions: DataFrame,
     confidence: float = 0.95,
-    resamples: int = 4000,
+    resamples: int = 2000,
     seed: int = 42,
 ) -> DataFrame:
     """Bootstrap a confidence interval for each scorer's RMSE by resampling its users.
 
-    Users are dealt into a bounded number of groups by a hash, and the groups are resampled. A few
-    users are nearly always alone in theirs; for many, random groups vary just as the users do.
+    How often a user is drawn in a resample is a Poisson variate seeded by the user's id. Each task
+    therefore resamples its own users, and only a row per scorer and resample leaves it.
     """
-    groups = (
-        matches(truth, predictions)
-        .groupBy("scorer", F.pmod(F.xxhash64(USER), F.lit(_RESAMPLING_GROUPS)).alias("group"))
+    totals = [F.sum(name).alias(name) for name in ("squared_error", "weight")]
+    rmse = F.sqrt(F.try_divide("squared_error", "weight"))
+    users = matches(truth, predictions).groupBy("scorer", USER).agg(*totals)
+    exact = users.groupBy("scorer").agg(F.count("*").alias("user_count"), *totals)
+    tail = (1 - confidence) / 2
+    bounds = (
+        _resample(users.withColumn("seed", F.xxhash64(F.lit(seed), USER)).drop(USER), resamples)
+        .groupBy("scorer", "resample")
+        .agg(*totals)
+        .groupBy("scorer")
         .agg(
-            F.count_distinct(USER).alias("users"),
-            F.sum("weight").alias("weight"),
-            F.sum("squared_error").alias("squared_error"),
+            settled(F.percentile(rmse, tail)).alias("rmse_low"),
+            settled(F.percentile(rmse, 1 - tail)).alias("rmse_high"),
         )
     )
-
-    def resample(scorer: pd.DataFrame) -> pd.DataFrame:
-        totals = scorer.sort_values("group")[["squared_error", "weight"]].to_numpy(float)
-        size, random = len(totals), np.random.default_rng(seed)
-        draws = (random.integers(size, size=size) for _ in range(resamples))
-        errors, weights = np.array([np.bincount(draw, minlength=size) @ totals for draw in draws]).T
-        tail = (1 - confidence) / 2
-        bounds = np.quantile(np.sqrt(errors / weights), [tail, 1 - tail])
-        exact = np.sqrt(np.divide(*totals.sum(axis=0)))
-        return pd.DataFrame([(scorer["scorer"].iloc[0], scorer["users"].sum(), exact, *bounds)])
-
-    intervals = groups.groupBy("scorer").applyInPandas(resample, _INTERVAL_DDL)
-    return intervals.withColumns({name: settled(name) for name in ("rmse_low", "rmse_high")})
+    return exact.select("scorer", "user_count", rmse.alias("rmse")).join(bounds, "scorer")
+
+
+def _resample(users: DataFrame, resamples: int) -> DataFrame:
+    """Each partition's share of the squared error and the weight of every resample."""
+    below = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    poisson = np.searchsorted(below, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+    steps = np.arange(resamples, dtype=np.uint64) * 0x9E3779B97F4A7C15
+
+    def draws(seeds: np.ndarray) -> np.ndarray:
+        # The constants are those of the SplitMix64 generator.
+        state = seeds.view(np.uint64) + steps[:, None]
+        state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+        state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+        return poisson[state >> 48]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, sums = ["squared_error", "weight"], defaultdict(float)
+        for batch in batches:
+            for scorer, rows in batch.groupby("scorer"):
+                seeds, totals = rows["seed"].to_numpy(), rows[names].to_numpy(float)
+                for start in range(0, len(rows), _USERS_AT_ONCE):
+                    some = slice(start, start + _USERS_AT_ONCE)
+                    sums[scorer] += draws(seeds[some]) @ totals[some]
+        for scorer, values in sums.items():
+            shares = pd.DataFrame(values, columns=names)
+            yield shares.assign(scorer=scorer, resample=shares.index)
+
+    return users.mapInPandas(add_up, _RESAMPLE_DDL)
