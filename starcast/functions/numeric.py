@@ -1,7 +1,6 @@
 """Arithmetic on stars, errors and correlations."""
 
 import math
-import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,23 +43,45 @@ def rmse(prediction: Column | str, truth: Column | str = "stars") -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def pearson_terms(x: Column, y: Column) -> dict[str, Column]:
-    """The terms whose sums, under these names, `pearson` turns into a correlation."""
-    return {"sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
+def co_moments(x: Column, y: Column) -> Column:
+    """Aggregate points to their count, their means and their centred sums of products."""
+    count = F.count("*").cast("double")
+    return _moments(count, F.avg(x), F.avg(y), F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x))
 
 
-def pearson(count: Column) -> Column:
-    """Pearson correlation from the sums of `pearson_terms`; 0 when a side does not vary."""
-    spread = _squared_deviations(count, "sum_x", "sum_xx") * _squared_deviations(
-        count, "sum_y", "sum_yy"
-    )
-    joint = F.col("sum_xy") - F.col("sum_x") * F.col("sum_y") / count
-    varies = (spread > NEGLIGIBLE) & is_finite(spread)
-    return F.when(varies, clamp(joint / F.sqrt(spread), -1.0, 1.0)).otherwise(0.0)
+def merged_moments(moments: Column) -> Column:
+    """Aggregate the `co_moments` of a few disjoint sets of points to those of their union."""
+    return F.aggregate(F.collect_list(moments), _moments(*[F.lit(0.0)] * 6), _combined)
+
 
+def with_point(moments: Column, x: Column, y: Column) -> Column:
+    """The `co_moments` with one point more."""
+    return _combined(moments, _moments(F.lit(1.0), x, y, *[F.lit(0.0)] * 3))
 
-def _squared_deviations(count: Column, total: str, squares: str) -> Column:
-    """Sum of squared deviations from the mean; 0 if it is within the error of the summation."""
-    deviations = F.col(squares) - F.col(total) * F.col(total) / count
-    summation_error = F.col(squares) * count * (2 * sys.float_info.epsilon)
-    return F.when(deviations > summation_error, deviations).otherwise(0.0)
+
+def pearson(moments: Column) -> Column:
+    """Pearson correlation from `co_moments`; 0 when a side does not vary."""
+    spread = moments["xx"] * moments["yy"]
+    varies = (spread > NEGLIGIBLE) & is_finite(spread)
+    return F.when(varies, clamp(moments["xy"] / F.sqrt(spread), -1.0, 1.0)).otherwise(0.0)
+
+
+def _moments(*values: Column) -> Column:
+    names = ("count", "x", "y", "xx", "yy", "xy")
+    return F.struct(*(value.alias(name) for name, value in zip(names, values, strict=True)))
+
+
+def _combined(first: Column, second: Column) -> Column:
+    """The update of Chan, Golub and LeVeque (1979), which never subtracts two large sums."""
+    count = first["count"] + second["count"]
+    share = second["count"] / count
+    weight = first["count"] * share
+    gap_x, gap_y = second["x"] - first["x"], second["y"] - first["y"]
+    return _moments(
+        count,
+        first["x"] + share * gap_x,
+        first["y"] + share * gap_y,
+        first["xx"] + second["xx"] + weight * gap_x * gap_x,
+        first["yy"] + second["yy"] + weight * gap_y * gap_y,
+        first["xy"] + second["xy"] + weight * gap_x * gap_y,
+    )

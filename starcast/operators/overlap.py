@@ -8,7 +8,7 @@ A plain join on `via` would shuffle a row for every two links of a via, and one
 links would square the work. Instead:
 
 * A via's targets travel as arrays of bounded length, called stripes, to the task that owns the
-  source. They are summed and filtered there, so pairs with too little overlap are never shuffled.
+  source. Terms cross that one shuffle packed, and pairs with too little overlap end in that task.
 * A source with too many links for one task is salted, and its partial sums are added afterwards.
 * A pair that needs k vias has one outside any k - 1 that its source sets aside. So when hubs make
   up much of the work, each source skips its k - 1 widest, finds its candidates through the other
@@ -20,18 +20,33 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import splittable_join, top_per_group
+from starcast.session import shuffle_partitions
 from starcast.sources.scratch import snapshot
 
 # Skipping hubs takes extra passes, which pay off once hubs cause this share of the terms.
 _HUB_SHARE = 0.3
 
-# The summing step multiplies rows, so it may take this many times the session's shuffle partitions.
-_MAX_TASK_FACTOR = 32
+
+class Measure(NamedTuple):
+    """Something that is added up over a pair's vias, as expressions of their x and y.
+
+    `of_vias` aggregates some vias, `of_parts` aggregates such results, and `with_via` adds one.
+    """
+
+    of_vias: Column
+    of_parts: Callable[[Column], Column]
+    with_via: Callable[[Column], Column]
+
+    @classmethod
+    def sum(cls, term: Column) -> "Measure":
+        """The plain sum of a term."""
+        return cls(F.sum(term), F.sum, lambda total: total + term)
 
 
 @dataclass(frozen=True)
@@ -62,9 +77,8 @@ class WorkLimits:
 
     def task_count(self, spark: SparkSession, work: float) -> int:
         """How many tasks share the summing of `work` terms: at least enough to keep cores busy."""
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        fewest = min(spark.sparkContext.defaultParallelism, partitions)
-        return max(fewest, min(math.ceil(work / self.task_terms), _MAX_TASK_FACTOR * partitions))
+        fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        return max(fewest, math.ceil(work / self.task_terms))
 
     def _block_count(self) -> Column:
         return F.ceil(F.col("width") / self.block_width)
@@ -76,7 +90,7 @@ DEFAULT_LIMITS = WorkLimits()
 def product_sums(
     sources: DataFrame,
     targets: DataFrame,
-    terms: dict[str, Column],
+    terms: dict[str, Measure],
     min_overlap: int,
     limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
@@ -85,7 +99,7 @@ def product_sums(
     `sources` has the columns source, via, x, width and degree; `targets` has via, target, y and
     width. Neither repeats a link. `width` is at least the number of the via's targets, and `degree`
     at least that of the source's links. Both are read several times, so they should be stored
-    tables. The terms are expressions of x and y, which must not be null.
+    tables. Neither x nor y may be null.
 
     Returns source, target, overlap and one column per term.
     """
@@ -96,7 +110,7 @@ def product_sums(
 
 def pair_sums(
     links: DataFrame,
-    terms: dict[str, Column],
+    terms: dict[str, Measure],
     min_overlap: int,
     limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
@@ -115,12 +129,12 @@ def _overlap_sums(
     sources: DataFrame,
     targets: DataFrame,
     stripes: Callable[[DataFrame], DataFrame],
-    terms: dict[str, Column],
+    terms: dict[str, Measure],
     min_overlap: int,
     limits: WorkLimits,
 ) -> DataFrame:
     """Sum the `stripes` of the links that are `walked`, and add what any skipped hubs give."""
-    terms = {"overlap": F.lit(1), **terms}
+    terms = {"overlap": Measure.sum(F.lit(1)), **terms}
     width, is_hub = F.col("width").cast("double"), F.col("width") > limits.hub_width
     wanted = sources.where("wanted")
     work, hub_work = wanted.agg(F.sum(width), F.sum(F.when(is_hub, width))).fillna(0).first()
@@ -159,13 +173,16 @@ def _without_hubs(links: DataFrame, skipped: DataFrame, min_overlap: int) -> Dat
 
 
 def _add_hub(
-    sums: DataFrame, hub: Column, targets: DataFrame, terms: dict[str, Column]
+    sums: DataFrame, hub: Column, targets: DataFrame, terms: dict[str, Measure]
 ) -> DataFrame:
     """Add the terms of one hub that the source skipped, where that hub links to the target too."""
     probes = sums.withColumns({"via": hub["via"], "x": hub["x"]})
     found = splittable_join(probes, targets.select("target", "via", "y"), ["target", "via"], "left")
     linked = F.col("y").isNotNull()
-    added = {name: F.col(name) + F.when(linked, term).otherwise(0) for name, term in terms.items()}
+    added = {
+        name: F.when(linked, term.with_via(F.col(name))).otherwise(F.col(name))
+        for name, term in terms.items()
+    }
     return found.withColumns(added).select(*sums.columns)
 
 
@@ -204,7 +221,7 @@ def _joined_stripes(links: DataFrame, targets: DataFrame, limits: WorkLimits) ->
 
 
 def _add_up(
-    stripes: DataFrame, terms: dict[str, Column], work: float, limits: WorkLimits
+    stripes: DataFrame, terms: dict[str, Measure], work: float, limits: WorkLimits
 ) -> DataFrame:
     """Sum the terms of all stripes, keeping the pairs that reach the `needed` overlap.
 
@@ -219,10 +236,10 @@ def _add_up(
         .where(F.col("target").isNotNull())
         .withColumn("y", F.col("ys")[F.col("place")])
         .groupBy("source", "salt", "needed", "target")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .agg(*(term.of_vias.alias(name) for name, term in terms.items()))
         .where(F.col("salt").isNotNull() | enough)
         .groupBy("source", "needed", "target")
-        .agg(*(F.sum(name).alias(name) for name in terms))
+        .agg(*(term.of_parts(F.col(name)).alias(name) for name, term in terms.items()))
         .where(enough)
         .drop("needed")
     )

@@ -6,9 +6,9 @@ Everything here reads the cells of a `RatingMatrix` and names businesses by thei
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import pearson, pearson_terms, settled
+from starcast.functions.numeric import co_moments, merged_moments, pearson, settled, with_point
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, NEIGHBOR_KEY, USER_KEY, RatingMatrix
-from starcast.operators.overlap import DEFAULT_LIMITS, WorkLimits, pair_sums
+from starcast.operators.overlap import DEFAULT_LIMITS, Measure, WorkLimits, pair_sums
 from starcast.operators.skew import splittable_join, top_per_group, with_presence
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.sources.scratch import snapshot
@@ -28,19 +28,59 @@ def item_similarity(
     other pair has similarity 0. Given the business keys of `targets`, only the pairs that include
     one of them are computed.
     """
-    terms = pearson_terms(F.col("x"), F.col("y"))
-    sums = _co_rater_sums(cells, terms, min_support, targets, limits)
-    return sums.select(*ENDS, "co_raters", settled(pearson(F.col("co_raters"))).alias("similarity"))
+    x, y = F.col("x"), F.col("y")
+    moments = Measure(co_moments(x, y), merged_moments, lambda known: with_point(known, x, y))
+    return _correlations(_co_rater_sums(cells, {"moments": moments}, min_support, targets, limits))
+
+
+def similarities_moved_by(cells: DataFrame, raters: DataFrame, min_support: int) -> DataFrame:
+    """The `item_similarity` of at least the pairs whose two ends one of these user keys rated.
+
+    No other pair can change when these users' ratings do. The pairs are listed and measured one by
+    one, unless they are so many that the product of all `cells` is less work. A pair costs the
+    raters of its quieter end, which is at most the geometric mean of both ends' raters.
+    """
+    cells = cells.where(F.col("rater_count") >= min_support)
+    theirs = snapshot(splittable_join(cells, raters, [USER_KEY], "left_semi"), "their-cells")
+    root = F.sqrt("rater_count")
+    costs = theirs.groupBy(USER_KEY).agg(((F.sum(root) - F.max(root)) ** 2).alias("cost"))
+    one_by_one = costs.agg(F.sum("cost")).first()[0] or 0
+    if one_by_one > (cells.agg(F.sum("business_count")).first()[0] or 0):
+        return item_similarity(cells, min_support)
+    moments = co_moments(F.col("x"), F.col("y")).alias("moments")
+    measured = _measure_pairs(cells, _co_rater_sums(theirs, {}, min_support=1), moments)
+    return _correlations(measured.where(F.col("co_raters") >= min_support))
+
+
+def _correlations(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*ENDS, "co_raters", settled(pearson(F.col("moments"))).alias("similarity"))
+
+
+def _measure_pairs(cells: DataFrame, pairs: DataFrame, *aggregates: Column) -> DataFrame:
+    """Count and aggregate the common raters of given pairs, walking those of the quieter end."""
+    ends = cells.select(BUSINESS_KEY, USER_KEY, "centered")
+    pairs = pairs.select("source", "target")
+    walked = splittable_join(pairs, ends.toDF("source", USER_KEY, "x"), ["source"])
+    common = splittable_join(walked, ends.toDF("target", USER_KEY, "y"), [USER_KEY, "target"])
+    return common.groupBy(*_ordered_ends()).agg(F.count("*").alias("co_raters"), *aggregates)
+
+
+def _ordered_ends() -> list[Column]:
+    ends = "source", "target"
+    return [F.least(*ends).alias("key_a"), F.greatest(*ends).alias("key_b")]
 
 
 def _co_rater_sums(
     cells: DataFrame,
-    terms: dict[str, Column],
+    terms: dict[str, Measure],
     min_support: int,
     targets: DataFrame | None = None,
     limits: WorkLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Sum terms of two businesses' centred stars, x and y, which may belong to either end."""
+    """Sum terms of two businesses' centred stars, x and y, which may belong to either end.
+
+    A pair has its `ENDS`, and the same two as `source`, the one with fewer raters, and `target`.
+    """
     if targets is None:
         cells = cells.withColumn("wanted", F.lit(True))
     else:
@@ -53,12 +93,8 @@ def _co_rater_sums(
         "rater_count": "degree",
     }
     links = cells.select(*roles, "wanted").withColumnsRenamed(roles)
-    return pair_sums(links, terms, min_support, limits).select(
-        F.least("source", "target").alias("key_a"),
-        F.greatest("source", "target").alias("key_b"),
-        F.col("overlap").alias("co_raters"),
-        *terms,
-    )
+    sums = pair_sums(links, terms, min_support, limits).withColumnRenamed("overlap", "co_raters")
+    return sums.select(*_ordered_ends(), "*")
 
 
 def _two_businesses() -> Column:
@@ -118,11 +154,50 @@ def support_histogram(cells: DataFrame, limits: WorkLimits = DEFAULT_LIMITS) ->
 
 
 def shared_audiences(matrix: RatingMatrix, min_support: int, min_jaccard: float) -> DataFrame:
-    """Pairs of businesses whose sets of raters overlap strongly. None is missed."""
-    pairs = _co_rater_sums(matrix.cells, {}, min_support).where(_two_businesses())
-    audiences = matrix.businesses.select(BUSINESS_KEY, "rater_count")
-    for end, raters in zip(ENDS, ("raters_a", "raters_b")):
-        pairs = splittable_join(pairs, audiences.toDF(end, raters), [end], "left")
-    either = F.col("raters_a") + F.col("raters_b") - F.col("co_raters")
-    scored = pairs.select(*ENDS, "co_raters", (F.col("co_raters") / either).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= min_jaccard)
+    """Pairs of businesses whose sets of raters overlap strongly. None is missed.
+
+    Such a pair shares at least `min_jaccard` of either audience, so each business can set some of
+    its raters aside and still meet all its partners. It picks the most active, who cause most of
+    the pairs. Candidates whose sizes and overlap so far leave the bar in reach are counted exactly.
+    """
+    cells = matrix.cells.where(F.col("rater_count") >= min_support)
+    audiences = snapshot(_audience_prefixes(cells, min_support, min_jaccard), "audiences")
+    prefixes = splittable_join(cells, audiences.drop("rater_count"), [BUSINESS_KEY])
+    prefixes = snapshot(prefixes.where(F.col("business_count") <= F.col("widest")), "prefixes")
+
+    def with_audiences(pairs: DataFrame) -> DataFrame:
+        for end, name in zip(ENDS, "ab"):
+            audience = audiences.select(BUSINESS_KEY, F.struct("rater_count", "aside"))
+            pairs = splittable_join(pairs, audience.toDF(end, name), [end], "left")
+        return pairs
+
+    def jaccard(common: Column) -> Column:
+        return common / (F.col("a.rater_count") + F.col("b.rater_count") - common)
+
+    def qualifies(common: Column) -> Column:
+        return (common >= min_support) & (jaccard(common) >= min_jaccard)
+
+    common = F.col("co_raters")
+    at_most = F.least(common + F.greatest("a.aside", "b.aside"), "a.rater_count", "b.rater_count")
+    met = _co_rater_sums(prefixes, {}, min_support // 2 + 1).where(_two_businesses())
+    counted = with_audiences(_measure_pairs(cells, with_audiences(met).where(qualifies(at_most))))
+    return counted.where(qualifies(common)).select(*ENDS, common, jaccard(common).alias("jaccard"))
+
+
+def _audience_prefixes(cells: DataFrame, min_support: int, min_jaccard: float) -> DataFrame:
+    """Per business, the `widest` activity of the raters that it keeps, and how many are `aside`.
+
+    They are fewer than half of the overlap that it needs with any partner. All businesses rank
+    users alike, so a pair loses only what one of its ends sets aside, and keeps over half.
+    """
+    raters = F.col("rater_count")
+    needed = F.greatest(F.lit(min_support), F.floor(min_jaccard * raters))
+    so_far = F.sum("count").over(Window.partitionBy(BUSINESS_KEY).orderBy(F.desc("business_count")))
+    return (
+        cells.groupBy(BUSINESS_KEY, "rater_count", "business_count")
+        .count()
+        .withColumn("as_active", so_far)
+        .where(2 * F.col("as_active") >= needed)
+        .groupBy(BUSINESS_KEY, "rater_count")
+        .agg(F.max("business_count").alias("widest"), (raters - F.sum("count")).alias("aside"))
+    )

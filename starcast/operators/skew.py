@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.sources.scratch import measured_snapshot, snapshot
 
 _BROADCAST_BYTES = 128 * 2**20
+_LISTING_ROWS = 20_000
 
 
 def free_name(wanted: str, *frames: DataFrame) -> str:
@@ -52,6 +53,17 @@ def lookup_join(
     return splittable_join(rows, table, keys, how)
 
 
+def listing_join(
+    rows: DataFrame, listing: DataFrame, keys: Sequence[str], max_rows: int = _LISTING_ROWS
+) -> DataFrame:
+    """A `lookup_join` with a table of short rows, which up to `max_rows` is not even stored."""
+    head = listing.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return lookup_join(rows, listing, keys)
+    known = rows.sparkSession.createDataFrame(head, listing.schema)
+    return rows.join(F.broadcast(known), list(keys), "left")
+
+
 def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a boolean that tells whether a row's keys occur in `other`. Null keys never do."""
     present = other.select(*keys).distinct().withColumn(name, F.lit(True))

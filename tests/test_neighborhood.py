@@ -1,5 +1,6 @@
 """Collaborative filtering against hand-computed cases and a dense brute force."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,25 @@ def test_rounding_noise_over_many_raters_is_not_variance(spark):
     assert_rows(item_similarity(cells, 6).drop("co_raters"), expected)
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [WorkLimits(), WorkLimits(salt_links=3), WorkLimits(hub_width=1)],
+    ids=["plain", "salted", "hubs"],
+)
+def test_stars_far_off_the_scale_cost_no_precision(spark, limits):
+    stars = np.random.default_rng(5).integers(1, 6, size=(12, 2))
+    rows, expected = [], []
+    for group, outlier in enumerate([1e6, 1e9]):
+        centered = stars - (stars.sum(axis=1, keepdims=True) + outlier) / 3
+        for (user, end), value in np.ndenumerate(centered):
+            rows.append((100 * group + user, f"{group}-{end}", 3, 12, float(value)))
+        expected.append(np.corrcoef(centered.T)[0, 1])
+    similarity = item_similarity(spark.createDataFrame(rows, CELLS_DDL), 6, limits=limits)
+    found = similarity.where("key_a < key_b").orderBy("key_a").collect()
+    assert found[0].similarity == pytest.approx(expected[0], abs=1e-9)
+    assert found[1].similarity == pytest.approx(expected[1], abs=1e-7)
+
+
 @pytest.mark.parametrize(
     "rules",
     [NeighborRules(0.0), NeighborRules(-0.1, 12, 2), NeighborRules(0.3, 3, 2)],

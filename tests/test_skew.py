@@ -7,8 +7,9 @@ from itertools import combinations_with_replacement, product
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.overlap import WorkLimits, pair_sums, product_sums
+from starcast.operators.overlap import Measure, WorkLimits, pair_sums, product_sums
 from starcast.operators.skew import (
+    listing_join,
     lookup_join,
     running_totals,
     splittable_join,
@@ -118,6 +119,16 @@ def with_overlap(products: dict, minimum: int) -> list[tuple]:
     return [(*pair, len(xy), sum(xy)) for pair, xy in products.items() if len(xy) >= minimum]
 
 
+@pytest.mark.parametrize("max_rows", [3, 10])
+def test_listing_join_is_whole_on_either_side_of_its_limit(spark, max_rows):
+    listing = spark.range(10).withColumn("negated", -F.col("id"))
+    assert_rows(listing_join(spark.range(9, 11), listing, ["id"], max_rows), [(9, -9), (10, None)])
+
+
+def products() -> dict[str, Measure]:
+    return {"xy": Measure.sum(F.col("x") * F.col("y"))}
+
+
 @WAYS_TO_CUT
 def test_product_sums_equal_the_plain_product(spark, min_overlap, limits):
     starts, ends, expected = random_links(5), random_links(6), defaultdict(list)
@@ -143,6 +154,6 @@ def test_pair_sums_list_each_wanted_pair_once(spark, min_overlap, limits, wanted
                 expected[low, high].append(xs[low] * xs[high])
     links = source_table(spark, members, members)
     links = links.withColumn("wanted", F.col("source").isin(*wanted))
-    sums = pair_sums(links, {"xy": F.col("x") * F.col("y")}, min_overlap, limits)
+    sums = pair_sums(links, products(), min_overlap, limits)
     ordered = sums.selectExpr("least(source, target)", "greatest(source, target)", "overlap", "xy")
     assert_rows(ordered, with_overlap(expected, min_overlap))
