@@ -6,46 +6,42 @@ Both algorithms iterate until nothing changes, however many steps that takes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.reshape import as_rows, both_sides
 from starcast.operators.components import component_roots
-from starcast.operators.matrix import BUSINESS_KEY
+from starcast.operators.matrix import BUSINESS_KEY, USER_KEY, RatingMatrix
 from starcast.operators.neighborhood import NeighborhoodModel
-from starcast.operators.ratings import usable
 from starcast.operators.similarity import others_above
-from starcast.operators.skew import splittable_join
-from starcast.schema import BUSINESS, ENTITY, PAIR, USER
-from starcast.sources.scratch import iterate, snapshot
+from starcast.operators.skew import lookup_join, splittable_join
+from starcast.schema import BUSINESS, ENTITY, SIDES
+from starcast.sources.scratch import iterate
 
 
 def dense_core(ratings: DataFrame, min_businesses: int, min_raters: int) -> DataFrame:
     """The largest part of the graph in which every user and every business has enough links.
 
-    Members below their minimum are peeled off, and their neighbours' counts go down. The links
-    themselves are written once; an iteration rewrites only the counts.
+    Each link carries the counts of its two ends, under numeric keys. An iteration drops the links
+    of the members below their minimum, and takes those off the counts at their other ends. The
+    losses are usually few, so the remaining links are rewritten without a shuffle.
     """
-    links = snapshot(usable(ratings).select(*PAIR).distinct(), "links")
-    ends = [("user", USER, "business", BUSINESS), ("business", BUSINESS, "user", USER)]
-    directed = links.select(
-        as_rows(
-            {"side": side, "entity_id": F.col(key), "to_side": to_side, "to_id": F.col(to_key)}
-            for side, key, to_side, to_key in ends
-        )
-    )
-    minimum = F.when(F.col("side") == "user", min_businesses).otherwise(min_raters)
-    is_weak = F.col("core_links") < minimum
-
-    def peel(members: DataFrame) -> DataFrame:
-        losses = (
-            splittable_join(directed, members.where(is_weak), ["entity_id", "side"], "left_semi")
-            .groupBy(F.col("to_side").alias("side"), F.col("to_id").alias("entity_id"))
-            .agg(F.count("*").alias("lost"))
-        )
-        remaining = (F.col("core_links") - F.coalesce("lost", F.lit(0))).alias("core_links")
-        survivors = members.where(~is_weak).join(losses, ENTITY, "left")
-        return survivors.select(*ENTITY, remaining, "all_links")
-
-    everyone = links.select(both_sides()).groupBy(*ENTITY).agg(F.count("*").alias("core_links"))
-    return iterate(everyone.withColumn("all_links", F.col("core_links")), peel, while_any=is_weak)
+    matrix = RatingMatrix.from_history(ratings)
+    counts = {USER_KEY: "business_count", BUSINESS_KEY: "rater_count"}
+    is_weak = (F.col("business_count") < min_businesses) | (F.col("rater_count") < min_raters)
+
+    def peel(links: DataFrame) -> DataFrame:
+        kept = links.where(~is_weak)
+        for key, count in counts.items():
+            losses = links.where(is_weak).groupBy(key).agg(F.count("*").alias("lost"))
+            remaining = F.col(count) - F.coalesce("lost", F.lit(0))
+            kept = lookup_join(kept, losses, [key]).withColumn(count, remaining).drop("lost")
+        return kept
+
+    def members(side: str, key: str, everyone: DataFrame) -> DataFrame:
+        inside = core.groupBy(key).agg(F.count("*").alias("core_links")).join(everyone, key)
+        return inside.select(F.lit(side), SIDES[side], "core_links", counts[key])
+
+    core = iterate(matrix.cells.select(*counts, *counts.values()), peel, while_any=is_weak)
+    users = members("user", USER_KEY, matrix.users)
+    businesses = members("business", BUSINESS_KEY, matrix.businesses)
+    return users.union(businesses).toDF(*ENTITY, "core_links", "all_links")
 
 
 def taste_clusters(model: NeighborhoodModel, threshold: float = 0.8) -> DataFrame:
