@@ -117,6 +117,8 @@ class KeyedTable(AppendTable):
 
     The `summed` columns of a key add up over the changes. Every other column takes the value of
     the row that is greatest in `newest_by`, which by default is the one committed last.
+
+    Files are sorted by `clustered_by`, if given, so that a filter on it skips most of their pages.
     """
 
     def __init__(
@@ -127,11 +129,13 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         summed: Sequence[str] = (),
         newest_by: str = COMMIT,
+        clustered_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.summed = summed
         self.newest_by = newest_by
+        self.clustered_by = clustered_by
 
     @property
     def values(self) -> list[str]:
@@ -184,6 +188,12 @@ class KeyedTable(AppendTable):
         )
         return compared.withColumn("action", action).drop("was_stored", "untouched")
 
+    def _commit(self, rows: DataFrame, change: str) -> None:
+        if self.clustered_by:
+            arrange = rows.sortWithinPartitions if change else rows.orderBy
+            rows = arrange(self.clustered_by)
+        super()._commit(rows, change)
+
     def _merged(self, name: str, counts: Column) -> Column:
         if name in self.summed:
             return F.sum(F.when(counts, F.col(name)))

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.ratings import usable
-from starcast.operators.skew import splittable_join
+from starcast.operators.skew import lookup_join
 from starcast.schema import PAIR, PAIR_DDL, ddl
-from starcast.sources.commits import AppendTable, KeyedTable
+from starcast.sources.commits import KeyedTable
+from starcast.sources.scratch import snapshot
 from starcast.streaming.runner import start_stream
 
 # A row of moments belongs to the truth if it has a day, and to the predictions if it has a scorer.
 _GROUP = [*PAIR, "scorer", "asked_on"]
 _MOMENTS = {"rows": "bigint", "total": "double", "squares": "double"}
 
+# Stored moments are sorted by so many buckets of pairs, and a batch asks only for its own.
+_BUCKETS = 1024
+
 
 class DailyErrorMonitor:
     """RMSE per scorer and day asked. Either side of a match may come first, by any delay.
@@ -24,8 +28,13 @@ class DailyErrorMonitor:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.moments = AppendTable(
-            spark, f"{path}/moments", f"{PAIR_DDL}, scorer string, asked_on date, {ddl(_MOMENTS)}"
+        self.moments = KeyedTable(
+            spark,
+            f"{path}/moments",
+            f"bucket bigint, {PAIR_DDL}, scorer string, asked_on date, {ddl(_MOMENTS)}",
+            keys=["bucket", *_GROUP],
+            summed=list(_MOMENTS),
+            clustered_by="bucket",
         )
         self.metrics = KeyedTable(
             spark,
@@ -53,21 +62,19 @@ class DailyErrorMonitor:
         return self.metrics.read().select("scorer", "asked_on", "match_count", rmse)
 
     def _apply_batch(self, rows: DataFrame, change: str) -> None:
-        value = F.col("value")
-        moments = rows.groupBy(*_GROUP).agg(F.count("*"), F.sum(value), F.sum(value * value))
-        self.moments.apply(moments.toDF(*_GROUP, *_MOMENTS), change)
-        changes = self.moments.changes()
-        earlier = self.moments.entries(changes[: changes.index(change)])
-        self.metrics.apply(_new_errors(earlier, self.moments.entries([change])), change)
+        """The metrics commit first: a replayed batch must not find itself among the moments."""
+        value, bucket = F.col("value"), F.pmod(F.xxhash64(*PAIR), F.lit(_BUCKETS))
+        new = rows.groupBy(bucket, *_GROUP).agg(F.count("*"), F.sum(value), F.sum(value * value))
+        new = snapshot(new.toDF(*self.moments.columns), "batch")
+        buckets = new.agg(F.collect_set("bucket")).first()[0]
+        nearby = self.moments.entries().where(F.col("bucket").isin(buckets))
+        earlier = lookup_join(nearby, new.select(*PAIR).distinct(), PAIR, how="left_semi")
+        self.metrics.apply(_new_errors(self.moments.merge(earlier), new), change)
+        self.moments.apply(new, change)
 
 
 def _new_errors(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """The count and squared error of the matches that have at least one side in `new`."""
-    earlier = (
-        splittable_join(earlier, new.select(*PAIR).distinct(), PAIR, "left_semi")
-        .groupBy(*_GROUP)
-        .agg(*(F.sum(name).alias(name) for name in _MOMENTS))
-    )
     known, fresh = (
         rows.select(*_GROUP, F.struct(*_MOMENTS, F.lit(is_new).alias("is_new")).alias("moments"))
         for rows, is_new in ((earlier, False), (new, True))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.operators.ratings import mean_stars, star_totals, usable
 from starcast.schema import BUSINESS, PAIR, ddl
-from starcast.sources.commits import AppendTable, KeyedTable
+from starcast.sources.commits import KeyedTable
 from starcast.sources.scratch import snapshot
 from starcast.store import STAR_TOTALS, Store
 from starcast.streaming.runner import start_stream
@@ -58,8 +58,12 @@ class WeeklyRatings:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.counted = AppendTable(
-            spark, f"{path}/counted", f"rating_id bigint, {ddl(_WEEK)}, stars double"
+        self.counted = KeyedTable(
+            spark,
+            f"{path}/counted",
+            f"rating_id bigint, {ddl(_WEEK)}, stars double",
+            keys=["rating_id"],
+            clustered_by="rating_id",
         )
         self.weeks = KeyedTable(
             spark, f"{path}/weeks", ddl(_WEEK | STAR_TOTALS), list(_WEEK), list(STAR_TOTALS)
@@ -80,5 +84,5 @@ class WeeklyRatings:
             return rows
         rows = snapshot(rows, "batch")
         lowest, highest = rows.agg(F.min("rating_id"), F.max("rating_id")).first()
-        known = self.counted.read().where(F.col("rating_id").between(lowest, highest))
+        known = self.counted.entries().where(F.col("rating_id").between(lowest, highest))
         return rows.join(known, "rating_id", "left_anti")
