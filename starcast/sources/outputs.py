@@ -43,21 +43,24 @@ def require_publishable(spark: SparkSession, path: str) -> None:
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to `path` if the block succeeds.
 
-    An earlier output stays in place until then, and is kept afterwards in a hidden sibling folder.
+    An earlier output stays in place until then, and is put back if the rename fails. Once replaced
+    it is kept in a hidden sibling folder, because nothing that another run wrote is ever deleted.
     """
     require_publishable(spark, path)
     target = Location(spark, path)
     attempt = uuid.uuid4().hex
     workspace = OwnFolder(spark, f"{target.parent}/.staging-{attempt}")
-    staged = workspace / "output"
+    staged, previous = workspace / "output", target.parent / f".{target.name}.previous-{attempt}"
     try:
         yield str(staged)
         (staged / _PUBLISHED).create_empty()
         if target.exists():
-            target.move_to(target.parent / f".{target.name}.previous-{attempt}")
+            target.move_to(previous)
         staged.move_to(target)
         logger.info("published %s", target)
     finally:
+        if previous.exists() and not target.exists():
+            previous.move_to(target)
         workspace.remove()
 
 

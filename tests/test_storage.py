@@ -68,6 +68,21 @@ def test_failed_publication_keeps_the_old_output_and_a_rerun_replaces_it(spark,
     assert [entry.name for entry in tmp_path.glob("[!.]*")] == ["output"]
 
 
+def test_old_output_is_put_back_if_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "table"), Location.move_to
+    publish_table(spark.range(2), path)
+
+    def stop_between_the_renames(source, target):
+        if source.parent.name.startswith(".staging"):
+            raise InterruptedError
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", stop_between_the_renames)
+    with pytest.raises(InterruptedError):
+        publish_table(spark.range(5), path)
+    assert_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
 def test_foreign_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
