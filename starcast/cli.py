@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from starcast.jobs import ingest, predict, refresh, tuning
+from starcast.jobs import ingest, predict, recommend, refresh, tuning, versions
 from starcast.operators.blending import CF_WEIGHT
 from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
 from starcast.operators.hybrid import HybridModel
@@ -70,13 +70,13 @@ def _hybrid(spark: SparkSession, args: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Print the root mean squared error of predictions."""
-    result = predict.run_evaluation(spark, args.truth, args.predictions, args.strict).first()
+    result = predict.run_evaluation(spark, args.truth, args.predictions, _files(args)).first()
     print(f"RMSE {result.rmse} over {result.match_count} matches")
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load files into a typed table and a quarantine."""
-    ledger = ingest.ingest(spark, _FORMATS[args.format], args.files, args.output, args.strict)
+    ledger = ingest.ingest(spark, _FORMATS[args.format], args.files, args.output, _files(args))
     for status, count in sorted(ledger.groupBy("status").count().collect()):
         print(f"{status}: {count}")
 
@@ -88,7 +88,26 @@ def _create_store(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load a delivery into a store, rebuild both models and publish new predictions."""
-    refresh.run_refresh(spark, args.store, args.data, args.output, _trees(args), args.cf_weight)
+    options = _trees(args), args.cf_weight, _files(args), args.delivery_id
+    refresh.run_refresh(spark, args.store, args.data, args.output, *options)
+
+
+def _load_versions(spark: SparkSession, args: Namespace) -> None:
+    """Extend a history of the ratings by rating files, each as one delivery."""
+    if args.start_from:
+        start = Inputs(spark, args.start_from).ratings()
+        versions.RatingVersions(spark, args.store).start_from(start)
+    versions.load_versions(spark, args.store, args.files, _files(args))
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Publish the ratings of a history as they stood after a delivery."""
+    publish_table(versions.RatingVersions(spark, args.store).as_of(args.delivery), args.output)
+
+
+def _recommend(spark: SparkSession, args: Namespace) -> None:
+    """Train both models and publish each user's best unrated businesses of their home city."""
+    recommend.run_recommendations(spark, args.tables, args.output, _trees(args), args.cf_weight)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -143,8 +162,8 @@ def _trees(args: Namespace) -> BoostingSettings:
     return BoostingSettings(args.tree_count, args.max_depth, args.learning_rate)
 
 
-def _files(args: Namespace) -> predict.FileOptions:
-    return predict.FileOptions(args.strict, args.single_file)
+def _files(args: Namespace) -> ingest.FileOptions:
+    return ingest.FileOptions(args.strict, getattr(args, "single_file", False))
 
 
 def _number(default: float, meaning: str) -> dict:
@@ -164,6 +183,7 @@ _ARGUMENTS = {
     "state": {"help": "folder for this stream's tables and checkpoint"},
     "trials": {"help": "folder for the finished trials and the best model"},
     "output": {"help": "folder to publish"},
+    "delivery": {"type": int, "help": "number of the delivery; 0 is the starting table"},
     "format": {"choices": _FORMATS},
     "table": {"choices": _RATING_STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
@@ -176,6 +196,8 @@ _ARGUMENTS = {
     "--cf-weight": _number(CF_WEIGHT, "share of collaborative filtering in the blend"),
     "--strict": {"action": "store_true", "help": "fail on any faulty line"},
     "--single-file": {"action": "store_true", "help": "write one CSV part; for small outputs"},
+    "--delivery-id": {"help": "recognise the delivery by this name instead of by its lines"},
+    "--start-from": {"help": "folder of Parquet tables whose ratings are delivery 0"},
     "--interval": {"help": "keep polling this often, such as '1 minute'; else stop when caught up"},
 }
 
@@ -190,7 +212,10 @@ _COMMANDS = {
     "evaluate": (_evaluate, "truth predictions --strict"),
     "ingest": (_ingest, "format files output --strict"),
     "create-store": (_create_store, "tables store"),
-    "refresh": (_refresh, f"store data output {_TREES} --cf-weight"),
+    "refresh": (_refresh, f"store data output {_TREES} --cf-weight --strict --delivery-id"),
+    "load-versions": (_load_versions, "store files --start-from --strict"),
+    "as-of": (_as_of, "store delivery output"),
+    "recommend": (_recommend, f"tables output {_TREES} --cf-weight"),
     "train": (_train, f"tables output --min-support {_TREES}"),
     "tune": (_tune, "tables trials --tree-count"),
     "serve": (_serve, f"models tables state {_RULES} --cf-weight --interval"),

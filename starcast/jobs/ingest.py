@@ -1,14 +1,14 @@
 """Loading delivered files into typed tables, with every line accounted for."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.formats import LineFormat, quarantined
-from starcast.sources.lines import read_lines
+from starcast.sources.lines import scan_text
 from starcast.sources.outputs import publish_tables
-from starcast.sources.scratch import final_snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -17,14 +17,30 @@ class RejectedInput(ValueError):
     """A strict load met lines that a lenient one would have quarantined or left incomplete."""
 
 
+@dataclass(frozen=True)
+class FileOptions:
+    """How a job reads and writes files.
+
+    `strict` fails on a faulty input line, `single_file` writes a CSV as one part, and `line_end`
+    names the only thing that ends an input line, for files that have a separator of their own.
+    """
+
+    strict: bool = False
+    single_file: bool = False
+    line_end: str | None = None
+
+
+DEFAULT_FILES = FileOptions()
+
+
 def load_ledger(
-    spark: SparkSession, line_format: LineFormat, path: str, strict: bool = False
+    spark: SparkSession, line_format: LineFormat, path: str, files: FileOptions = DEFAULT_FILES
 ) -> DataFrame:
     """Read and classify the files under a path. Faults are logged, or raised with `strict`."""
-    ledger = final_snapshot(spark, lambda: line_format.classify(read_lines(spark, path)), "ledger")
+    ledger = line_format.ledger_of_text(scan_text(spark, path, files.line_end))
     faults = ledger.where(F.col("fault").isNotNull()).groupBy("fault").count().collect()
     summary = ", ".join(f"{count} {fault}" for fault, count in sorted(faults))
-    if faults and strict:
+    if faults and files.strict:
         raise RejectedInput(f"{path}: {summary}")
     if faults:
         logger.warning("faulty lines in %s: %s", path, summary)
@@ -36,13 +52,13 @@ def ingest(
     line_format: LineFormat,
     input_path: str,
     output_path: str,
-    strict: bool = False,
+    files: FileOptions = DEFAULT_FILES,
 ) -> DataFrame:
     """Publish the accepted rows as `table` and the rejected lines as `quarantine`, together.
 
     Returns the ledger, which gives the status of every line.
     """
-    ledger = load_ledger(spark, line_format, input_path, strict)
+    ledger = load_ledger(spark, line_format, input_path, files)
     tables = {"table": line_format.accepted(ledger), "quarantine": quarantined(ledger)}
     publish_tables(tables, output_path)
     return ledger

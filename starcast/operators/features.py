@@ -47,18 +47,21 @@ def with_features(pairs: DataFrame, users: DataFrame, businesses: DataFrame) ->
 
     `users` and `businesses` hold one profile per id. A feature that is not known is null.
     """
-    featured = pairs
-    for side, profiles in (("user", users), ("business", businesses)):
-        features = [
-            finite_or_null(F.col(source).cast("float")).alias(feature)
-            for feature, source in _SOURCES[side].items()
-        ]
-        profiles = profiles.select(SIDES[side], *features, F.lit(False).alias(f"{side}_missing"))
-        featured = splittable_join(featured, profiles, [SIDES[side]], "left")
+    featured = with_side_features(with_side_features(pairs, users, "user"), businesses, "business")
     flags = [f"{side}_missing" for side in SIDES]
     return featured.fillna(True, flags).select(*pairs.columns, *FEATURES, *flags)
 
 
+def with_side_features(rows: DataFrame, profiles: DataFrame, side: str) -> DataFrame:
+    """Add the features of just the 'user' or the 'business', and a mark where a profile exists."""
+    features = [
+        finite_or_null(F.col(source).cast("float")).alias(feature)
+        for feature, source in _SOURCES[side].items()
+    ]
+    profiles = profiles.select(SIDES[side], *features, F.lit(False).alias(f"{side}_missing"))
+    return splittable_join(rows, profiles, [SIDES[side]], "left")
+
+
 def training_features(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every usable rating with its features, and its stars as the `label`."""
     label = F.col("stars").cast("float").alias("label")

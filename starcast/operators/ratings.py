@@ -101,21 +101,24 @@ def user_rating_lists(current: DataFrame) -> DataFrame:
     )
 
 
+def user_rating_pages(current: DataFrame, page_size: int = 100) -> DataFrame:
+    """Each user's businesses in id order with their stars, a page to a record."""
+    pages = _pages(current, USER, [BUSINESS, "stars"], page_size)
+    return pages.toDF(USER, "page", "business_count", "business_ids", "stars")
+
+
 def business_rating_pages(centered: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each business's raters in id order with their raw and centred stars, a page to a record."""
-    raters = centered.select(*PAIR, "stars", "centered")
-    placed = running_totals(raters, [BUSINESS], [USER], {"place": F.lit(1)})
+    pages = _pages(centered, BUSINESS, [USER, "stars", "centered"], page_size)
+    return pages.toDF(BUSINESS, "page", "rater_count", "user_ids", "stars", "centered")
+
+
+def _pages(rows: DataFrame, key: str, listed: list[str], page_size: int) -> DataFrame:
+    """The key, the page from 1, its length, and an array per column, in the order of the first."""
+    placed = running_totals(rows.select(key, *listed), [key], listed[:1], {"place": F.lit(1)})
     page = (F.floor(F.col("place") / page_size) + 1).cast("int").alias("page")
-    listed = F.sort_array(F.collect_list(F.struct(USER, "stars", "centered"))).alias("raters")
     return (
-        placed.groupBy(BUSINESS, page)
-        .agg(listed)
-        .select(
-            BUSINESS,
-            "page",
-            F.size("raters").alias("rater_count"),
-            F.col("raters.user_id").alias("user_ids"),
-            "raters.stars",
-            "raters.centered",
-        )
+        placed.groupBy(key, page)
+        .agg(F.sort_array(F.collect_list(F.struct(*listed))).alias("entries"))
+        .select(key, "page", F.size("entries"), *(F.col("entries")[name] for name in listed))
     )

@@ -31,6 +31,7 @@ def rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rmse_by_activity(data.holdout(), data.predictions(), data.ratings())
 
 
+@published
 def rmse_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets where each scorer does worse than it does overall."""
     data = Inputs(spark, data_dir)
@@ -67,6 +68,7 @@ def rmse_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.rmse_intervals(data.holdout(), data.predictions())
 
 
+@published
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend collaborative filtering with each scorer's existing predictions, 10 to 90."""
     data = Inputs(spark, data_dir)
@@ -74,6 +76,7 @@ def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return blended.select("pair_id", "scorer", *HYBRID_SCORES)
 
 
+@published
 def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much weight collaborative filtering deserves in a blend with each scorer."""
     data = Inputs(spark, data_dir)

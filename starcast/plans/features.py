@@ -18,6 +18,7 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).featured_holdout().drop("stars")
 
 
+@published
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and means as they stood before each rating, so a backtest never sees its own label."""
     return features.history_features(Inputs(spark, data_dir).ratings())
@@ -28,6 +29,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_statistics(Inputs(spark, data_dir).training())
 
 
+@published
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pairs to score look like the training rows, by a stability index per feature."""
     data = Inputs(spark, data_dir)

@@ -1,74 +1,93 @@
 """Queries that replay the archived delivery as files and run the file-based jobs on it."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.jobs.ingest import ingest
 from starcast.jobs.predict import run_boosted_trees, run_evaluation, run_hybrid, run_item_cf
 from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
-from starcast.plans.inputs import DELIVERED, Inputs
-from starcast.sources.scratch import scratch_path
+from starcast.plans.inputs import DELIVERED, Delivery, Inputs, published
+from starcast.sources.scratch import output_path
 
 _MODEL_INPUTS = ["train_lines", "pair_lines", "user_lines", "business_lines"]
 
 
+@published
 def item_cf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From rating and pair files to a CSV of stars predicted by collaborative filtering."""
-    folder = Inputs(spark, data_dir).delivery("train_lines", "pair_lines")
-    output = scratch_path(spark, "predictions")
-    return run_item_cf(spark, f"{folder}/train.csv", f"{folder}/pairs.csv", output)
+    delivery = Inputs(spark, data_dir).delivery("train_lines", "pair_lines")
+    return _predict(spark, run_item_cf, delivery.path("train_lines"), delivery)
 
 
+@published
 def model_based_job(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
 ) -> DataFrame:
     """From rating, pair and profile files to a CSV of stars predicted by boosted trees."""
-    folder = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
-    output = scratch_path(spark, "predictions")
-    return run_boosted_trees(spark, folder, f"{folder}/pairs.csv", output, settings)
+    delivery = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
+    return _predict(spark, partial(run_boosted_trees, settings=settings), delivery.folder, delivery)
 
 
+@published
 def hybrid_job(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
 ) -> DataFrame:
     """From rating, pair and profile files to a CSV of the two models' blended predictions."""
-    folder = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
-    output = scratch_path(spark, "predictions")
-    return run_hybrid(spark, folder, f"{folder}/pairs.csv", output, settings=settings)
+    delivery = Inputs(spark, data_dir).delivery(*_MODEL_INPUTS)
+    return _predict(spark, partial(run_hybrid, settings=settings), delivery.folder, delivery)
 
 
+@published
 def rmse_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE of prediction files against the true stars in the pair files."""
-    folder = Inputs(spark, data_dir).delivery("pair_lines", "prediction_lines")
-    return run_evaluation(spark, f"{folder}/pairs.csv", f"{folder}/predictions.csv")
+    tables = "pair_lines", "prediction_lines"
+    delivery = Inputs(spark, data_dir).delivery(*tables)
+    return run_evaluation(spark, *map(delivery.path, tables), delivery.files)
 
 
+@published
 def ingest_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files by position, and give the status and values of every line."""
     return _ingest(spark, data_dir, "train_lines")
 
 
+@published
 def ingest_pairs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load files of pairs to score, with their true stars where a file has them."""
     return _ingest(spark, data_dir, "pair_lines")
 
 
+@published
 def ingest_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load prediction files whose columns stand in varying order."""
     return _ingest(spark, data_dir, "prediction_lines")
 
 
+@published
 def ingest_user_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load user JSON files into one profile per user, and give the status of every line."""
     return _ingest(spark, data_dir, "user_lines")
 
 
+@published
 def ingest_business_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load business JSON files into one profile per business, and give the status of every line."""
     return _ingest(spark, data_dir, "business_lines")
 
 
+def _predict(
+    spark: SparkSession, job: Callable[..., DataFrame], training: str, delivery: Delivery
+) -> DataFrame:
+    output = output_path(spark, "predictions")
+    scores = job(spark, training, delivery.path("pair_lines"), output, files=delivery.files)
+    return delivery.replays["pair_lines"].with_archived_ids(scores)
+
+
 def _ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    file_name, line_format = DELIVERED[table]
-    files = f"{Inputs(spark, data_dir).delivery(table)}/{file_name}"
-    ledger = ingest(spark, line_format, files, scratch_path(spark, "ingested"))
-    return ledger.select("line_id", "status", *line_format.columns)
+    delivery, line_format = Inputs(spark, data_dir).delivery(table), DELIVERED[table].line_format
+    output = output_path(spark, "ingested")
+    ledger = ingest(spark, line_format, delivery.path(table), output, delivery.files)
+    statuses = ledger.select("line_id", "status", *line_format.columns)
+    return delivery.replays[table].with_archived_ids(statuses)

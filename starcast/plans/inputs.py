@@ -1,19 +1,21 @@
 """What several named queries do in the same way: prepare their inputs and publish their result."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial, wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.jobs.ingest import FileOptions
 from starcast.operators.features import latest_profiles, training_features, with_features
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighborhood import NeighborhoodModel
 from starcast.operators.ratings import centered_ratings, current_ratings
+from starcast.plans.replay import Replay
 from starcast.schema import BUSINESS, USER
 from starcast.session import in_parallel
 from starcast.sources import formats
-from starcast.sources.lines import export_lines
 from starcast.sources.outputs import publish_table
 from starcast.sources.scratch import scratch_path, scratch_scope
 from starcast.sources.tables import read_table
@@ -35,8 +37,23 @@ DELIVERED = {
 }
 
 
+class Delivery(NamedTuple):
+    """A folder of replayed files, how to read them, and the replay of each table."""
+
+    folder: str
+    files: FileOptions
+    replays: dict[str, Replay]
+
+    def path(self, table: str) -> str:
+        """Where the files of a table are."""
+        return f"{self.folder}/{DELIVERED[table].file_name}"
+
+
 def published(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a query publish its rows as a table, return that, and leave nothing else behind."""
+    """Make a query publish its rows as a table and return that.
+
+    Nothing else stays behind but what the query wrote to an `output_path`.
+    """
 
     @wraps(query)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
@@ -106,12 +123,21 @@ class Inputs:
         """The holdout scored by that model at the hybrid's threshold."""
         return self.neighborhood_model().score(self.holdout().drop("asked_at"))
 
-    def delivery(self, *names: str) -> str:
-        """Replay tables of delivered lines as files in a new folder, and return that folder."""
-        folder = scratch_path(self.spark, "delivery")
-        exports = (
-            partial(export_lines, self.table(name), f"{folder}/{DELIVERED[name].file_name}")
-            for name in names
-        )
-        in_parallel(self.spark, *exports)
-        return folder
+    def delivery(self, *names: str) -> Delivery:
+        """Replay tables of delivered lines as files in a new folder.
+
+        Should a line hold a line break, the files get a line end of their own.
+        """
+
+        def plan(name: str) -> Replay:
+            return Replay.of(self.table(name), DELIVERED[name].file_name.endswith(".csv"))
+
+        def write(name: str) -> None:
+            delivery.replays[name].write(delivery.path(name), delivery.files.line_end)
+
+        replays = in_parallel(self.spark, *(partial(plan, name) for name in names))
+        is_plain = not any(replay.has_line_breaks for replay in replays)
+        files = FileOptions(line_end=None if is_plain else f"\x1e{uuid.uuid4().hex}\n")
+        delivery = Delivery(scratch_path(self.spark, "delivery"), files, dict(zip(names, replays)))
+        in_parallel(self.spark, *(partial(write, name) for name in names))
+        return delivery

@@ -10,6 +10,7 @@ from starcast.plans.inputs import Inputs, published
 from starcast.schema import PAIR
 
 
+@published
 def co_rater_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count business pairs by their common raters, to size the similarity table."""
     return similarity.support_histogram(Inputs(spark, data_dir).matrix().cells)
@@ -22,6 +23,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.with_ids(similarity.item_similarity(matrix.cells, BLEND_RULES.min_support))
 
 
+@published
 def requested_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the similarities of businesses that are asked about, as a one-off job computes them."""
     data = Inputs(spark, data_dir)
@@ -29,17 +31,20 @@ def requested_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.matrix.with_ids(model.similarity)
 
 
+@published
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the ten others that are rated most alike."""
     model = Inputs(spark, data_dir).neighborhood_model()
     return model.matrix.with_ids(similarity.most_similar(model.similarity, BLEND_RULES.threshold))
 
 
+@published
 def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group businesses into taste clusters joined by chains of similarity above 0.8."""
     return taste_clusters(Inputs(spark, data_dir).neighborhood_model())
 
 
+@published
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of businesses that share six or more raters and a fifth of their joint audience."""
     matrix = Inputs(spark, data_dir).matrix()
@@ -54,6 +59,7 @@ def item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("pair_id", *PAIR, "route", "neighbor_count", "prediction")
 
 
+@published
 def approx_item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs more cheaply, with at most 100 of a user's ratings in the similarities."""
     data = Inputs(spark, data_dir)
@@ -61,6 +67,7 @@ def approx_item_cf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(data.holdout()).select("pair_id", *PAIR, "prediction")
 
 
+@published
 def pair_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain predictions by the user's rated businesses that support them, with their weights."""
     data = Inputs(spark, data_dir)
@@ -88,6 +95,7 @@ def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(Inputs(spark, data_dir).neighborhood_model())
 
 
+@published
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users' lists each business is on, to find those that dominate or never appear."""
     return recommendations.exposure(Inputs(spark, data_dir).neighborhood_model())
@@ -100,28 +108,33 @@ def cold_start_top_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.best_by_city_and_category(means, data.businesses())
 
 
+@published
 def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the recommended businesses are ones that users went on to like."""
     data = Inputs(spark, data_dir)
     return recommendations.hit_rates(data.neighborhood_model(), data.holdout())
 
 
+@published
 def rmse_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood model's error by prediction rule, beside the baseline's."""
     return validation.errors_by_route(Inputs(spark, data_dir).cf_scores())
 
 
+@published
 def cf_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error for 36 combinations of threshold, minimum support and minimum neighbours."""
     data = Inputs(spark, data_dir)
     return validation.sweep_rules(data.ratings(), data.holdout())
 
 
+@published
 def cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of the neighbourhood model and its baseline on the ratings."""
     return validation.cross_validate(Inputs(spark, data_dir).ratings())
 
 
+@published
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold-start rates and baseline error month by month, had the means been rebuilt monthly."""
     return validation.backtest_baseline(Inputs(spark, data_dir).ratings())

@@ -62,6 +62,13 @@ def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.sortWithinPartitions(USER)
 
 
+@published
+def user_rating_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each user's businesses and stars in pages of 100, so that every record stays small."""
+    pages = ratings.user_rating_pages(Inputs(spark, data_dir).current())
+    return pages.sortWithinPartitions(USER, "page")
+
+
 @published
 def business_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each business's raters with raw and centred stars, in pages of 1,000, for lookup."""
@@ -69,12 +76,14 @@ def business_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.sortWithinPartitions(BUSINESS, "page")
 
 
+@published
 def fitted_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and business offsets from the global mean, fitted together in ten sweeps."""
     matrix = Inputs(spark, data_dir).matrix()
     return bias_table(matrix, fit_biases(matrix))
 
 
+@published
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and businesses that together meet the neighbourhood model's minimums."""
     history = Inputs(spark, data_dir).ratings()

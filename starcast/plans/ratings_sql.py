@@ -74,6 +74,16 @@ SELECT user_id, count(*) AS business_count, list(business_id ORDER BY business_i
 FROM ({CURRENT_RATINGS}) GROUP BY 1
 """
 
+USER_RATING_PAGES = f"""
+SELECT user_id, ((place - 1) // 100 + 1)::INT AS page, count(*)::INT AS business_count,
+    list(business_id ORDER BY place) AS business_ids, list(stars ORDER BY place) AS stars
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY business_id) AS place
+    FROM ({CURRENT_RATINGS})
+)
+GROUP BY 1, 2
+"""
+
 BUSINESS_RATING_LISTS = f"""
 SELECT business_id, ((place - 1) // 1000 + 1)::INT AS page, count(*)::INT AS rater_count,
     list(user_id ORDER BY place) AS user_ids, list(stars ORDER BY place) AS stars,

@@ -75,3 +75,26 @@ SELECT old.route AS route_before, new.route AS route_after, count(*) AS pair_cou
 FROM {cf_scores()} old JOIN {cf_scores(ALL_RATINGS)} new USING (pair_id)
 GROUP BY 1, 2
 """
+
+RATING_VERSIONS_JOB = f"""
+WITH files AS (
+    SELECT file_name, row_number() OVER (ORDER BY min(line_id))::INT AS from_delivery
+    FROM train_lines GROUP BY 1
+),
+delivered AS (
+    SELECT user_id, business_id, from_delivery, file_name, arg_max(stars, rating_id) AS stars
+    FROM {DELIVERED_RATINGS} JOIN train_lines ON line_id = rating_id JOIN files USING (file_name)
+    GROUP BY ALL
+    UNION ALL SELECT user_id, business_id, 0, NULL, stars FROM {_latest(USABLE)}
+),
+changes AS (
+    FROM delivered
+    QUALIFY stars IS DISTINCT FROM
+        lag(stars) OVER (PARTITION BY user_id, business_id ORDER BY from_delivery)
+)
+SELECT user_id, business_id, from_delivery,
+    lead(from_delivery) OVER (PARTITION BY user_id, business_id ORDER BY from_delivery)
+        AS to_delivery,
+    stars, file_name
+FROM changes
+"""

@@ -1,25 +1,30 @@
 """Queries that follow a table as a stream until it has caught up, and return what it maintains."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.operators.boosting import DEFAULT_TREES, BoostingSettings
 from starcast.operators.hybrid import HybridModel
-from starcast.plans.inputs import Inputs
+from starcast.plans.inputs import Inputs, published
 from starcast.schema import PAIR
-from starcast.sources.scratch import scratch_path
+from starcast.sources.scratch import output_path, scratch_path
 from starcast.sources.tables import stream_table
 from starcast.streaming import ratings
-from starcast.streaming.ingest import RatingFileLoader
+from starcast.streaming.ingest import RatingFileLoader, load_report
 from starcast.streaming.monitoring import DailyErrorMonitor
 from starcast.streaming.scoring import HybridScorer, NeighborhoodScorer
 
 
+@published
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files as they land, and report what became of each file's lines."""
-    folder = Inputs(spark, data_dir).delivery("train_lines")
-    loader = RatingFileLoader(spark, scratch_path(spark, "loaded-ratings"))
-    loader.start(f"{folder}/train.csv").awaitTermination()
-    return loader.report()
+    delivery = Inputs(spark, data_dir).delivery("train_lines")
+    loader = RatingFileLoader(spark, output_path(spark, "loaded-ratings"))
+    loader.start(delivery.path("train_lines"), line_end=delivery.files.line_end).awaitTermination()
+    parts = delivery.replays["train_lines"].with_archived_names(loader.files.read())
+    repeated = F.col("repeats").cast("int")
+    own_lines = {name: F.col(name) - repeated for name in ("line_count", "skipped_count")}
+    return load_report(loader.files.merge(parts.withColumns(own_lines)))
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +55,25 @@ def stream_weekly_business_ratings(spark: SparkSession, data_dir: str) -> DataFr
     return ratings.WeeklyRatings(spark, path).read()
 
 
+@published
 def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving pairs against a stored neighbourhood model."""
-    model_path = scratch_path(spark, "neighborhood-model")
+    model_path = output_path(spark, "neighborhood-model")
     Inputs(spark, data_dir).neighborhood_model().save(model_path)
-    scorer = NeighborhoodScorer(spark, scratch_path(spark, "served"))
+    scorer = NeighborhoodScorer(spark, output_path(spark, "served"))
     scorer.start(stream_table(spark, data_dir, "holdout_pairs"), model_path).awaitTermination()
     return scorer.predictions.read()
 
 
+@published
 def stream_hybrid_scores(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = DEFAULT_TREES
 ) -> DataFrame:
     """Serve blended predictions for arriving pairs from both saved models."""
-    data, model_path = Inputs(spark, data_dir), scratch_path(spark, "hybrid-model")
+    data, model_path = Inputs(spark, data_dir), output_path(spark, "hybrid-model")
     tables = data.ratings(), data.users(), data.businesses()
     HybridModel.fit(*tables, settings=settings).save(model_path)
-    scorer = HybridScorer(spark, scratch_path(spark, "served"))
+    scorer = HybridScorer(spark, output_path(spark, "served"))
     scorer.start(stream_table(spark, data_dir, "holdout_pairs"), model_path).awaitTermination()
     return scorer.predictions.read()
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import finite_or_null
 from starcast.functions.text import decimal_number, json_record, json_value, split_fields
-from starcast.operators.skew import lookup_join, splittable_join
+from starcast.operators.skew import listing_join, splittable_join
 from starcast.schema import BUSINESS, BUSINESS_FIGURES, PAIR, USER, USER_FIGURES
+from starcast.sources.lines import number_lines, provisional_lines
 from starcast.sources.scratch import snapshot
 
 OK = "ok"
@@ -26,19 +27,36 @@ QUARANTINE_DDL = "line_id bigint, file_name string, line string, reason string"
 
 @dataclass(frozen=True)
 class LineFormat:
-    """How to classify the lines of one kind of file, and the typed columns that they yield."""
+    """How to classify the lines of one kind of file, and the typed columns that they yield.
+
+    Where a format has a `key`, the last line with each value of it supersedes the others.
+    """
 
     classify: Callable[[DataFrame], DataFrame]
     columns: list[str]
+    key: str | None = None
 
     def ledger(self, lines: DataFrame) -> DataFrame:
         """Classify a lines table and store the result, so that no filter parses a line again."""
-        return snapshot(self.classify(lines), "ledger")
+        return self._with_superseded(snapshot(self.classify(lines), "ledger"))
+
+    def ledger_of_text(self, text: DataFrame) -> DataFrame:
+        """The `ledger` of scanned files, with one row for every line that was scanned."""
+        stored = snapshot(self.classify(provisional_lines(text)), "ledger")
+        return self._with_superseded(number_lines(stored))
 
     def accepted(self, ledger: DataFrame) -> DataFrame:
         """The typed rows of a ledger's accepted lines."""
         return ledger.where(F.col("status") == OK).select("line_id", *self.columns)
 
+    def _with_superseded(self, ledger: DataFrame) -> DataFrame:
+        if self.key is None:
+            return ledger
+        last_lines = ledger.groupBy(self.key).agg(F.max("line_id").alias("last_line"))
+        compared = splittable_join(ledger, last_lines, [self.key], "left")
+        status = F.coalesce(F.when(F.col("line_id") < F.col("last_line"), "superseded"), "status")
+        return snapshot(compared.withColumn("status", status).select(ledger.columns), "profiles")
+
 
 def quarantined(ledger: DataFrame) -> DataFrame:
     """A ledger's rejected lines with their file, text and reason."""
@@ -73,14 +91,23 @@ def _classify_by_header(lines: DataFrame, number: str) -> DataFrame:
 
 
 def _split(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
-    """Add each line's `fields`, its file's `header`, and where that header puts each of `names`."""
-    headers = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("header"))
-    places = {
-        f"place_of_{name}": (F.array_position(split_fields("header"), name) - 1).cast("int")
-        for name in names
-    }
-    with_header = lookup_join(lines, headers.withColumns(places), ["file_name"])
-    return with_header.withColumn("fields", split_fields("line"))
+    """Add each line's `fields`, whether it `is_header`, and where the header puts each of `names`.
+
+    A header travels as its length and digest, so its row is short however long the line is.
+    """
+    header = F.min_by("line", "line_id")
+    headers = lines.groupBy("file_name").agg(
+        F.octet_length(header).alias("header_bytes"),
+        F.sha2(header, 256).alias("header_digest"),
+        *(
+            (F.array_position(split_fields(header), name) - 1).cast("int").alias(f"place_of_{name}")
+            for name in names
+        ),
+    )
+    as_long = F.octet_length("line") == F.col("header_bytes")
+    is_header = as_long & (F.sha2("line", 256) == F.col("header_digest"))
+    with_header = listing_join(lines, headers, ["file_name"])
+    return with_header.withColumns({"is_header": is_header, "fields": split_fields("line")})
 
 
 def _field(place: Column | int) -> Column:
@@ -94,7 +121,7 @@ def _named_field(name: str) -> Column:
 def _csv_ledger(
     split: DataFrame, values: dict[str, Column], number: str, rejections: dict[str, Column]
 ) -> DataFrame:
-    status = F.when(F.col("line") == F.col("header"), "header").when(F.col("line") == "", "blank")
+    status = F.when(F.col("is_header"), "header").when(F.col("line") == "", "blank")
     for reason, applies in rejections.items():
         status = status.when(applies, reason)
     rejected = F.col("status").isin(*rejections)
@@ -114,20 +141,7 @@ def _csv_ledger(
 
 
 def _classify_profiles(lines: DataFrame, key: str, figures: dict[str, str]) -> DataFrame:
-    """One JSON object per line. Of the lines with one id, the last supersedes the others."""
-    parsed = snapshot(_parse_profiles(lines, key, figures), "profiles")
-    last_lines = parsed.groupBy(key).agg(F.max("line_id").alias("last_line"))
-    status = (
-        F.when(F.col("rejected_line").isNotNull(), F.col("fault"))
-        .when(F.col("line_id") < F.col("last_line"), "superseded")
-        .otherwise(OK)
-    )
-    return splittable_join(parsed, last_lines, [key], "left").select(
-        "line_id", "file_name", status.alias("status"), key, *figures, "rejected_line", "fault"
-    )
-
-
-def _parse_profiles(lines: DataFrame, key: str, figures: dict[str, str]) -> DataFrame:
+    """One JSON object per line."""
     line, record = F.col("line"), F.col("record")
     has_id = F.col(key).isNotNull()
     fault = (
@@ -142,7 +156,8 @@ def _parse_profiles(lines: DataFrame, key: str, figures: dict[str, str]) -> Data
         .withColumn(key, json_value(record[key], "string"))
         .withColumns(typed | {"rejected_line": F.when(~has_id, line), "fault": fault})
         .withColumns({name: finite_or_null(name) for name in fractional})
-        .drop("line", "record")
+        .withColumn("status", F.when(has_id, OK).otherwise(F.col("fault")))
+        .select("line_id", "file_name", "status", key, *figures, "rejected_line", "fault")
     )
 
 
@@ -153,9 +168,10 @@ PREDICTIONS_CSV = LineFormat(
     partial(_classify_by_header, number="prediction"), [*PAIR, "prediction"]
 )
 USERS_JSON = LineFormat(
-    partial(_classify_profiles, key=USER, figures=USER_FIGURES), [USER, *USER_FIGURES]
+    partial(_classify_profiles, key=USER, figures=USER_FIGURES), [USER, *USER_FIGURES], USER
 )
 BUSINESSES_JSON = LineFormat(
     partial(_classify_profiles, key=BUSINESS, figures=BUSINESS_FIGURES),
     [BUSINESS, *BUSINESS_FIGURES],
+    BUSINESS,
 )

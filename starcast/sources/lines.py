@@ -1,137 +1,73 @@
-"""Delivered text files as a table of lines, and such a table as files again.
+"""Delivered text files as a table of lines.
 
 A lines table has `line_id`, `file_name` and `line`. The id rises through each file and from file
 to file, which is what lets later steps find headers, let the last line win and keep pair order.
+
+Splits are read side by side, so a line's number is not known while it is read. It gets a
+provisional id, is parsed and stored, and only the narrow result is numbered. The text itself is
+neither copied nor shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import lookup_join
-from starcast.session import in_parallel
-from starcast.sources.filesystem import Location
-from starcast.sources.scratch import snapshot
+from starcast.functions.digest import rows_digest
+from starcast.operators.skew import listing_join
+from starcast.sources.scratch import temporary_snapshot
 from starcast.sources.tables import BATCH_LIMIT
 
-_INDEX = "_index/ids"
-_INDEX_DDL = "part string, place bigint, line_id bigint, file_name string, verbatim string"
-
-_PART_BYTES = 16 * 2**20
-
-# Line breaks and a leading byte order mark would not survive in a text file.
-_UNWRITABLE = r"[\r\n]|\A\x{FEFF}"
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, a folder of them or a glob pattern, files in the order of their names."""
-    return number_lines(scan_text(spark, path), path)
-
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The lines under a path, each with the file and the split that it was read from."""
-    return _with_origin(spark.read.text(path, recursiveFileLookup=True))
+def scan_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The lines of a file, a folder or a pattern, each with the file and split that it is from.
 
-
-def stream_text(spark: SparkSession, path: str) -> DataFrame:
-    """`scan_text` as a stream of the files that land in a folder.
-
-    The parts of an exported file belong in one batch, so an export is taken all at once.
+    Lines end at `line_end`, or by default at a line feed, a carriage return or both.
     """
-    reader = spark.readStream.options(**({} if _indexes(spark, path) else BATCH_LIMIT))
-    return _with_origin(reader.text(path, recursiveFileLookup=True))
+    return _with_origin(spark.read.text(path, lineSep=line_end, recursiveFileLookup=True))
 
 
-def number_lines(scanned: DataFrame, path: str) -> DataFrame:
-    """Turn a scan of the text under `path` into a lines table, without sorting the text.
+def stream_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """`scan_text` as a stream of the files that land in a folder."""
+    reader = spark.readStream.options(**BATCH_LIMIT)
+    return _with_origin(reader.text(path, lineSep=line_end, recursiveFileLookup=True))
 
-    Splits are read side by side, each in its own order. Only their line counts, one row per
-    split, are put in sequence. Lines that `export_lines` wrote get their original ids back.
-    """
-    scanned = snapshot(scanned.withColumn("row", F.monotonically_increasing_id()), "text")
-    indexes = _indexes(scanned.sparkSession, path)
-    if not indexes:
-        return _with_place(scanned, within=[]).select(
-            F.col("place").alias("line_id"), F.col("path").alias("file_name"), "line"
-        )
-    index = scanned.sparkSession.read.schema(_INDEX_DDL).parquet(*indexes)
-    placed = _with_place(scanned, within=["path"]).withColumn("part", _part_of(F.col("path")))
-    return placed.join(index, ["part", "place"]).select(
-        "line_id", "file_name", F.coalesce("verbatim", "line").alias("line")
-    )
+
+def provisional_lines(text: DataFrame) -> DataFrame:
+    """Scanned text as a lines table whose ids are in order only within each file."""
+    place = F.struct("split", F.monotonically_increasing_id().alias("row"))
+    return text.select(place.alias("line_id"), "file_name", "line")
 
 
-def export_lines(lines: DataFrame, path: str, part_bytes: int = _PART_BYTES) -> str:
-    """Write an archived lines table back to text files, to replay it through a file-based job.
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Number a stored table with a row for each provisional line from 1, files in name order.
 
-    Files are cut into parts of about `part_bytes`, which are written side by side. A hidden index
-    keeps each line's id and file name, so results and quarantined lines trace back to the archive.
+    Only the line counts, one row per split, are put in sequence.
     """
-    parts = _in_parts(lines, part_bytes)
-    unwritable = F.col("line").rlike(_UNWRITABLE)
-    text = (
-        parts.repartition("part")
-        .sortWithinPartitions("part", "line_id")
-        .select("part", F.when(unwritable, "").otherwise(F.col("line")).alias("line"))
-    )
-    place = F.row_number().over(Window.partitionBy("part").orderBy("line_id"))
-    index = parts.select(
-        "part",
-        place.cast("long").alias("place"),
-        "line_id",
-        "file_name",
-        F.when(unwritable, F.col("line")).alias("verbatim"),
-    )
-    in_parallel(
-        lines.sparkSession,
-        lambda: text.write.option("maxRecordsPerFile", 0).partitionBy("part").text(f"{path}/text"),
-        lambda: index.write.parquet(f"{path}/{_INDEX}"),
+    placed = stored.select("*", "line_id.split", "line_id.row")
+    lines_so_far = F.sum("lines").over(Window.orderBy("file_name", "split"))
+    splits = (
+        placed.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select("file_name", "split", (lines_so_far - F.col("last_row")).alias("shift"))
     )
-    return path
+    shifted = listing_join(placed, splits, ["file_name", "split"])
+    return shifted.withColumn("line_id", F.col("row") + F.col("shift")).select(stored.columns)
 
 
 def fingerprint(lines: DataFrame) -> str:
-    """Name a delivery by its lines, so that it is recognised however it is packed when resent."""
-    total = F.coalesce(F.sum(F.xxhash64("line").cast("decimal(38,0)")), F.lit(0))
-    count, digest = lines.agg(F.count("*"), total).first()
-    return f"{count}x{int(digest) % 2**64:016x}"
-
-
-def _in_parts(lines: DataFrame, part_bytes: int) -> DataFrame:
-    """Name each line's `part`: an even slice of the range of its file's line ids."""
-    files = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_id"),
-        F.max("line_id").alias("last_id"),
-        F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes).alias("slices"),
-        F.sha2("file_name", 256).alias("stem"),
-    )
-    number = F.least(F.width_bucket("line_id", "first_id", "last_id", "slices"), "slices")
-    sized = lookup_join(lines, files, ["file_name"])
-    return sized.select(*lines.columns, F.concat_ws("-", "stem", number).alias("part"))
+    """Name a lines table by its lines and their places, since their order decides which wins."""
+    return lines.agg(rows_digest("line_id", "line")).first()[0]
 
 
-def _indexes(spark: SparkSession, path: str) -> list[str]:
-    return Location(spark, f"{path}/{_INDEX}").matches()
+def text_fingerprint(text: DataFrame) -> str:
+    """Name scanned files by their lines in order, wherever they lie and however they are packed."""
+    hashed = provisional_lines(text).withColumn("line", F.xxhash64("line"))
+    with temporary_snapshot(hashed, "line-hashes") as stored:
+        return fingerprint(number_lines(stored))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
-
-
-def _with_place(scanned: DataFrame, within: list[str]) -> DataFrame:
-    """Add each line's `place`, counted from 1 in its group of splits."""
-    lines_so_far = F.sum("lines").over(Window.partitionBy(*within).orderBy("path", "split"))
-    splits = (
-        scanned.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select("path", "split", (lines_so_far - F.col("last_row")).alias("shift"))
-    )
-    shifted = lookup_join(scanned, splits, ["path", "split"])
-    return shifted.withColumn("place", F.col("row") + F.col("shift"))
-
-
-def _part_of(path: Column) -> Column:
-    return F.substring_index(F.substring_index(path, "/part=", -1), "/", 1)

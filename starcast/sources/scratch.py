@@ -13,7 +13,7 @@ from starcast.sources.filesystem import Location, OwnFolder
 # Written this way, a table takes about as many bytes on disk as its values do in memory.
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scopes: ContextVar[tuple[str, ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,18 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _new_path(spark, _scopes.get(), label)
+
+
+def output_path(spark: SparkSession, label: str) -> str:
+    """A `scratch_path` that outlives the innermost `scratch_scope`."""
+    return _new_path(spark, _scopes.get()[:-1], label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that are made inside the block when it ends."""
     folder = _new_folder(spark, "scope")
-    token = _scope.set(str(folder))
+    token = _scopes.set((*_scopes.get(), str(folder)))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         folder.remove()
 
 
@@ -101,6 +106,10 @@ def iterate(
         earlier, rows = folder, step(rows)
 
 
+def _new_path(spark: SparkSession, scopes: tuple[str, ...], label: str) -> str:
+    return f"{scopes[-1] if scopes else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, scratch_path(spark, label))
 

@@ -8,7 +8,7 @@ from starcast.schema import PAIR_DDL, ddl
 from starcast.session import in_parallel
 from starcast.sources.commits import AppendTable, KeyedTable
 from starcast.sources.formats import OK, QUARANTINE_DDL, RATINGS_CSV, SKIPPED, quarantined
-from starcast.sources.lines import number_lines, stream_text
+from starcast.sources.lines import stream_text
 from starcast.streaming.runner import start_stream
 
 _COUNTS = dict.fromkeys(["line_count", "ok_count", "skipped_count", "rejected_count"], "bigint")
@@ -18,14 +18,16 @@ class RatingFileLoader:
     """Appends each file's ratings to `ratings`, its bad lines to `quarantine`, and counts both.
 
     A file has to appear whole, for instance by being renamed into the folder. Line ids start anew
-    in each batch; the tables' commit numbers order the batches.
+    in each batch, so the latest of a pair's ratings has the greatest `batch` and then `line_id`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.ratings = AppendTable(
-            spark, f"{path}/ratings", f"line_id bigint, file_name string, {PAIR_DDL}, stars double"
+            spark,
+            f"{path}/ratings",
+            f"batch bigint, line_id bigint, file_name string, {PAIR_DDL}, stars double",
         )
         self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE_DDL)
         self.files = KeyedTable(
@@ -36,11 +38,14 @@ class RatingFileLoader:
             summed=[*_COUNTS, "star_sum"],
         )
 
-    def start(self, landing_path: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, landing_path: str, interval: str | None = None, line_end: str | None = None
+    ) -> StreamingQuery:
         """Follow the rating CSV files in a folder."""
 
         def apply_batch(text: DataFrame, change: str) -> None:
-            ledger = RATINGS_CSV.ledger(number_lines(text, landing_path))
+            batch = F.lit(len(self.ratings.changes()))
+            ledger = RATINGS_CSV.ledger_of_text(text).withColumn("batch", batch)
             in_parallel(
                 self.spark,
                 lambda: self.ratings.apply(ledger.where(F.col("status") == OK), change),
@@ -48,12 +53,18 @@ class RatingFileLoader:
                 lambda: self.files.apply(_file_totals(ledger), change),
             )
 
-        return start_stream(stream_text(self.spark, landing_path), apply_batch, self.path, interval)
+        arriving = stream_text(self.spark, landing_path, line_end)
+        return start_stream(arriving, apply_batch, self.path, interval)
 
     def report(self) -> DataFrame:
         """Per file, what became of its lines and the mean of its accepted stars."""
-        mean_stars = F.try_divide("star_sum", "ok_count").alias("mean_stars")
-        return self.files.read().select("file_name", *_COUNTS, mean_stars)
+        return load_report(self.files.read())
+
+
+def load_report(totals: DataFrame) -> DataFrame:
+    """Rows of a loader's `files` table, with the mean of the stars in place of their sum."""
+    mean_stars = F.try_divide("star_sum", "ok_count").alias("mean_stars")
+    return totals.select("file_name", *_COUNTS, mean_stars)
 
 
 def _file_totals(ledger: DataFrame) -> DataFrame:

@@ -8,18 +8,24 @@ import random
 import pytest
 
 from starcast.plans.inputs import Inputs
+from starcast.plans.replay import Replay
 from starcast.schema import LINES_DDL
 from starcast.sources import formats
-from starcast.sources.lines import export_lines, fingerprint, read_lines
+from starcast.sources.lines import number_lines, provisional_lines, scan_text, text_fingerprint
+from starcast.sources.scratch import snapshot
 from tests.compare import assert_rows
 
 
 def classify(spark, line_format, lines):
     table = spark.createDataFrame([(n, "file", line) for n, line in enumerate(lines)], LINES_DDL)
-    ledger = line_format.classify(table).orderBy("line_id").select("status", *line_format.columns)
+    ledger = line_format.ledger(table).orderBy("line_id").select("status", *line_format.columns)
     return dict(zip(lines, map(tuple, ledger.collect()), strict=True))
 
 
+def read_lines(spark, path: str, line_end: str | None = None):
+    return number_lines(snapshot(provisional_lines(scan_text(spark, path, line_end)), "text"))
+
+
 def refused(status):
     return status, None, None, None
 
@@ -136,16 +142,31 @@ def test_lines_are_numbered_through_splits_and_files(spark, settings, tmp_path):
 
 
 @pytest.mark.parametrize("table", ["train_lines", "user_lines"])
-def test_exported_lines_come_back_exactly(spark, settings, odd_dir, tmp_path, table):
-    settings({"spark.sql.files.maxPartitionBytes": "700"})
-    lines = Inputs(spark, odd_dir).table(table)
-    assert_rows(read_lines(spark, export_lines(lines, f"{tmp_path}/files", 2000)), lines)
-    assert len(list(tmp_path.rglob("*.txt"))) > lines.select("file_name").distinct().count()
-
-
-def test_fingerprint_follows_the_text_and_not_the_folder(spark, tmp_path):
-    texts = {"first": "a\nb\n", "resent": "a\nb\n", "doubled": "a\nb\nb\n", "changed": "a\nc\n"}
+def test_replayed_lines_come_back_exactly(spark, settings, odd_dir, table):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    data = Inputs(spark, odd_dir)
+    delivery = data.delivery(table)
+    replay = delivery.replays[table]
+    read = read_lines(spark, delivery.path(table), delivery.files.line_end)
+    restored = replay.with_archived_names(replay.with_archived_ids(read))
+    assert_rows(restored.select(read.columns), data.table(table))
+
+
+def test_every_scanned_line_is_returned_also_from_a_replayed_folder(spark, tmp_path):
+    lines = [(number * 7, "file", f"\ufeffu,b,{number}") for number in range(40)]
+    Replay.of(spark.createDataFrame(lines, LINES_DDL), has_headers=True).write(f"{tmp_path}/in")
+    (tmp_path / "in" / "added.csv").write_text("user,business,stars\nv,b,1\n")
+    text = scan_text(spark, f"{tmp_path}/in")
+    ledger = formats.RATINGS_CSV.ledger_of_text(text)
+    assert_rows(ledger.select("line_id"), spark.range(1, text.count() + 1))
+    users = formats.RATINGS_CSV.accepted(ledger).groupBy("user_id").count()
+    assert_rows(users, [("\ufeffu", 39), ("v", 1)])
+
+
+def test_fingerprint_follows_the_lines_in_order_and_not_the_folder(spark, tmp_path):
+    texts = {"first": "a\nb\n", "resent": "a\r\nb", "doubled": "a\nb\nb\n", "changed": "a\nc\n"}
+    texts["reordered"] = "b\na\n"
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    first, resent, *others = (fingerprint(read_lines(spark, f"{tmp_path}/{x}")) for x in texts)
+    first, resent, *others = (text_fingerprint(scan_text(spark, f"{tmp_path}/{x}")) for x in texts)
     assert first == resent and first not in others

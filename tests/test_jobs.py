@@ -9,6 +9,7 @@ from starcast.jobs import predict, refresh
 from starcast.jobs.ingest import RejectedInput
 from starcast.operators.boosting import BoostedModel
 from starcast.plans import files_sql, ratings_sql, refresh_sql, streams_sql
+from starcast.plans.files import item_cf_job
 from starcast.plans.inputs import DELIVERED
 from starcast.plans.inputs_sql import cf_scores
 from starcast.sources.outputs import write_predictions_csv
@@ -122,6 +123,11 @@ def test_foreign_output_path_is_refused_before_any_work(run, files, monkeypatch)
         run("item-cf", files / "train.csv", files / "pairs.csv", files / "pairs.csv")
 
 
+def test_pairs_that_would_be_trained_on_are_refused(run, files, tmp_path):
+    with pytest.raises(ValueError, match="holds pairs to score"):
+        run("model", files, files / "train.csv", tmp_path / "output")
+
+
 def test_strict_load_fails_where_a_lenient_one_quarantines(spark, run, tmp_path, capsys):
     # The cut-off line is made up for the test.
     lines = ['{"business_id": "a", "stars": 4}', '{"business_id": "b", "st']
@@ -208,3 +214,11 @@ def test_named_query_is_published_and_leaves_no_scratch_tables(spark, run, odd_d
     assert set(shared.iterdir()) == before
     lists = spark.read.parquet(f"{tmp_path}/lists")
     assert_matches_sql(lists, ratings_sql.BUSINESS_RATING_LISTS, odd_dir)
+
+
+def test_file_query_leaves_only_its_outputs(spark, small_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    item_cf_job(spark, small_dir)
+    left = sorted(entry.name.split("-")[0] for entry in set(shared.iterdir()) - before)
+    assert left == ["item_cf_job", "predictions"]
