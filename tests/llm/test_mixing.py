@@ -30,7 +30,7 @@ def shared_out(sizes: dict) -> dict:
 
 @pytest.fixture
 def uneven_dir(tmp_path):
-    counts = {"": 1, "B": 400, "a": 9, "é": 30, "￿": 2, "😀": 60, None: 100}
+    counts = {"": 1, "B": 400, "a": 9, "é": 30, "\uffff": 2, "😀": 60, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
     texts = [prose(n, n % 17) for n in range(len(sources))] + [None, " \x0b"]
     table = {"doc_id": list(range(len(texts))), "text": texts, "source": sources + ["none"] * 2}

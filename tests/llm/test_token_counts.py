@@ -40,7 +40,7 @@ def test_counts_equal_those_of_whole_texts(spark, small_dir, counter, encode):
 @pytest.mark.parametrize("segment_chars", [1, 4, 30])
 def test_random_edits_keep_every_sum_right(encode, segment_chars):
     chance, segmenter = random.Random(segment_chars), Segmenter(encoder(PRE_TOKEN), segment_chars)
-    pieces = [*" \n\t\xa0\x1c　'.,/_。s7é語😀", "  ", "\n\n", "the", "ll", "...", " " * 257]
+    pieces = [*" \n\t\xa0\x1c\u3000'.,/_。s7é語😀", "  ", "\n\n", "the", "ll", "...", " " * 257]
     text, tree = "", SegmentTree.of([])
     for _ in range(3000):
         start = chance.randint(0, len(text))
