@@ -139,8 +139,7 @@ def test_product_sums_equal_the_plain_product(spark, min_overlap, limits):
         [(via, *link, len(links)) for via, links in enumerate(ends) for link in links.items()],
         "via int, target int, y double, width bigint",
     )
-    terms = {"product": F.col("x") * F.col("y")}
-    sums = product_sums(source_table(spark, starts, ends), targets, terms, min_overlap, limits)
+    sums = product_sums(source_table(spark, starts, ends), targets, products(), min_overlap, limits)
     assert_rows(sums, with_overlap(expected, min_overlap))
 
 
