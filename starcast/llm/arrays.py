@@ -5,15 +5,43 @@ import numpy as np
 # The odd number nearest to 2**64 over the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The places at which a sorted array takes a new value."""
-    changes = np.ones(len(ordered), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=changes[1:])
-    return np.flatnonzero(changes)
+_VALUES_AT_ONCE = 2**19
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values in order. For hashes, sorting is far quicker than `np.unique`."""
-    ordered = np.sort(values)
-    return ordered[run_starts(ordered)]
+    ordered, is_new = np.sort(values), np.ones(len(values), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return ordered[is_new]
+
+
+class Tally:
+    """Counts 64-bit values in a sorted table, with a small buffer in front of it."""
+
+    def __init__(self) -> None:
+        self.values, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._buffer: list[np.ndarray] = []
+        self._buffered = 0
+
+    def add(self, values: np.ndarray) -> None:
+        """Count each of the values once more."""
+        self._buffer.append(values)
+        self._buffered += len(values)
+        if self._buffered >= _VALUES_AT_ONCE:
+            self._merge()
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different values so far, and their counts."""
+        if self._buffer:
+            self._merge()
+        return self.values, self._counts
+
+    def _merge(self) -> None:
+        values, counts = np.unique(np.concatenate(self._buffer), return_counts=True)
+        self._buffer, self._buffered = [], 0
+        places = np.searchsorted(self.values, values)
+        known = places < len(self.values)
+        known[known] = self.values[places[known]] == values[known]
+        self._counts[places[known]] += counts[known]
+        self.values = np.insert(self.values, places[~known], values[~known])
+        self._counts = np.insert(self._counts, places[~known], counts[~known])

@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starcast.llm.arrays import MIXER, distinct, run_starts
+from starcast.llm.arrays import MIXER, Tally, distinct
 from starcast.llm.columns import or_empty
 from starcast.llm.joins import attach
-from starcast.sources.scratch import scratch_scope, snapshot
+from starcast.sources.scratch import measured_snapshot, scratch_scope, snapshot
 
 # Texts that score at least this are rejected.
 THRESHOLD = 0.3
 
 _CHARS_AT_ONCE = 4096
-_NGRAMS_AT_ONCE = 2**21
+_TEXTS_AT_ONCE = 128
+_TABLE_NGRAMS = 2**20
 _SCREEN_BITS = 22
 
+# In every iteration each partition of the features sends a whole gradient, so it should be large.
+_PARTITION_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -126,9 +130,10 @@ def fit_toxicity(
         if not len(bayes.ngrams):
             prior = math.log(toxic / (rows + 1 - toxic)) if toxic else -math.inf
             return replace(bayes, intercept=prior)
+        features, size = measured_snapshot(_scaled_features(examples, bayes), "features")
         regression = LogisticRegression(
             regParam=settings.penalty / rows, standardization=False, maxIter=settings.max_iterations
-        ).fit(snapshot(_scaled_features(examples, bayes), "features"))
+        ).fit(features.coalesce(math.ceil(size / _PARTITION_BYTES)))
     weights = bayes.weights * regression.coefficients.toArray()
     return replace(bayes, weights=weights, intercept=regression.intercept)
 
@@ -141,41 +146,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _ngram_counts(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """In how many `clean` and `toxic` texts each n-gram occurs.
 
-    A task sums its texts' n-grams itself, and passes its table on whenever that is full.
+    A task sums its texts' n-grams itself, in a table per class that it passes on when full.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = empty = np.zeros((3, 0), np.int64)
+        tallies = [Tally(), Tally()]
+
+        def pass_on(label: int) -> pa.RecordBatch:
+            (ngrams, counts), tallies[label] = tallies[label].totals(), Tally()
+            columns = {"ngram": ngrams, "clean": counts * (1 - label), "toxic": counts * label}
+            return pa.record_batch(columns)
+
         for batch in batches:
-            for tally in _tallies(batch, settings):
-                table = np.concatenate([table, tally], axis=1)
-                table = table.take(np.argsort(table[0], kind="stable"), axis=1)
-                starts = run_starts(table[0])
-                table = np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
-                if table.shape[1] >= _NGRAMS_AT_ONCE // 2:
-                    yield pa.record_batch(list(table), ["ngram", "clean", "toxic"])
-                    table = empty
-        yield pa.record_batch(list(table), ["ngram", "clean", "toxic"])
-
-    partial_counts = examples.mapInArrow(count, "ngram bigint, clean bigint, toxic bigint")
+            for text, label in zip(batch["text"], map(int, batch["label"].to_numpy())):
+                ngrams = np.concatenate(list(settings.ngram_hashes(text.as_py())))
+                tallies[label].add(distinct(ngrams))
+                if len(tallies[label].values) >= _TABLE_NGRAMS:
+                    yield pass_on(label)
+        yield from map(pass_on, (0, 1))
+
+    partial_counts = examples.mapInArrow(count, "ngram bigint, clean int, toxic int")
     sums = (F.sum(name).alias(name) for name in ("clean", "toxic"))
     return partial_counts.groupBy("ngram").agg(*sums)
 
 
-def _tallies(batch: pa.RecordBatch, settings: ToxicitySettings) -> Iterator[np.ndarray]:
-    """Rows of n-grams, clean counts and toxic counts, each for a bounded run of texts."""
-    labels = batch["label"].to_numpy()
-    for label in (0, 1):
-        texts, sets, held = batch["text"].filter(labels == label), [], 0
-        for number, text in enumerate(texts, 1):
-            sets.append(distinct(np.concatenate(list(settings.ngram_hashes(text.as_py())))))
-            held += len(sets[-1])
-            if held >= _NGRAMS_AT_ONCE or number == len(texts):
-                ngrams, counts = np.unique(np.concatenate(sets), return_counts=True)
-                yield np.vstack([ngrams, counts * (1 - label), counts * label])
-                sets, held = [], 0
-
-
 def _naive_bayes(counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
     """The telling n-grams, weighted by their log-count ratios.
 
@@ -214,7 +208,9 @@ def _scaled_features(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = pa.array(map(vector, batch["text"]), to_arrow_type(kind))
-            yield pa.record_batch({"features": vectors, "label": batch["label"]})
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                some = batch.slice(start, _TEXTS_AT_ONCE)
+                vectors = pa.array(map(vector, some["text"]), to_arrow_type(kind))
+                yield pa.record_batch({"features": vectors, "label": some["label"]})
 
     return examples.mapInArrow(featurize, StructType().add("features", kind).add("label", "double"))

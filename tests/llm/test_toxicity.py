@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from starcast.llm import queries
+from starcast.llm.arrays import Tally
 from starcast.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, labelled_texts
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, documents, prose, read_rows, write_tables
@@ -80,3 +81,10 @@ def test_every_ngram_of_a_long_text_has_its_own_hash():
     ngrams = {spaced[at : at + n] for n in range(3, 7) for at in range(len(spaced) - n + 1)}
     hashes = np.concatenate(list(ToxicitySettings().ngram_hashes(text)))
     assert len(np.unique(hashes)) == len(ngrams)
+
+
+def test_tally_counts_across_many_merges():
+    values, tally = np.random.default_rng(0).integers(-(10**6), 10**6, size=(20, 100_000)), Tally()
+    for some in values:
+        tally.add(some)
+    assert np.array_equal(tally.totals(), np.unique(values, return_counts=True))
