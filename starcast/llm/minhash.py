@@ -52,6 +52,11 @@ class MinHash:
         words = text.lower().split()
         return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
 
+    def is_linked(self, first: set, second: set) -> bool:
+        """Whether two full sets reach the threshold."""
+        common = len(first & second)
+        return common > 0 and common / (len(first) + len(second) - common) >= self.threshold
+
     def shingle_hashes(self, text: bytes) -> np.ndarray:
         """The same set as sorted 64-bit hashes."""
         words = text.lower().split()

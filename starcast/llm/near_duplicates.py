@@ -5,13 +5,17 @@ steps, so that a large group of copies never costs a pair for every two of its m
 
 1. Each member is tried against the bucket's smallest id. That joins a group of copies.
 2. Where a bucket still holds several components, the pairs across them are tried, in tiles of
-   bounded size. Nothing is capped, so the groups are those that trying every pair would give.
+   bounded size. A large bucket is first tried in random parts, and in ever larger ones only while
+   it stays divided. Nothing is capped, so the groups are those that trying every pair would give.
 
 To try a pair is to compare its signatures batch by batch, and then the full sets of a survivor.
+A tile's survivors travel as one row per document, so each text is sent to a tile only once.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from starcast.functions.reshape import as_rows
 from starcast.llm.columns import or_empty
 from starcast.llm.joins import attach
 from starcast.llm.minhash import SLOT, MinHash
@@ -28,6 +33,12 @@ from starcast.sources.scratch import final_snapshot, snapshot
 
 _PAIR_DDL = "high bigint, low bigint"
 
+# A long document fills a block as much as one short one for every so many of its shingles.
+_SHINGLES_PER_ROW = 1024
+
+# The parts of a bucket first hold so many blocks, and grow by this factor in each further wave.
+_WAVE_GROWTH = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_rows: int = 256
@@ -88,11 +99,16 @@ def _groups(docs: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
     links = links.union(copies.where("high > low").select("high", "low"))
     roots = component_roots(snapshot(links, "links"))
 
-    unsettled = _unsettled(members, roots, sets, texts, minhash, block_rows)
-    bridges = _confirmed(_tile_survivors(unsettled, minhash, block_rows), texts, minhash)
-    bridges = snapshot(bridges, "bridges")
-    if not bridges.isEmpty():
-        roots = component_roots(roots.union(bridges))
+    members, part_rows = members.drop("pivot"), block_rows
+    while not members.isEmpty():
+        part_rows *= _WAVE_GROWTH
+        parts = F.ceil((F.col("insiders") + F.col("outsiders")) / part_rows)
+        unsettled = _unsettled(members, roots, sets, texts, minhash, block_rows)
+        survivors = _tile_survivors(unsettled, parts, minhash, block_rows)
+        bridges = snapshot(_confirmed(survivors, texts, minhash), "bridges")
+        if not bridges.isEmpty():
+            roots = component_roots(roots.union(bridges))
+        members = unsettled.where(parts > 1).select(members.columns).distinct()
     return _with_roots(sketches, roots).selectExpr(
         "id AS doc_id", "n_shingles", "root AS component_id", "id <=> root AS kept"
     )
@@ -130,7 +146,7 @@ def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _pivot_survivors(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of a member and its pivot that pass the sequential test."""
+    """The pairs of a member and its pivot that pass the sequential test, each as a tile."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,25 +156,48 @@ def _pivot_survivors(members: DataFrame, sets: DataFrame, minhash: MinHash) -> D
             yield batch.select(["high", "low"]).take(passed)
 
     pairs = members.selectExpr("id AS high", "pivot AS low").where("high > low").distinct()
-    return _with_both_ends(pairs, sets.select("id", "signature")).mapInArrow(test, _PAIR_DDL)
+    for end in ("low", "high"):
+        signatures = sets.select("id", "signature").toDF(end, f"of_{end}")
+        pairs = splittable_join(pairs, signatures, [end])
+    ends = as_rows(
+        {"id": F.col(end), "root": F.col(end), "partners": F.array(*partners)}
+        for end, partners in {"high": ["low"], "low": []}.items()
+    )
+    return pairs.mapInArrow(test, _PAIR_DDL).select(F.xxhash64("high", "low").alias("tile"), ends)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets of shingles, word for word, reach the threshold."""
+def _confirmed(survivors: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links between roots, from rows of a `tile`, an `id`, its `root` and its `partners` there."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=8)(minhash.shingles)
+        for batch in batches:
+            links = [link for tile in batch[0] for link in _spanning_links(tile.as_py(), minhash)]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["high", "low"])
 
-        def is_linked(high: pa.Scalar, low: pa.Scalar) -> bool:
-            first, second = shingles(high.as_py()), shingles(low.as_py())
-            common = len(first & second)
-            return common > 0 and common / (len(first) + len(second) - common) >= minhash.threshold
+    members = F.collect_set(F.struct("id", "root", "partners", "text"))
+    tiles = splittable_join(survivors, texts, ["id"]).groupBy("tile").agg(members.alias("members"))
+    return tiles.select("members").mapInArrow(confirm, _PAIR_DDL)
 
-        for batch in batches:
-            linked = pa.array(map(is_linked, batch["of_high"], batch["of_low"]), pa.bool_())
-            yield batch.select(["high", "low"]).filter(linked)
 
-    return _with_both_ends(pairs, texts).mapInArrow(confirm, _PAIR_DDL)
+def _spanning_links(tile: list[dict], minhash: MinHash) -> Iterator[tuple[int, int]]:
+    """Compare full sets, word for word, but not those of a pair that earlier links have joined."""
+    sets, root_of, parents = defaultdict(list), {}, {}
+    for member in tile:
+        sets[member["id"]].append(minhash.shingles(member["text"]))
+        root_of[member["id"]] = member["root"]
+
+    def current_root(doc_id: int) -> int:
+        while root_of[doc_id] in parents:
+            root_of[doc_id] = parents[root_of[doc_id]]
+        return root_of[doc_id]
+
+    for member in tile:
+        for partner in member["partners"]:
+            low, high = sorted((current_root(member["id"]), current_root(partner)))
+            versions = product(sets[member["id"]], sets[partner])
+            if low < high and any(starmap(minhash.is_linked, versions)):
+                parents[high] = low
+                yield high, low
 
 
 def _unsettled(
@@ -174,8 +213,9 @@ def _unsettled(
     A bucket with more than a block of outsiders would need tiles in proportion to their square.
     It is first rid of the members that provably link with no other component.
     """
-    mixed = _mixed_buckets(_with_roots(members.drop("pivot"), roots))
-    mixed = snapshot(splittable_join(mixed, sets.drop("set_key"), ["id"]), "mixed")
+    rows = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("rows")
+    rooted = splittable_join(members, _with_roots(sets.select("id", rows), roots), ["id"])
+    mixed = snapshot(splittable_join(_mixed_buckets(rooted), sets.drop("set_key"), ["id"]), "mixed")
     is_crowded = F.col("outsiders") > block_rows
     crowded = mixed.where(is_crowded).drop("main_root", "insiders", "outsiders")
     if crowded.isEmpty():
@@ -185,11 +225,11 @@ def _unsettled(
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Keep the buckets with several components, counting who is in and outside the largest."""
-    size = F.col("count")
+    """Keep the buckets with several components, with the rows in and outside the largest."""
+    size = F.col("rows")
     buckets = (
         members.groupBy("bucket", "root")
-        .count()
+        .agg(F.sum(size).alias("rows"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct(size, "root"))["root"].alias("main_root"),
@@ -226,65 +266,77 @@ def _within_reach(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
     return hopeful.select(members.columns)
 
 
-def _tile_survivors(members: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
-    """The pairs across a bucket's components that pass the sequential test.
+def _tile_survivors(
+    members: DataFrame, parts: Column, minhash: MinHash, block_rows: int
+) -> DataFrame:
+    """Run the sequential test across the components within each of the `parts` of a bucket.
 
-    Outsiders fill a bucket's first blocks and the largest component the rest. Two blocks make a
-    tile unless both are of that component.
+    Outsiders fill a part's first blocks and the largest component the rest. Two blocks make a tile
+    unless both are of that component.
     """
 
-    def blocks_for(count: str) -> Column:
-        return F.ceil(F.col(count) / block_rows)
-
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for band, alone, tile in zip(batch["band"], batch["alone"], batch["tile"]):
-                high, low = _test_tile(tile.values, band.as_py(), alone.as_py(), minhash)
-                if len(high):
-                    yield pa.record_batch({"high": high, "low": low})
+            for tile, band, alone, rows in zip(*batch.columns):
+                left, right = _test_tile(rows.values, band.as_py(), alone.as_py(), minhash)
+                if len(left):
+                    yield _by_document(tile, rows.values, left, right)
 
-    outer, inner = blocks_for("outsiders"), blocks_for("insiders")
+    outer, inner = (F.ceil(F.col(side) / parts / block_rows) for side in ("outsiders", "insiders"))
     is_inside, scatter = F.col("root") == F.col("main_root"), F.xxhash64("id")
+    part = F.pmod(F.xxhash64("id", "bucket", parts), parts)
     block = F.when(is_inside, outer + F.pmod(scatter, inner)).otherwise(F.pmod(scatter, outer))
-    partners = F.when(is_inside, outer).otherwise(outer + inner)
+    others = F.when(is_inside, outer).otherwise(outer + inner)
+    first, last = F.least("block", "other"), F.greatest("block", "other")
+    place = {"bucket": F.col("bucket"), "part": part, "first": first, "last": last}
     member = F.struct("id", "root", "block", "n_shingles", "signature")
-    first, last = F.least("block", "partner"), F.greatest("block", "partner")
     return (
         members.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .groupBy("bucket", "band", first.alias("first"), last.alias("last"))
-        .agg(F.collect_list(member).alias("tile"))
-        .where(F.size("tile") > 1)
-        .select("band", (F.col("first") == F.col("last")).alias("alone"), "tile")
-        .mapInArrow(test, _PAIR_DDL)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .withColumns(place)
+        .groupBy(*place, "band")
+        .agg(F.collect_list(member).alias("members"))
+        .where(F.size("members") > 1)
+        .select(F.xxhash64(*place), "band", F.col("first") == F.col("last"), "members")
+        .toDF("tile", "band", "alone", "members")
+        .mapInArrow(test, "tile bigint, id bigint, root bigint, partners array<bigint>")
     )
 
 
 def _test_tile(
-    tile: pa.StructArray, band: int, alone: bool, minhash: MinHash
+    members: pa.StructArray, band: int, alone: bool, minhash: MinHash
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Test two blocks against each other, or one `alone` against itself.
+    """The places of the surviving pairs of two blocks, or of one block `alone`.
 
     A pair may share many buckets, and is reported by that of its first equal band only.
     """
     ids, roots, blocks, sizes = (
-        tile.field(name).to_numpy() for name in ("id", "root", "block", "n_shingles")
+        members.field(name).to_numpy() for name in ("id", "root", "block", "n_shingles")
     )
     eligible = (ids[:, None] > ids) & (roots[:, None] != roots)
     left, right = np.nonzero(eligible if alone else eligible & (blocks[:, None] != blocks))
     fits = np.minimum(sizes[left] / sizes[right], sizes[right] / sizes[left]) >= minhash.threshold
-    signatures = minhash.unpack(tile.field("signature").to_pylist())
+    signatures = minhash.unpack(members.field("signature").to_pylist())
     left, right = minhash.survivors(signatures, left[fits], right[fits])
     equal = (signatures[left] == signatures[right]).reshape(-1, minhash.bands, minhash.band_slots)
     here = equal.all(axis=2).argmax(axis=1) == band
-    return ids[left[here]], ids[right[here]]
-
-
-def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add `of_low` and `of_high` from a table of ids and values."""
-    for end in ("low", "high"):
-        pairs = splittable_join(pairs, values.toDF(end, f"of_{end}"), [end])
-    return pairs
+    return left[here], right[here]
+
+
+def _by_document(
+    tile: pa.Scalar, members: pa.StructArray, left: np.ndarray, right: np.ndarray
+) -> pa.RecordBatch:
+    """A row for each member of some pair, with the ids right of it. `left` is in order."""
+    ids, involved = members.field("id"), np.union1d(left, right)
+    offsets = np.append(np.searchsorted(left, involved), len(left)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "tile": pa.repeat(tile, len(involved)),
+            "id": ids.take(involved),
+            "root": members.field("root").take(involved),
+            "partners": pa.ListArray.from_arrays(offsets, ids.take(right)),
+        }
+    )
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """MinHash near-deduplication against brute force, and the sequential test against its promise."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm import near_duplicates, queries, queries_sql
 from starcast.llm.minhash import MinHash
@@ -48,18 +50,34 @@ def test_groups_around_the_threshold_match_brute_force(spark, tmp_path, block_ro
     assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_DOCUMENTS, data_dir)
 
 
-def test_large_groups_and_shared_templates_cost_few_pairs(spark, monkeypatch):
-    tried, confirm = [], near_duplicates._confirmed
-    monkeypatch.setattr(
-        near_duplicates,
-        "_confirmed",
-        lambda pairs, *others: tried.append(pairs.count()) or confirm(pairs, *others),
-    )
+@pytest.fixture
+def sent(monkeypatch):
+    """Counts the rows that are sent to the exact check, and the pairs that they stand for."""
+    totals, confirm = Counter(), near_duplicates._confirmed
+
+    def counting(survivors, *others):
+        rows, pairs = survivors.agg(F.count("*"), F.sum(F.size("partners"))).first()
+        totals.update(rows=rows, pairs=pairs or 0)
+        return confirm(survivors, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return totals
+
+
+def test_loose_cloud_of_copies_is_exact_without_a_row_per_pair(spark, tmp_path, sent):
+    texts = [mutated(words("cloud", 150), n, 3) for n in range(400)]
+    data_dir = write_tables(tmp_path, documents=numbered(texts))
+    groups = queries.near_duplicate_documents(spark, data_dir)
+    assert_matches_sql(groups, queries_sql.NEAR_DUPLICATE_DOCUMENTS, data_dir)
+    assert sent["rows"] < sent["pairs"] / 2
+
+
+def test_large_groups_and_shared_templates_cost_few_pairs(spark, sent):
     texts = [mutated(words("copied", 200), n, 1) for n in range(600)]
     texts += [f"{prose('template', 104)} {prose(n, 20)}" for n in range(600)]
     groups = near_duplicate_groups(documents(spark, enumerate(texts)), block_rows=32)
     assert_rows(groups.select("doc_id", "component_id"), [(n, n * (n >= 600)) for n in range(1200)])
-    assert sum(tried) < 8 * len(texts)
+    assert sent["pairs"] < 8 * len(texts)
 
 
 def test_odd_rows_have_their_documented_results(spark):
