@@ -175,10 +175,11 @@ FORMATS = (
         write=_write_ssn,
     ),
     _north_american_phone(),
-    # Other phone numbers have 8 to 15 digits. The first three, which hold the country code, stay.
+    # Any other number with a plus has 8 to 15 digits, of which three stay for the country code.
+    # That includes +1 with an area code that is not in use.
     PersonalFormat(
         "phone",
-        _number(r"\+[2-9](?:[ -]?\d){7,14}"),
+        _number(r"\+(?:[2-9]|1(?=[ (-]{0,2}[01]))(?:[ ()-]{0,2}\d){7,14}"),
         read=lambda match: _inner_digits(match, 3),
         radices=lambda match: _decimal(_inner_digits(match, 3)),
         write=_with_last_digits,

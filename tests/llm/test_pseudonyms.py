@@ -18,7 +18,10 @@ from tests.llm.corpus import assert_clashes_survive, documents, prose
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"],
     "ssn": ["001-01-0001", "665-99-9999", "667-10-1000", "899-45-6789"],
-    "phone": ["+1 (212) 555-0123", "212.555.0123", "+12125550123", "+44 20 7946 0958"],
+    "phone": [
+        *("+1 (212) 555-0123", "212.555.0123", "+12125550123"),
+        *("+44 20 7946 0958", "+49 (30) 23125-000", "+1 (139) 555-0123"),
+    ],
     "ip": ["192.0.2.1", "0.0.0.0", "255.255.255.255"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
     "email": ["Jo.Doe42@mail.example.com", "jo.doe42@mail.example.com"],
