@@ -1,6 +1,7 @@
 """The session and the data folders that the tests share."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -57,6 +58,26 @@ def settings(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def losing_shuffles(spark, settings):
+    """Make the scheduler forget all shuffle output, at growing intervals so that work finishes."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scheduler, done = spark._jsc.sc().dagScheduler(), threading.Event()
+    host = spark._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def lose_repeatedly():
+        pause = 0.5
+        while not done.wait(pause):
+            scheduler.workerRemoved("worker", host, "lost for the test")
+            pause *= 1.2
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    done.set()
+    thread.join()
+
+
 def _data_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

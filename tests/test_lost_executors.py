@@ -1,7 +1,5 @@
 """Results stay exact while shuffle output keeps disappearing, as it does with lost executors."""
 
-import threading
-
 import pytest
 
 from starcast.plans.catalog import named_queries
@@ -9,26 +7,6 @@ from tests.compare import assert_matches_sql
 from tests.test_named_queries import STATEMENTS
 
 
-@pytest.fixture
-def losing_shuffles(spark, settings):
-    """Make the scheduler forget all shuffle output, at growing intervals so that work finishes."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    scheduler, done = spark._jsc.sc().dagScheduler(), threading.Event()
-    host = spark._jsc.sc().env().blockManager().blockManagerId().host()
-
-    def lose_repeatedly():
-        pause = 0.5
-        while not done.wait(pause):
-            scheduler.workerRemoved("worker", host, "lost for the test")
-            pause *= 1.2
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_shuffles")
 @pytest.mark.parametrize("name", ["item_cf_job", "rating_history_features"])
 def test_queries_that_number_rows_survive_recomputation(spark, odd_dir, name):
