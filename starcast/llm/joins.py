@@ -8,14 +8,20 @@ from starcast.operators.skew import free_name, lookup_join
 BROADCAST_BYTES = 16 * 2**20
 
 
-def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    key: Column,
+    results: DataFrame,
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
     """Join each row to the result whose first column equals `key`.
 
     The other columns of `results` are added, in place of any of the same name. Results that measure
-    at most `BROADCAST_BYTES` are broadcast, which spares the texts a shuffle. Larger ones take a
+    at most `broadcast_bytes` are broadcast, which spares the texts a shuffle. Larger ones take a
     shuffled join whose hot keys are split.
     """
     name = free_name("_key", rows, results)
     added = results.columns[1:]
     keyed = rows.withColumn(name, key).drop(*added)
-    return lookup_join(keyed, results.toDF(name, *added), [name], BROADCAST_BYTES, how).drop(name)
+    return lookup_join(keyed, results.toDF(name, *added), [name], broadcast_bytes, how).drop(name)

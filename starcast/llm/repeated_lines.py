@@ -117,7 +117,9 @@ class LineRuns:
             "n_dropped": F.when(untouched, 0).otherwise(F.size(dropped)).cast("long"),
             "text": F.when(untouched, F.col("text")).otherwise(stripped),
         }
-        return attach(docs, fingerprint("text"), places).withColumns(results).drop(dropped)
+        # Most documents lose some line, so this table is as long as the corpus and never broadcast.
+        marked = attach(docs, fingerprint("text"), places, broadcast_bytes=0)
+        return marked.withColumns(results).drop(dropped)
 
     def _add_counts(self, counts: DataFrame, batch: int) -> None:
         """Merge-anti-join a batch with the frequent keys, and write what is left as a run."""
