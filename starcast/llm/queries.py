@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import mixing
 from starcast.llm.chat import ChatTemplate, prefix_examples, trainable_text
-from starcast.llm.columns import or_empty, word_count
+from starcast.llm.columns import let, or_empty, word_count
 from starcast.llm.decontamination import count_words, find_contamination
 from starcast.llm.embedding_duplicates import embedding_groups
 from starcast.llm.near_duplicates import near_duplicate_groups
@@ -113,13 +113,20 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and digest what can be read back from those alone."""
     template = ChatTemplate()
+
+    def digest(read: Column) -> Column:
+        lines = F.transform(read, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+        return F.struct(
+            F.size(read).cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        )
+
     examples = prefix_examples(turns, template, keep_unanswered=True).select(
         "conv_id",
-        F.when(F.col("is_whole"), template.parse(F.col("text"))).alias("turns"),
+        F.when(F.col("is_whole"), let(template.parse(F.col("text")), digest)).alias("turns"),
         F.struct("n_turns", trainable_text(template).alias("text")).alias("reply"),
         F.length("text").alias("chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return (
         examples.groupBy("conv_id")
         .agg(
@@ -130,8 +137,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         )
         .select(
             "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            "turns.*",
             F.length("loss").cast("long").alias("loss_chars"),
             F.sha2("loss", 256).alias("loss_sha256"),
             "formatted_chars",
