@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from starcast.llm.arrays import MIXER, Tally, distinct
 from starcast.llm.columns import or_empty
 from starcast.llm.joins import attach
-from starcast.sources.scratch import measured_snapshot, scratch_scope, snapshot
+from starcast.sources.scratch import scratch_scope, snapshot, temporary_snapshot
 
 # Texts that score at least this are rejected.
 THRESHOLD = 0.3
@@ -33,7 +33,7 @@ _TABLE_NGRAMS = 2**20
 _SCREEN_BITS = 22
 
 # In every iteration each partition of the features sends a whole gradient, so it should be large.
-_PARTITION_BYTES = 64 * 2**20
+_PARTITION_ENTRIES = 2**24
 
 
 @dataclass(frozen=True)
@@ -121,19 +121,19 @@ def fit_toxicity(
     the toxic rows over one more than all rows.
     """
     label = F.col("toxic").cast("double")
+    examples = examples.select(or_empty("text").alias("text"), label.alias("label"))
     with scratch_scope(examples.sparkSession):
-        examples = examples.select(or_empty("text").alias("text"), label.alias("label"))
-        examples = snapshot(examples.where(F.col("label").isin(0, 1)), "examples")
-        counts = snapshot(_ngram_counts(examples, settings), "ngram-counts")
-        bayes = _naive_bayes(counts, settings)
-        rows, toxic = examples.agg(F.count("*"), F.sum("label")).first()
-        if not len(bayes.ngrams):
-            prior = math.log(toxic / (rows + 1 - toxic)) if toxic else -math.inf
-            return replace(bayes, intercept=prior)
-        features, size = measured_snapshot(_scaled_features(examples, bayes), "features")
+        with temporary_snapshot(examples.where(F.col("label").isin(0, 1)), "examples") as stored:
+            rows, toxic = stored.agg(F.count("*"), F.sum("label")).first()
+            with temporary_snapshot(_ngram_counts(stored, settings), "ngram-counts") as counts:
+                bayes, entries = _naive_bayes(counts, settings)
+            if not entries:
+                prior = math.log(toxic / (rows + 1 - toxic)) if toxic else -math.inf
+                return replace(bayes, intercept=prior)
+            features = snapshot(_scaled_features(stored, bayes), "features")
         regression = LogisticRegression(
             regParam=settings.penalty / rows, standardization=False, maxIter=settings.max_iterations
-        ).fit(features.coalesce(math.ceil(size / _PARTITION_BYTES)))
+        ).fit(features.coalesce(math.ceil(entries / _PARTITION_ENTRIES)))
     weights = bayes.weights * regression.coefficients.toArray()
     return replace(bayes, weights=weights, intercept=regression.intercept)
 
@@ -170,15 +170,15 @@ def _ngram_counts(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     return partial_counts.groupBy("ngram").agg(*sums)
 
 
-def _naive_bayes(counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
-    """The telling n-grams, weighted by their log-count ratios.
+def _naive_bayes(counts: DataFrame, settings: ToxicitySettings) -> tuple[ToxicityModel, int]:
+    """The telling n-grams, weighted by their log-count ratios, and the sum of their counts.
 
     Two pseudo-counts are shared by the size of the classes, so a rare n-gram's ratio tends to 0
     however rare the toxic class is.
     """
     clean_total, toxic_total = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not (clean_total and toxic_total):
-        return ToxicityModel(settings, np.zeros(0, np.int64), np.zeros(0), 0.0)
+        return ToxicityModel(settings, np.zeros(0, np.int64), np.zeros(0), 0.0), 0
     clean, toxic = F.col("clean"), F.col("toxic")
     share = toxic_total / (clean_total + toxic_total)
 
@@ -191,11 +191,12 @@ def _naive_bayes(counts: DataFrame, settings: ToxicitySettings) -> ToxicityModel
         counts.where(evidence >= settings.min_evidence)
         .orderBy(evidence.desc(), "ngram")
         .limit(settings.max_features)
-        .select("ngram", ratio.alias("ratio"))
+        .select("ngram", ratio.alias("ratio"), (clean + toxic).alias("texts"))
         .toArrow()
         .sort_by("ngram")
     )
-    return ToxicityModel(settings, chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy(), 0.0)
+    ngrams, ratios, texts = (column.to_numpy() for column in chosen.columns)
+    return ToxicityModel(settings, ngrams, ratios, 0.0), int(texts.sum())
 
 
 def _scaled_features(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:
