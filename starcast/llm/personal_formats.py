@@ -19,6 +19,23 @@ _FIRST_DAY = datetime.date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 _YEAR = r"(?:19|20)\d\d"
 
+# The countries whose international bank account numbers (ISO 13616) have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+
 
 @dataclass(frozen=True)
 class PersonalFormat:
@@ -87,6 +104,34 @@ def _write_ssn(_: Column, symbols: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, symbols[1] + 1, symbols[2] + 1)
 
 
+def _iban() -> PersonalFormat:
+    """The country and any letters stay, and the two check digits are computed anew."""
+
+    def check_digits(account: Column) -> Column:
+        def append(rest: Column, symbol: Column) -> Column:
+            return F.concat(rest.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+        rotated = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 2), F.lit("00"))
+        symbols = F.regexp_extract_all(rotated, F.lit(r"\w"), 0)
+        return F.format_string("%02d", 98 - F.aggregate(symbols, F.lit(0), append))
+
+    def read(match: Column) -> Column:
+        return F.when(F.substring(match, 3, 2) == check_digits(match), _inner_digits(match, 2))
+
+    def write(match: Column, symbols: Column) -> Column:
+        unchecked = _with_last_digits(match, symbols)
+        return let(unchecked, lambda account: F.overlay(account, check_digits(account), 3))
+
+    layouts = "|".join(
+        rf"(?:{countries})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    pattern = rf"(?=[A-Z][A-Z]\d)(?<![0-9A-Za-z])(?:{layouts})(?![0-9A-Za-z]|\.\d)"
+    return PersonalFormat(
+        "iban", pattern, read, lambda match: _decimal(_inner_digits(match, 2)), write
+    )
+
+
 def _north_american_phone() -> PersonalFormat:
     """The area code and the exchange start with 2 to 9."""
     lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
@@ -158,6 +203,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # Where several formats match at the same place, the first counts.
 FORMATS = (
     _email(),
+    _iban(),
     # A payment card passes the Luhn check, and keeps the digit that names its network.
     PersonalFormat(
         "card",

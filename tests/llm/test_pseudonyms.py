@@ -17,6 +17,10 @@ from tests.llm.corpus import assert_clashes_survive, documents, prose
 
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4222222222222"],
+    "iban": [
+        *("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO9386011117947"),
+        *("GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"),
+    ],
     "ssn": ["001-01-0001", "665-99-9999", "667-10-1000", "899-45-6789"],
     "phone": [
         *("+1 (212) 555-0123", "212.555.0123", "+12125550123"),
@@ -29,6 +33,7 @@ VALUES = {
 LOOKALIKES = [
     *("4111111111111112", "x4111111111111111", "0.4111111111111111", "666-12-3456", "123-00-4567"),
     *("112-555-0123", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "13/13/2020", "in 1999, 42 @ 7"),
+    *("DE88370400440532013000", "DE8937040044053201300", "XDE89370400440532013000"),
 ]
 
 
@@ -46,6 +51,11 @@ def is_card(text: str) -> bool:
     return text[0] in "23456" and sum(term // 10 + term % 10 for term in terms) % 10 == 0
 
 
+def is_iban(text: str) -> bool:
+    rotated = (text[4:] + text[:4]).replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97 == 1
+
+
 def shape(text: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
 
@@ -63,6 +73,8 @@ def test_pseudonyms_are_valid_linked_and_keyed(spark):
     assert len(set(map(datetime.datetime.strptime, new["date"], layouts))) == 1
     assert len({digits(phone)[-10:] for phone in new["phone"][:3]}) == 1
     assert digits(new["card"][0]) == digits(new["card"][1])
+    assert all(map(is_iban, new["iban"])) and digits(new["iban"][0]) == digits(new["iban"][1])
+    assert [account[:2] for account in new["iban"]] == ["DE", "DE", "NO", "GB", "FR"]
     assert new["email"][0].lower() == new["email"][1]
 
 
