@@ -73,6 +73,9 @@ def prefix_examples(
     `keep_unanswered`, a conversation that does not end in a reply gets one more example that holds
     all of it and has an empty range.
 
+    The examples of a very long conversation are built by several tasks and marked `is_spread`. The
+    others stay with their conversation, so grouping them by `conv_id` takes no further shuffle.
+
     Rows are ordered by turn, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows without an id are one conversation. Nothing is
     truncated, so a conversation has to fit in a row, as its last example does. Other columns are
@@ -87,8 +90,10 @@ def prefix_examples(
         .withColumn("cuts", F.slice("cuts", F.col("start"), _EXAMPLES_PER_TASK))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "start")
         .drop("start")
+        .withColumn("is_spread", F.lit(True))
     )
-    cuts = conversations.where(~is_long).union(spread).select("conv_id", "whole", F.inline("cuts"))
+    together = conversations.where(~is_long).withColumn("is_spread", F.lit(False))
+    cuts = together.union(spread).select("conv_id", "whole", "is_spread", F.inline("cuts"))
     loss_end = F.col("end") - len(template.closing)
     return cuts.select(
         "conv_id",
@@ -97,6 +102,7 @@ def prefix_examples(
         (loss_end - F.coalesce("reply_chars", F.lit(0))).alias("loss_start"),
         loss_end.alias("loss_end"),
         "is_whole",
+        "is_spread",
     )
 
 

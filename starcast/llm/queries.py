@@ -123,10 +123,29 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     examples = prefix_examples(turns, template, keep_unanswered=True).select(
         "conv_id",
+        "is_spread",
         F.when(F.col("is_whole"), let(template.parse(F.col("text")), digest)).alias("turns"),
         F.struct("n_turns", trainable_text(template).alias("text")).alias("reply"),
         F.length("text").alias("chars"),
     )
+    # Digested apart, only the few conversations that were spread need a shuffle to come together.
+    together, spread = examples.where("NOT is_spread"), examples.where("is_spread")
+    return _by_conversation(together).union(_by_conversation(spread))
+
+
+def source_rates(docs: DataFrame, size: Column) -> DataFrame:
+    """The rates at which the sources, weighing 5, 2 and 1 in turn, refill the corpus's own size."""
+    weighted = mixing.with_cyclic_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
+    return mixing.repetition_rates(snapshot(weighted, "weights"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier of a folder's labelled documents, without the held-out quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
+
+
+def _by_conversation(examples: DataFrame) -> DataFrame:
     return (
         examples.groupBy("conv_id")
         .agg(
@@ -146,17 +165,5 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def source_rates(docs: DataFrame, size: Column) -> DataFrame:
-    """The rates at which the sources, weighing 5, 2 and 1 in turn, refill the corpus's own size."""
-    weighted = mixing.with_cyclic_weights(mixing.source_sizes(docs, size), SOURCE_WEIGHTS)
-    return mixing.repetition_rates(snapshot(weighted, "weights"))
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier of a folder's labelled documents, without the held-out quarter."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
-
-
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -64,5 +64,13 @@ def test_odd_rows_have_their_documented_results(spark):
     )
 
 
+def test_only_long_conversations_are_spread_and_the_rest_regroup_without_a_shuffle(spark):
+    rows = [(length, turn, "assistant", "ok") for length in (3, 200) for turn in range(length)]
+    examples = prefix_examples(turns_of(spark, rows))
+    assert_rows(examples.groupBy("conv_id", "is_spread").count(), [(3, False, 3), (200, True, 200)])
+    regrouped = examples.where("NOT is_spread").groupBy("conv_id").agg(F.max("text"))
+    assert regrouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_empty_table_gives_no_rows(spark):
     assert chat_digests(turns_of(spark, [])).count() == 0
