@@ -2,7 +2,7 @@
 
 The method is that of Wang and Manning (ACL 2012). A feature says whether a text has an n-gram at
 all, so one insult weighs as much in a long text as in a short one. Counting, fitting and scoring
-all run on the executors, over every labelled row; only the chosen n-grams are gathered.
+all run on the executors; only the chosen n-grams are gathered.
 """
 
 import math
@@ -20,17 +20,22 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from starcast.llm.arrays import MIXER, Tally, distinct
-from starcast.llm.columns import or_empty
+from starcast.llm.columns import or_empty, uniform_hash
 from starcast.llm.joins import attach
+from starcast.operators.skew import splittable_join
 from starcast.sources.scratch import scratch_scope, snapshot, temporary_snapshot
 
 # Texts that score at least this are rejected.
 THRESHOLD = 0.3
 
+# By default a classifier learns from at most so many labelled documents.
+MAX_EXAMPLES = 50_000
+
 _CHARS_AT_ONCE = 4096
 _TEXTS_AT_ONCE = 128
 _TABLE_NGRAMS = 2**20
 _SCREEN_BITS = 22
+_SPARE_DRAWS = 100
 
 # In every iteration each partition of the features sends a whole gradient, so it should be large.
 _PARTITION_ENTRIES = 2**24
@@ -101,13 +106,22 @@ class ToxicityModel:
         return screen
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `text` and the `toxic` label of each labelled document.
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_examples: int | None = MAX_EXAMPLES
+) -> DataFrame:
+    """The whole `text` and the `toxic` label of up to `max_examples` labelled documents.
+
+    The sample is uniform and depends on the ids alone. It is small enough to broadcast, so finding
+    its texts never shuffles the corpus. `None` takes every labelled document.
 
-    A label is 0 or 1; others and null ids are ignored. Of an id's differing labels, 1 counts.
+    A label is 0 or 1; others, null ids and ids without a document are ignored. Of an id's differing
+    labels, 1 counts. Rows that share an id are one document, and each gives an example.
     """
     doc_id, toxic = F.col("doc_id").cast("long"), F.col("toxic").cast("double")
     verdicts = labels.where(toxic.isin(0, 1)).groupBy(doc_id).agg(F.max(toxic).alias("toxic"))
+    if max_examples is not None:
+        usable = splittable_join(verdicts, docs.select(doc_id), ["doc_id"], "left_semi")
+        verdicts = _sample(snapshot(usable, "labels"), max_examples)
     return attach(docs.select("doc_id", "text"), doc_id, verdicts, "inner").drop("doc_id")
 
 
@@ -143,6 +157,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The `size` rows with the lowest draws. Only about twice as many have to be sorted."""
+    draw = uniform_hash(F.lit("example"), F.col("doc_id"))
+    likely = labels.where(draw * labels.count() < 2 * size + _SPARE_DRAWS)
+    return likely.orderBy(draw, "doc_id").limit(size)
+
+
 def _ngram_counts(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """In how many `clean` and `toxic` texts each n-gram occurs.
 

@@ -75,6 +75,17 @@ def test_odd_labels_are_resolved(spark):
     assert_rows(labelled_texts(docs, labels), [("a", 1.0), ("e", 0.0)])
 
 
+def test_examples_are_a_bounded_repeatable_sample_of_the_documents_at_hand(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(30_000).selectExpr("id AS doc_id", "int(id < 600) AS toxic")
+    sample = labelled_texts(docs, labels, max_examples=500).collect()
+    assert len(set(sample)) == 500
+    assert all(row.toxic == (int(row.text) < 600) for row in sample)
+    assert 70 <= sum(row.toxic for row in sample) <= 130
+    assert_rows(labelled_texts(docs.repartition(5), labels.repartition(3), 500), sample)
+    assert [labelled_texts(docs, labels, bound).count() for bound in (3000, None)] == [3000] * 2
+
+
 def test_every_ngram_of_a_long_text_has_its_own_hash():
     text = prose(0, 5000)
     spaced = f" {text} "
