@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starcast.llm.columns import let, uniform_hash
 from starcast.llm.joins import attach
-from starcast.operators.skew import free_name
+from starcast.operators.skew import free_name, running_totals
 from starcast.session import shuffle_partitions
 from starcast.sources.outputs import publishing
+from starcast.sources.scratch import snapshot
 
 _SLICES_PER_TASK = 16
 
@@ -43,11 +44,14 @@ def assign_shards(
     key: str = "doc_id",
     tiebreak: Sequence[str] = (),
     seed: int = 0,
+    slice_rows: int = 250_000,
 ) -> DataFrame:
     """Add each row's `shard`, and its `slot` there: gapless from 0, in a repeatable shuffled order.
 
     No task numbers a whole shard. The order is that of a hash, whose leading bits cut each shard
-    into slices; a slice is numbered from the count of the slices before it.
+    into slices; a slice is numbered from the count of the slices before it. One with more than
+    `slice_rows` rows, as copies of a record can make it, is numbered by several tasks. The result
+    does not depend on that limit.
 
     Rows with equal or null keys share a shard and get a slot each. The `tiebreak` columns order
     them and spread them over the slices; rows that are equal in those too take adjacent slots in
@@ -63,14 +67,34 @@ def assign_shards(
         piece, F.col("shard").cast("long") * 2**bits + F.shiftrightunsigned(order, 64 - bits)
     )
     rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(piece))
-    starts = sliced.groupBy("shard", piece).count()
-    starts = starts.select(piece, (rows_so_far - F.col("count")).alias(start))
+    counts = sliced.groupBy("shard", piece).count()
+    starts = snapshot(counts.withColumn(start, rows_so_far - F.col("count")), "slice-starts")
+
+    def rows_of(chosen: Column) -> DataFrame:
+        return attach(sliced, F.col(piece), starts.where(chosen).select(piece, start), "inner")
+
+    is_crowded = F.col("count") > slice_rows
     place = F.row_number().over(Window.partitionBy(piece).orderBy(order, key))
-    numbered = attach(sliced, F.col(piece), starts).withColumn("slot", F.col(start) + place - 1)
-    return numbered.drop(order, piece, start)
+    numbered = rows_of(~is_crowded).withColumn("slot", place - 1)
+    if not starts.where(is_crowded).isEmpty():
+        numbered = numbered.union(_number_in_ranges(rows_of(is_crowded), piece, [order, key]))
+    return numbered.withColumn("slot", F.col(start) + F.col("slot")).drop(order, piece, start)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Publish the result of `assign_shards` as a Parquet folder per shard, files in slot order."""
     with publishing(assigned.sparkSession, path) as staged:
         assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(staged)
+
+
+def _number_in_ranges(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Set `slot` to each row's place in its group, however many rows tie in `order`.
+
+    Serial numbers let a range end among equal rows. They are stored before the shuffle, so that a
+    retried task sends each row the same way.
+    """
+    rank = F.struct(*order, F.monotonically_increasing_id().alias(free_name("serial", rows)))
+    packed = snapshot(rows.select(group, rank, F.struct("*")).toDF("group", "rank", "row"), "ties")
+    place = free_name("_place", rows)
+    placed = running_totals(packed, ["group"], ["rank"], {place: F.lit(1)})
+    return placed.select("row.*", place).withColumn("slot", F.col(place)).drop(place)

@@ -49,10 +49,22 @@ def test_slots_do_not_depend_on_the_partitioning(spark, settings):
     assert_gapless(expected)
 
 
-def test_odd_rows_get_a_slot_each(spark):
+def test_copies_of_one_record_are_numbered_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(spark, [(7, "copy")] * 2000 + [(key, "other") for key in range(1000)])
+    expected = assign_shards(docs, [1, 3], tiebreak=["text"])
+    split = assign_shards(docs, [1, 3], tiebreak=["text"], slice_rows=100)
+    assert split.dtypes == expected.dtypes
+    rows = split.withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in rows], expected)
+    assert max(Counter(row.task for row in rows).values()) < 500
+
+
+@pytest.mark.parametrize("slice_rows", [1, 100])
+def test_odd_rows_get_a_slot_each(spark, slice_rows):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, None), (None, ""), (2, prose(0, 200_000))]
     docs = documents(spark, rows).withColumns({"SHARD": F.lit("x"), "slot": F.lit("y")})
-    assigned = assign_shards(docs, [1] * 4, tiebreak=["text"]).collect()
+    assigned = assign_shards(docs, [1] * 4, tiebreak=["text"], slice_rows=slice_rows).collect()
     assert_rows([row[:2] for row in assigned], rows)
     assert len({(row.doc_id, row.shard) for row in assigned}) == 3
     assert_gapless(assigned)
