@@ -5,8 +5,6 @@ works on all that the stage before it kept. All but the last return their input'
 ones included. Every stage reads whole texts and turns an empty table into an empty table.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.llm.columns import word_count
@@ -71,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = final_snapshot(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stage's table is removed once the next one is complete, so only the last stays.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return final_snapshot(spark, lambda: stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
