@@ -7,11 +7,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import lookup_join
+from starcast.operators.skew import listing_join
 from starcast.session import shuffle_partitions
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# The files' headers are listed without being stored if they are sure to fit in so many bytes.
+_HEADER_BYTES = 16 * 2**20
+_ROW_OVERHEAD = 128
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -30,15 +34,18 @@ class Replay:
         """Plan the parts of a lines table."""
         slices = max(shuffle_partitions(lines.sparkSession), 2)
         shares = F.expr(f"array({', '.join(str(step / slices) for step in range(1, slices))})")
-        cuts, has_line_breaks = lines.agg(
+        cuts, has_line_breaks, widest = lines.agg(
             F.percentile_approx(F.col("line_id").cast("double"), shares, 10 * slices),
             F.bool_or(F.col("line").contains("\n") | F.col("line").contains("\r")),
+            F.max(F.octet_length("file_name") + F.octet_length("line")),
         ).first()
         edges = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
         sliced = Bucketizer(splits=edges, inputCol="line_id", outputCol="slice").transform(lines)
         if has_headers:
             first = F.min(F.struct("line_id", "line")).alias("header")
-            sliced = lookup_join(sliced, lines.groupBy("file_name").agg(first), ["file_name"])
+            headers = lines.groupBy("file_name").agg(first)
+            fitting = _HEADER_BYTES // ((widest or 0) + _ROW_OVERHEAD)
+            sliced = listing_join(sliced, headers, ["file_name"], fitting)
         else:
             sliced = sliced.withColumn("header", F.struct("line_id", F.lit("").alias("line")))
         by_id = Window.partitionBy("slice").orderBy("line_id")
