@@ -100,6 +100,16 @@ class NeighborhoodModel:
         similarity = item_similarity(sample_active_users(matrix, per_user), min_support)
         return cls(matrix, snapshot(similarity, "similarity"))
 
+    @classmethod
+    def fit_and_score(
+        cls, matrix: RatingMatrix, pairs: DataFrame, rules: NeighborRules = BLEND_RULES
+    ) -> DataFrame:
+        """`score` pairs by a model `only_for` them, looking their ids up once for both steps."""
+        known = _look_up(matrix, pairs)
+        similarity = item_similarity(matrix.cells, rules.min_support, targets=known)
+        model = cls(matrix, snapshot(similarity, "similarity"))
+        return model._score_known(known, pairs.columns, [rules]).drop(*RULE_COLUMNS)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighborhoodModel":
         """Open a model that `save` published."""
@@ -122,24 +132,7 @@ class NeighborhoodModel:
         Neighbours are looked up once for all variants, and once per distinct pair however often
         it is asked for. Variants that differ only in `min_neighbors` share their sums too.
         """
-        filters = [replace(rules, min_neighbors=0) for rules in variants]
-        distinct_filters = list(dict.fromkeys(filters))
-        known = self._look_up(pairs)
-        evidence = (
-            self._similar_rated(known, reduce(or_, (each.matters() for each in distinct_filters)))
-            .groupBy(*KEYS)
-            .agg(F.array(*(each.evidence() for each in distinct_filters)).alias("evidence"))
-        )
-        per_variant = as_rows(
-            asdict(rules) | {"filter": distinct_filters.index(own_filter)}
-            for rules, own_filter in zip(variants, filters)
-        )
-        verdict = _verdict(F.col("evidence")[F.col("filter")])
-        return (
-            splittable_join(known, evidence, KEYS, "left")
-            .select("*", per_variant)
-            .select(*pairs.columns, *RULE_COLUMNS, *verdict, "baseline")
-        )
+        return self._score_known(_look_up(self.matrix, pairs), pairs.columns, variants)
 
     def explain(self, pairs: DataFrame, rules: NeighborRules = BLEND_RULES) -> DataFrame:
         """List each distinct pair's neighbours with their share of the weight.
@@ -148,7 +141,7 @@ class NeighborhoodModel:
         """
         if rules.threshold < 0:
             raise ValueError("neighbours can only be listed for a threshold of 0 or more")
-        known = self._look_up(pairs.select(*PAIR))
+        known = _look_up(self.matrix, pairs.select(*PAIR))
         neighbors = snapshot(self._similar_rated(known, rules.passes()), "neighbors")
         totals = neighbors.groupBy(*KEYS).agg(
             F.sum("similarity").alias("total"), (F.count("*") >= rules.min_neighbors).alias("used")
@@ -157,12 +150,27 @@ class NeighborhoodModel:
         weighed = splittable_join(neighbors, totals, KEYS, "left")
         return self.matrix.with_ids(weighed.select(*neighbors.columns, weight, "used"))
 
-    def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """Store the pairs with their keys, their user's business_count, means and baseline."""
-        users = self.matrix.users.select(USER, USER_KEY, "business_count", "mean_stars")
-        businesses = self.matrix.businesses.select(BUSINESS, BUSINESS_KEY, "mean_stars")
-        known = with_means(pairs, users, businesses).withColumn("baseline", baseline_prediction())
-        return snapshot(known, "pairs")
+    def _score_known(
+        self, known: DataFrame, columns: list[str], variants: Sequence[NeighborRules]
+    ) -> DataFrame:
+        """`score_each` for pairs that were looked up, keeping their own `columns`."""
+        filters = [replace(rules, min_neighbors=0) for rules in variants]
+        distinct_filters = list(dict.fromkeys(filters))
+        evidence = (
+            self._similar_rated(known, reduce(or_, (each.matters() for each in distinct_filters)))
+            .groupBy(*KEYS)
+            .agg(F.array(*(each.evidence() for each in distinct_filters)).alias("evidence"))
+        )
+        per_variant = as_rows(
+            asdict(rules) | {"filter": distinct_filters.index(own_filter)}
+            for rules, own_filter in zip(variants, filters)
+        )
+        verdict = _verdict(F.col("evidence")[F.col("filter")])
+        return (
+            splittable_join(known, evidence, KEYS, "left")
+            .select("*", per_variant)
+            .select(*columns, *RULE_COLUMNS, *verdict, "baseline")
+        )
 
     def _similar_rated(self, known: DataFrame, condition: Column) -> DataFrame:
         """For each distinct pair, the user's businesses whose listed similarity meets a condition.
@@ -186,6 +194,14 @@ class NeighborhoodModel:
         return from_user.unionByName(from_target).select(*columns)
 
 
+def _look_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
+    """Store the pairs with their keys, their user's business_count, means and baseline."""
+    users = matrix.users.select(USER, USER_KEY, "business_count", "mean_stars")
+    businesses = matrix.businesses.select(BUSINESS, BUSINESS_KEY, "mean_stars")
+    known = with_means(pairs, users, businesses).withColumn("baseline", baseline_prediction())
+    return snapshot(known, "pairs")
+
+
 def _verdict(evidence: Column) -> list[Column]:
     """The route, neighbor_count and prediction of a pair that has its means and `RULE_COLUMNS`."""
     rated = F.when(F.col("business_mean").isNotNull(), F.col("business_count"))

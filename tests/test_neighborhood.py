@@ -127,6 +127,17 @@ def test_scores_equal_the_dense_model(spark, odd_dir, rules):
     assert_rows(scores.select("pair_id", "route", "neighbor_count", "prediction"), expected)
 
 
+def test_model_fitted_for_a_few_pairs_scores_them_as_the_dense_one(spark, odd_dir):
+    data, rules = Inputs(spark, odd_dir), NeighborRules(-0.1, 12, 2)
+    dense = DenseModel(data.ratings().collect(), rules)
+    asked = data.holdout().orderBy("pair_id").take(12)
+    expected = [(row.pair_id, *dense.verdict(*row[1:3])) for row in asked]
+    assert "weighted" in {row[1] for row in expected}
+    pairs = spark.createDataFrame(asked, data.holdout().schema)
+    scores = NeighborhoodModel.fit_and_score(data.matrix(), pairs, rules)
+    assert_rows(scores.select("pair_id", "route", "neighbor_count", "prediction"), expected)
+
+
 def test_threshold_is_strict_and_four_neighbours_are_needed(spark):
     stars = {"a": 5, "b": 1, "c": 3, "d": 3}
     ratings = [("u", *rating) for rating in stars.items()] + [("v", "x", 3), ("v", "y", 3)]
