@@ -46,16 +46,19 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change SQL settings for the length of one test."""
-    changed = []
+    before = {}
 
     def change(values: dict[str, str]) -> None:
         for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
-            changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
