@@ -17,7 +17,7 @@ links would square the work. Instead:
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,13 +25,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import splittable_join, top_per_group
+from starcast.operators.skew import lookup_in, splittable_join, top_per_group
 from starcast.session import shuffle_partitions
 from starcast.sources.scratch import snapshot
 
 # Skipping hubs takes extra passes, which pay off once hubs cause this share of the terms.
 _HUB_SHARE = 0.3
 
+# The links of hubs are broadcast up to this size, and shuffled with the sums beyond it.
+_HUB_BYTES = 64 * 2**20
+
 
 class Measure(NamedTuple):
     """Something that is added up over a pair's vias, as expressions of their x and y.
@@ -70,10 +73,13 @@ class WorkLimits:
         """The block of its via that a target is dealt into."""
         return F.pmod(F.xxhash64(target), self._block_count())
 
+    def is_salted(self) -> Column:
+        """Whether a source has too many links for one task."""
+        return F.col("degree") > self.salt_links
+
     def salt(self) -> Column:
-        """Spreads the stripes of a source with many links; null for the other sources."""
-        salts = F.ceil(F.col("degree") / self.salt_links)
-        return F.when(salts > 1, F.pmod(F.xxhash64("via", "block"), salts))
+        """Spreads the stripes of a source with many links."""
+        return F.pmod(F.xxhash64("via", "block"), F.ceil(F.col("degree") / self.salt_links))
 
     def task_count(self, spark: SparkSession, work: float) -> int:
         """How many tasks share the summing of `work` terms: at least enough to keep cores busy."""
@@ -137,20 +143,28 @@ def _overlap_sums(
     terms = {"overlap": Measure.sum(F.lit(1)), **terms}
     width, is_hub = F.col("width").cast("double"), F.col("width") > limits.hub_width
     wanted = sources.where("wanted")
-    work, hub_work = wanted.agg(F.sum(width), F.sum(F.when(is_hub, width))).fillna(0).first()
+    shares = (F.sum(F.when(part, width)) for part in (F.lit(True), is_hub, limits.is_salted()))
+    work, hub_work, salted_work = wanted.agg(*shares).fillna(0).first()
+    add_up = partial(_add_up, salted_work=salted_work, terms=terms, limits=limits)
     if min_overlap <= 1 or hub_work <= _HUB_SHARE * work:
         links = sources.withColumns({"walked": F.col("wanted"), "needed": F.lit(min_overlap)})
-        return _add_up(stripes(links), terms, work, limits)
+        return add_up(stripes(links), work)
 
     skipped = snapshot(_widest(wanted.where(is_hub), min_overlap - 1), "skipped-hubs")
     saved_work, most_hubs = skipped.agg(F.sum(width), F.max(F.size("hubs"))).first()
-    skipped = skipped.drop("width")
-    links = _without_hubs(sources, skipped, min_overlap)
-    sums = _add_up(stripes(links), terms, work - saved_work, limits)
-    sums = splittable_join(sums, skipped, ["source"], "left")
+    # A source's hubs travel with its stripes, so its sums are finished in the task that made them.
+    hubs = {
+        f"hub_{part}_{place}": F.get("hubs", place)[part]
+        for place in range(most_hubs)
+        for part in ("via", "x")
+    }
+    links = _without_hubs(sources, skipped.drop("width"), min_overlap).withColumns(hubs)
+    sums = add_up(stripes(links.drop("hubs")), work - saved_work, carried=list(hubs))
+    hub_links = targets.where(is_hub).select("target", "via", "y")
+    look_up = lookup_in(hub_links, ["target", "via"], _HUB_BYTES)
     for place in range(most_hubs):
-        sums = _add_hub(sums, F.get("hubs", place), targets.where(is_hub), terms)
-    return sums.where(F.col("overlap") >= min_overlap).drop("hubs")
+        sums = _add_hub(sums, place, look_up, terms)
+    return sums.where(F.col("overlap") >= min_overlap).drop(*hubs)
 
 
 def _widest(links: DataFrame, count: int) -> DataFrame:
@@ -169,15 +183,17 @@ def _without_hubs(links: DataFrame, skipped: DataFrame, min_overlap: int) -> Dat
         "walked": F.col("wanted") & ~F.array_contains(hubs, F.col("via")),
         "needed": min_overlap - F.size(hubs),
     }
-    return splittable_join(links, skipped, ["source"], "left").withColumns(marks).drop("hubs")
+    return splittable_join(links, skipped, ["source"], "left").withColumns(marks)
 
 
 def _add_hub(
-    sums: DataFrame, hub: Column, targets: DataFrame, terms: dict[str, Measure]
+    sums: DataFrame,
+    place: int,
+    look_up: Callable[[DataFrame], DataFrame],
+    terms: dict[str, Measure],
 ) -> DataFrame:
     """Add the terms of one hub that the source skipped, where that hub links to the target too."""
-    probes = sums.withColumns({"via": hub["via"], "x": hub["x"]})
-    found = splittable_join(probes, targets.select("target", "via", "y"), ["target", "via"], "left")
+    found = look_up(sums.withColumns({part: F.col(f"hub_{part}_{place}") for part in ("via", "x")}))
     linked = F.col("y").isNotNull()
     added = {
         name: F.when(linked, term.with_via(F.col(name))).otherwise(F.col(name))
@@ -221,25 +237,39 @@ def _joined_stripes(links: DataFrame, targets: DataFrame, limits: WorkLimits) ->
 
 
 def _add_up(
-    stripes: DataFrame, terms: dict[str, Measure], work: float, limits: WorkLimits
+    stripes: DataFrame,
+    work: float,
+    salted_work: float,
+    terms: dict[str, Measure],
+    limits: WorkLimits,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the terms of all stripes, keeping the pairs that reach the `needed` overlap.
 
     Taking one source after another keeps the sums that are being updated in the processor's cache.
+    Only the sums of salted sources cross a second shuffle.
+    The `carried` columns, which are the same for all stripes of a source, are passed on.
     """
     enough = F.col("overlap") >= F.col("needed")
-    return (
-        stripes.select("source", limits.salt().alias("salt"), "needed", "x", "targets", "ys")
-        .repartition(limits.task_count(stripes.sparkSession, work), "source", "salt")
-        .sortWithinPartitions("source")
-        .select("*", F.posexplode_outer("targets").alias("place", "target"))
-        .where(F.col("target").isNotNull())
-        .withColumn("y", F.col("ys")[F.col("place")])
-        .groupBy("source", "salt", "needed", "target")
-        .agg(*(term.of_vias.alias(name) for name, term in terms.items()))
-        .where(F.col("salt").isNotNull() | enough)
-        .groupBy("source", "needed", "target")
-        .agg(*(term.of_parts(F.col(name)).alias(name) for name, term in terms.items()))
-        .where(enough)
-        .drop("needed")
-    )
+
+    def sum_by(owner: list[str], part: DataFrame, part_work: float) -> DataFrame:
+        return (
+            part.select(*owner, "needed", *carried, "x", "targets", "ys")
+            .repartition(limits.task_count(stripes.sparkSession, part_work), *owner)
+            .sortWithinPartitions("source")
+            .select("*", F.posexplode_outer("targets").alias("place", "target"))
+            .where(F.col("target").isNotNull())
+            .withColumn("y", F.col("ys")[F.col("place")])
+            .groupBy(*owner, "needed", *carried, "target")
+            .agg(*(term.of_vias.alias(name) for name, term in terms.items()))
+        )
+
+    sums = sum_by(["source"], stripes.where(~limits.is_salted()), work)
+    if salted_work:
+        salted = stripes.where(limits.is_salted()).withColumn("salt", limits.salt())
+        sums = sums.unionByName(
+            sum_by(["source", "salt"], salted, min(work, salted_work))
+            .groupBy("source", "needed", *carried, "target")
+            .agg(*(term.of_parts(F.col(name)).alias(name) for name, term in terms.items()))
+        )
+    return sums.where(enough).drop("needed")

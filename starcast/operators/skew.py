@@ -1,6 +1,6 @@
 """Joins, running totals and rankings that stay parallel when one key holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,10 +48,17 @@ def lookup_join(
 
     The table is measured first. It is broadcast up to `max_bytes`, and shuffled beyond that.
     """
+    return lookup_in(table, keys, max_bytes, how)(rows)
+
+
+def lookup_in(
+    table: DataFrame, keys: Sequence[str], max_bytes: int = _BROADCAST_BYTES, how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """A `lookup_join` for use on several sets of rows, which stores and measures the table once."""
     table, size = measured_snapshot(table, "lookup")
     if size <= max_bytes:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return splittable_join(rows, table, keys, how)
+        return lambda rows: rows.join(F.broadcast(table), list(keys), how)
+    return lambda rows: splittable_join(rows, table, keys, how)
 
 
 def listing_join(
