@@ -71,7 +71,7 @@ class RatingMatrix:
         )
         columns = businesses.select(BUSINESS, BUSINESS_KEY, "rater_count")
         rows = users.select(USER, USER_KEY, "business_count", "mean_stars")
-        cells = splittable_join(current, columns, [BUSINESS], "left")
+        cells = lookup_join(current, columns, [BUSINESS], _DICTIONARY_BYTES)
         cells = splittable_join(cells, rows, [USER], "left").select(
             *KEYS,
             "stars",
@@ -96,10 +96,10 @@ class RatingMatrix:
         for name in filter(replacements.get, names):
             key = _KEY_COLUMNS.get(name, name)
             if key == USER_KEY:
-                dictionary = self.users.select(USER_KEY, USER)
+                rows = splittable_join(rows, self.users.select(USER_KEY, USER), [name], "left")
             else:
-                dictionary = self.businesses.select(BUSINESS_KEY, BUSINESS)
-            rows = splittable_join(rows, dictionary.toDF(key, _ID_COLUMNS[key]), [name], "left")
+                known = self.businesses.select(BUSINESS_KEY, BUSINESS).toDF(key, _ID_COLUMNS[key])
+                rows = lookup_join(rows, known, [name], _DICTIONARY_BYTES)
         return rows.select(*(replacements.get(name, name) for name in names))
 
 
