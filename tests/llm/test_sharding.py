@@ -50,6 +50,7 @@ def test_slots_do_not_depend_on_the_partitioning(spark, settings):
 
 
 def test_copies_of_one_record_are_numbered_by_several_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = documents(spark, [(7, "copy")] * 2000 + [(key, "other") for key in range(1000)])
     expected = assign_shards(docs, [1, 3], tiebreak=["text"])
