@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import clamp
 from starcast.operators.biases import fit_biases
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, USER_KEY, RatingMatrix
-from starcast.operators.skew import splittable_join
+from starcast.operators.skew import lookup_join, splittable_join
 from starcast.schema import BUSINESS, USER
 from starcast.sources.outputs import publish_tables
 from starcast.sources.scratch import snapshot
@@ -54,8 +54,9 @@ class FactorModel:
         user_offset = (F.col("bias") + F.lit(biases.global_mean)).alias("user_offset")
         users = snapshot(biases.users.select(USER_KEY, user_offset), "offsets")
         businesses = biases.businesses.select(BUSINESS_KEY, F.col("bias").alias("business_offset"))
-        cells = splittable_join(matrix.cells, users, [USER_KEY], "left")
-        cells = splittable_join(cells, businesses, [BUSINESS_KEY], "left")
+        cells = lookup_join(matrix.cells, businesses, [BUSINESS_KEY])
+        # Joining by user last stores a user's rows together, so their equations are summed early.
+        cells = splittable_join(cells, users.hint("merge"), [USER_KEY], "left")
         residual = F.col("stars") - F.col("user_offset") - F.col("business_offset")
         residuals = snapshot(cells.select(*KEYS, residual.alias("residual")), "residuals")
 
@@ -127,8 +128,9 @@ def _best_factors(
     factors = F.col(FACTORS)
     terms = [factors[place] * F.col("residual") for place in range(rank)]
     terms += [factors[row] * factors[column] for row, column in zip(rows, columns)]
+    join = lookup_join if key == USER_KEY else splittable_join
     return (
-        splittable_join(residuals, fixed, fixed.columns[:1], "left")
+        join(residuals, fixed, fixed.columns[:1], how="left")
         .groupBy(key)
         .agg(F.array(*map(F.sum, terms)).alias("equations"), F.count("*").alias("count"))
         .select(key, solve("equations", "count").alias(FACTORS))

@@ -14,6 +14,7 @@ from starcast.plans.models import factor_model_scores, factor_recommendations
 from starcast.schema import PAIR, PAIR_DDL
 from tests.brute_force import RATINGS_DDL, plain_rmse
 from tests.compare import assert_rows, sql_frame
+from tests.shuffles import shuffled_by
 
 
 def beside_baseline(scores, data_dir: str) -> pd.DataFrame:
@@ -71,6 +72,15 @@ def test_each_user_solves_the_ridge_regression_of_all_their_unclipped_residuals(
         assert taste == pytest.approx(expected, rel=1e-6)
 
 
+def test_a_round_shuffles_the_ratings_only_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = spark.range(10_000).selectExpr("id", "id % 100", "id div 100", "double(id % 7)")
+    matrix = RatingMatrix.from_history(ratings.toDF("rating_id", *PAIR, "stars"))
+    one = shuffled_by(spark, lambda: FactorModel.fit(matrix, FactorSettings(iterations=1)))
+    two = shuffled_by(spark, lambda: FactorModel.fit(matrix, FactorSettings(iterations=2)))
+    assert two.rows - one.rows < 15_000
+
+
 def test_unknown_ids_keep_their_cold_start_prediction(spark, odd_dir):
     both = beside_baseline(factor_model_scores(spark, odd_dir), odd_dir)
     known = both.u.notna() & both.b.notna()
