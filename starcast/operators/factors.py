@@ -1,6 +1,8 @@
 """A low-rank taste model, which also reaches pairs that have too few neighbours."""
 
+import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,14 +11,24 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
 from starcast.operators.biases import fit_biases
+from starcast.operators.homes import alone_if_homeless, homes, regions
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, USER_KEY, RatingMatrix
-from starcast.operators.skew import lookup_join, splittable_join
+from starcast.operators.ridge import ridge_solutions, with_own_solutions
+from starcast.operators.skew import BROADCAST_BYTES, lookup_join, splittable_join
 from starcast.schema import BUSINESS, USER
+from starcast.session import busy_tasks
 from starcast.sources.outputs import publish_tables
-from starcast.sources.scratch import snapshot
+from starcast.sources.scratch import measured_snapshot, snapshot
 
 FACTORS = "factors"
 
+# The residuals of a user with up to this many ratings are stored as arrays in a single row.
+_LIST_LENGTH = 4096
+
+# About how many ratings a home holds at most, and a stored file of such rows.
+_HOME_RATINGS = 100_000
+_FILE_RATINGS = 4_000_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -46,8 +58,9 @@ class FactorModel:
     def fit(cls, matrix: RatingMatrix, settings: FactorSettings = DEFAULT_FACTORS) -> "FactorModel":
         """Fit the offsets to the current ratings, then factors to what those leave over.
 
-        The factors come from alternating least squares. Each id's normal equations are summed by an
-        aggregation, so a hot id is spread over many tasks and still solved exactly.
+        The factors come from alternating least squares. The normal equations of businesses and very
+        active users are summed by an aggregation, so a hot id is spread over many tasks and still
+        solved exactly. Other users are solved in the task that reads their ratings.
         """
         once_each = matrix.cells.withColumns({"rating_count": F.lit(1), "star_sum": F.col("stars")})
         biases = fit_biases(replace(matrix, cells=once_each), settings.bias_sweeps)
@@ -55,16 +68,21 @@ class FactorModel:
         users = snapshot(biases.users.select(USER_KEY, user_offset), "offsets")
         businesses = biases.businesses.select(BUSINESS_KEY, F.col("bias").alias("business_offset"))
         cells = lookup_join(matrix.cells, businesses, [BUSINESS_KEY])
-        # Joining by user last stores a user's rows together, so their equations are summed early.
-        cells = splittable_join(cells, users.hint("merge"), [USER_KEY], "left")
+        settled = users.join(_user_homes(matrix.cells), USER_KEY, "left")
+        cells = splittable_join(cells, settled, [USER_KEY], "left")
         residual = F.col("stars") - F.col("user_offset") - F.col("business_offset")
-        residuals = snapshot(cells.select(*KEYS, residual.alias("residual")), "residuals")
+        cells = cells.select(*KEYS, residual.alias("residual"), "business_count", "home")
+        residuals = snapshot(cells, "residuals")
+        is_listed = F.col("business_count") <= _LIST_LENGTH
+        lists, others = _lists(residuals.where(is_listed)), residuals.where(~is_listed)
+        others = None if others.isEmpty() else others
 
         traits = matrix.businesses.select(BUSINESS_KEY, _starting_factors(settings).alias(FACTORS))
-        tastes = _best_factors(residuals, USER_KEY, traits, settings)
         for _ in range(settings.iterations):
-            traits = snapshot(_best_factors(residuals, BUSINESS_KEY, tastes, settings), FACTORS)
-            tastes = _best_factors(residuals, USER_KEY, traits, settings)
+            rated = _with_tastes(lists, others, traits, settings)
+            traits = _best_factors(rated, BUSINESS_KEY, settings)
+        traits = snapshot(traits, FACTORS)
+        tastes = _best_factors(lookup_join(residuals, traits, [BUSINESS_KEY]), USER_KEY, settings)
         users = users.join(tastes.toDF(USER_KEY, "user_factors"), USER_KEY)
         businesses = businesses.join(traits.toDF(BUSINESS_KEY, "business_factors"), BUSINESS_KEY)
         return cls(matrix.with_ids(users), matrix.with_ids(businesses))
@@ -106,32 +124,73 @@ def _starting_factors(settings: FactorSettings) -> Column:
     return F.array(*(value / float(2**63) for value in hashes))
 
 
-def _best_factors(
-    residuals: DataFrame, key: str, fixed: DataFrame, settings: FactorSettings
+def _user_homes(cells: DataFrame) -> DataFrame:
+    """Give users a home in the region where most of their businesses lie."""
+    local = cells.where(F.greatest("business_count", "rater_count") <= _LIST_LENGTH)
+    places = regions(local.select(USER_KEY, "business_count", BUSINESS_KEY, "rater_count"))
+    placed = lookup_join(local, places.drop("work"), [BUSINESS_KEY])
+    figures = F.mode("region").alias("region"), F.count("*").alias("work")
+    return homes(placed.groupBy(USER_KEY).agg(*figures), _HOME_RATINGS)
+
+
+def _lists(residuals: DataFrame) -> DataFrame:
+    """Store each user's residuals in one row, and the users of a home in one file.
+
+    A business then meets most of its raters in one task, which sums its equations early.
+    """
+    files = max(busy_tasks(residuals.sparkSession), math.ceil(residuals.count() / _FILE_RATINGS))
+    lists = (
+        alone_if_homeless(residuals, USER_KEY)
+        .repartition(files, "home")
+        .groupBy("home", USER_KEY)
+        .agg(F.collect_list(F.struct(BUSINESS_KEY, "residual")).alias("rated"))
+    )
+    return snapshot(lists.drop("home"), "residual-lists")
+
+
+def _with_tastes(
+    lists: DataFrame, others: DataFrame | None, traits: DataFrame, settings: FactorSettings
 ) -> DataFrame:
-    """The ridge regression of each `key`'s residuals on the `fixed` factors of the other side."""
+    """Every residual with the factors that suit its user best, given the businesses' `traits`.
+
+    Users in `lists` are solved where they are stored, as long as the traits can be broadcast.
+    """
+    names = [f"factor_{place}" for place in range(settings.rank)]
+    flat = (F.col(FACTORS)[place].alias(name) for place, name in enumerate(names))
+    traits, size = measured_snapshot(traits.select(BUSINESS_KEY, *flat), FACTORS)
+    rated = lists.select(USER_KEY, F.inline("rated"))
+    if size <= BROADCAST_BYTES:
+        rated = rated.join(F.broadcast(traits), BUSINESS_KEY, "left")
+    else:
+        rated = splittable_join(rated, traits, [BUSINESS_KEY], "left")
+        rated = rated.repartition(USER_KEY).sortWithinPartitions(USER_KEY)
+    rated, factors = rated.select(*KEYS, "residual", *names), F.array(*names).alias(FACTORS)
+    solve = partial(with_own_solutions, regularization=settings.regularization)
+    solved = rated.mapInArrow(solve, rated.drop(USER_KEY).schema)
+    solved = solved.select(BUSINESS_KEY, "residual", factors)
+    if others is None:
+        return solved
+    with_traits = splittable_join(others, traits, [BUSINESS_KEY], "left").select("*", factors)
+    tastes = _best_factors(with_traits, USER_KEY, settings)
+    others = splittable_join(others, tastes, [USER_KEY], "left")
+    return solved.unionByName(others.select(*solved.columns))
+
+
+def _best_factors(rated: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+    """The ridge regression of each `key`'s residuals on the other side's factors beside them."""
     rank, regularization = settings.rank, settings.regularization
     rows, columns = (places.tolist() for places in np.tril_indices(rank))
 
     @F.pandas_udf("array<double>")
     def solve(equations: pd.Series, counts: pd.Series) -> pd.Series:
-        sums = np.stack(equations)
-        # Only stars beyond 1e150 overflow the sums. Such an id keeps just its offset.
-        sums[~np.isfinite(sums).all(axis=1)] = 0
-        grams = np.zeros((len(sums), rank, rank))
-        grams[:, rows, columns] = sums[:, rank:]
-        values, axes = np.linalg.eigh(grams)
-        values = values.clip(min=0) + regularization * counts.to_numpy()[:, None]
-        along_axes = np.einsum("nij,ni->nj", axes, sums[:, :rank]) / values
-        return pd.Series(list(np.einsum("nij,nj->ni", axes, along_axes)))
+        penalties = regularization * counts.to_numpy()
+        return pd.Series(list(ridge_solutions(np.stack(equations), penalties, rank)))
 
     factors = F.col(FACTORS)
     terms = [factors[place] * F.col("residual") for place in range(rank)]
     terms += [factors[row] * factors[column] for row, column in zip(rows, columns)]
-    join = lookup_join if key == USER_KEY else splittable_join
     return (
-        join(residuals, fixed, fixed.columns[:1], how="left")
-        .groupBy(key)
+        rated.groupBy(key)
         .agg(F.array(*map(F.sum, terms)).alias("equations"), F.count("*").alias("count"))
         .select(key, solve("equations", "count").alias(FACTORS))
     )
