@@ -17,7 +17,7 @@ from starcast.functions.reshape import as_rows
 from starcast.operators.baseline import baseline_prediction, baseline_route, with_means
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, NEIGHBOR_KEY, USER_KEY, RatingMatrix
 from starcast.operators.similarity import both_directions, item_similarity, sample_active_users
-from starcast.operators.skew import splittable_join
+from starcast.operators.skew import lookup_in, lookup_join, splittable_join
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.session import in_parallel
 from starcast.sources.outputs import publish_tables
@@ -25,6 +25,10 @@ from starcast.sources.scratch import snapshot
 
 WEIGHTED = "weighted"
 
+# Ratings and similar businesses travel as arrays of up to about these lengths.
+_RATED_LENGTH = 256
+_SIMILAR_LENGTH = 1024
+
 
 @dataclass(frozen=True)
 class NeighborRules:
@@ -176,22 +180,66 @@ class NeighborhoodModel:
         """For each distinct pair, the user's businesses whose listed similarity meets a condition.
 
         That is the intersection of two lists, the user's ratings and the target's similar
-        businesses. Each pair walks the shorter and probes the other, so neither a user who rated
-        everything nor a business that resembles everything multiplies the work.
+        businesses. Short lists meet as arrays, in one row per pair. Where one is long, the pair
+        walks the shorter and probes the other, so neither a user who rated everything nor a
+        business that resembles everything multiplies the work.
         """
         links = both_directions(self.similarity.where(condition))
-        link_counts = links.groupBy(BUSINESS_KEY).agg(F.count("*").alias("link_count"))
-        rated = self.matrix.cells.select(*KEYS, "stars").toDF(USER_KEY, NEIGHBOR_KEY, "stars")
-        asked = known.select(*KEYS, "business_count").dropna().distinct()
-        asked = splittable_join(asked, link_counts, [BUSINESS_KEY])
-        fewer_ratings = F.col("business_count") <= F.col("link_count")
-
-        from_user = splittable_join(asked.where(fewer_ratings), rated, [USER_KEY])
-        from_user = splittable_join(from_user, links, [NEIGHBOR_KEY, BUSINESS_KEY])
-        from_target = splittable_join(asked.where(~fewer_ratings), links, [BUSINESS_KEY])
-        from_target = splittable_join(from_target, rated, [USER_KEY, NEIGHBOR_KEY])
+        counts = links.groupBy(BUSINESS_KEY).agg(F.count("*").alias("link_count"))
+        counted = lookup_in(counts.where(F.col("link_count") > _SIMILAR_LENGTH), [BUSINESS_KEY])
+        links, many_links = counted(links), F.col("link_count").isNotNull()
+        rated = self.matrix.cells.withColumnRenamed(BUSINESS_KEY, NEIGHBOR_KEY)
+        asked = counted(known.select(*KEYS, "business_count").dropna().distinct())
+        fewer_ratings = F.col("business_count") <= F.greatest("link_count", F.lit(_RATED_LENGTH))
+
+        carried = splittable_join(asked.where(fewer_ratings), _rated_lists(rated), [USER_KEY])
+        met = _intersected(carried.where(~many_links), links.where(~many_links))
+
+        each_rated = F.inline(F.arrays_zip("rated", "all_stars")).alias(NEIGHBOR_KEY, "stars")
+        from_user = carried.where(many_links).select(*KEYS, each_rated)
+        probed = links.where(many_links)
+        from_user = splittable_join(from_user, probed, [NEIGHBOR_KEY, BUSINESS_KEY])
+
+        others = snapshot(asked.where(~fewer_ratings).select(*KEYS), "pairs-of-active-users")
+        targets = others.select(BUSINESS_KEY).distinct()
+        walked = lookup_join(links, targets, [BUSINESS_KEY], how="left_semi")
+        from_target = splittable_join(others, walked, [BUSINESS_KEY])
+        probed = rated.where(F.col("business_count") > _RATED_LENGTH)
+        from_target = splittable_join(from_target, probed, [USER_KEY, NEIGHBOR_KEY])
         columns = [*KEYS, NEIGHBOR_KEY, "co_raters", "similarity", "stars"]
-        return from_user.unionByName(from_target).select(*columns)
+        ways = (rows.select(*columns) for rows in (met, from_user, from_target))
+        return reduce(DataFrame.unionByName, ways)
+
+
+def _rated_lists(rated: DataFrame) -> DataFrame:
+    """Each user's businesses and stars as arrays, ordered by stars so that those compress well."""
+    part = F.pmod(F.xxhash64(NEIGHBOR_KEY), F.ceil(F.col("business_count") / _RATED_LENGTH))
+    entries = F.sort_array(F.collect_list(F.struct("stars", NEIGHBOR_KEY)))
+    lists = entries[NEIGHBOR_KEY].alias("rated"), entries["stars"].alias("all_stars")
+    return rated.groupBy(USER_KEY, part.alias("part")).agg(*lists).drop("part")
+
+
+def _intersected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Match pairs that have their `_rated_lists` with links, of which each target has few."""
+    entries = F.collect_list(F.struct(NEIGHBOR_KEY, "co_raters", "similarity"))
+    lists = links.groupBy(BUSINESS_KEY).agg(
+        entries[NEIGHBOR_KEY].alias("similar"),
+        entries["co_raters"].alias("supports"),
+        entries["similarity"].alias("similarities"),
+    )
+    common = F.explode_outer(F.array_intersect("similar", "rated")).alias(NEIGHBOR_KEY)
+
+    def entry(values: str, keys: str) -> Column:
+        return F.get(values, F.array_position(keys, F.col(NEIGHBOR_KEY)).cast("int") - 1)
+
+    return (
+        splittable_join(pairs, lists, [BUSINESS_KEY])
+        .select("*", common)
+        .where(F.col(NEIGHBOR_KEY).isNotNull())
+        .withColumn("co_raters", entry("supports", "similar"))
+        .withColumn("similarity", entry("similarities", "similar"))
+        .withColumn("stars", entry("all_stars", "rated"))
+    )
 
 
 def _look_up(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
