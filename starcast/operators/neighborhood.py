@@ -151,8 +151,9 @@ class NeighborhoodModel:
             F.sum("similarity").alias("total"), (F.count("*") >= rules.min_neighbors).alias("used")
         )
         weight = (F.col("similarity") / F.col("total")).alias("weight")
+        totals = splittable_join(totals, self.matrix.users.select(USER_KEY, USER), [USER_KEY])
         weighed = splittable_join(neighbors, totals, KEYS, "left")
-        return self.matrix.with_ids(weighed.select(*neighbors.columns, weight, "used"))
+        return self.matrix.with_ids(weighed.select(USER, *neighbors.columns[1:], weight, "used"))
 
     def _score_known(
         self, known: DataFrame, columns: list[str], variants: Sequence[NeighborRules]
