@@ -33,14 +33,15 @@ def splittable_join(
     Spark splits a skewed partition only if both sides were shuffled for the join itself and no
     later step reuses that layout. Joining to an aggregate of the same key breaks the first rule,
     and grouping by it afterwards the second. An extra join key keeps both. It is one bit of a
-    hash, which compresses to almost nothing in the shuffle. No broadcast is forced: Spark chooses
-    one only for a side that it finds to be under its size threshold.
+    hash, which compresses to almost nothing in the shuffle. It comes last, because a sort is quick
+    only where its first key tells the rows apart. No broadcast is forced: Spark chooses one only
+    for a side that it finds to be under its size threshold.
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"{', '.join(keys)} must have the same types on both sides of a join")
     key_hash = free_name("_key_hash", left, right)
     left, right = (side.withColumn(key_hash, F.xxhash64(*keys) < 0) for side in (left, right))
-    return left.join(right, [key_hash, *keys], how).drop(key_hash)
+    return left.join(right, [*keys, key_hash], how).drop(key_hash)
 
 
 def lookup_join(
