@@ -17,7 +17,7 @@ from starcast.functions.reshape import as_rows
 from starcast.operators.baseline import baseline_prediction, baseline_route, with_means
 from starcast.operators.matrix import BUSINESS_KEY, KEYS, NEIGHBOR_KEY, USER_KEY, RatingMatrix
 from starcast.operators.similarity import both_directions, item_similarity, sample_active_users
-from starcast.operators.skew import lookup_in, lookup_join, splittable_join
+from starcast.operators.skew import gathering_tasks, lookup_in, lookup_join, splittable_join
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.session import in_parallel
 from starcast.sources.outputs import publish_tables
@@ -29,6 +29,9 @@ WEIGHTED = "weighted"
 _RATED_LENGTH = 256
 _SIMILAR_LENGTH = 1024
 
+# A user who is asked about more often than this has their pairs spread over several tasks.
+_PAIRS_PER_USER = 100_000
+
 
 @dataclass(frozen=True)
 class NeighborRules:
@@ -193,7 +196,7 @@ class NeighborhoodModel:
         asked = counted(known.select(*KEYS, "business_count").dropna().distinct())
         fewer_ratings = F.col("business_count") <= F.greatest("link_count", F.lit(_RATED_LENGTH))
 
-        carried = splittable_join(asked.where(fewer_ratings), _rated_lists(rated), [USER_KEY])
+        carried = _with_rated_lists(asked.where(fewer_ratings), rated, known)
         met = _intersected(carried.where(~many_links), links.where(~many_links))
 
         each_rated = F.inline(F.arrays_zip("rated", "all_stars")).alias(NEIGHBOR_KEY, "stars")
@@ -212,12 +215,28 @@ class NeighborhoodModel:
         return reduce(DataFrame.unionByName, ways)
 
 
+def _with_rated_lists(pairs: DataFrame, rated: DataFrame, known: DataFrame) -> DataFrame:
+    """Give some of the `known` pairs a row for each of their user's `_rated_lists`.
+
+    The pairs go to where the lists are made, unless one user has too many pairs for a task.
+    """
+    parts = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), _part_count() - 1)))
+    lists, keys = _rated_lists(rated), [USER_KEY, "part"]
+    if gathering_tasks(known.select(*KEYS).dropna(), [USER_KEY], _PAIRS_PER_USER) is None:
+        return splittable_join(parts, lists, keys).drop("part")
+    return parts.join(lists, keys).drop("part")
+
+
+def _part_count() -> Column:
+    return F.ceil(F.col("business_count") / _RATED_LENGTH)
+
+
 def _rated_lists(rated: DataFrame) -> DataFrame:
     """Each user's businesses and stars as arrays, ordered by stars so that those compress well."""
-    part = F.pmod(F.xxhash64(NEIGHBOR_KEY), F.ceil(F.col("business_count") / _RATED_LENGTH))
+    part = F.pmod(F.xxhash64(NEIGHBOR_KEY), _part_count())
     entries = F.sort_array(F.collect_list(F.struct("stars", NEIGHBOR_KEY)))
     lists = entries[NEIGHBOR_KEY].alias("rated"), entries["stars"].alias("all_stars")
-    return rated.groupBy(USER_KEY, part.alias("part")).agg(*lists).drop("part")
+    return rated.groupBy(USER_KEY, part.alias("part")).agg(*lists)
 
 
 def _intersected(pairs: DataFrame, links: DataFrame) -> DataFrame:
