@@ -1,5 +1,7 @@
 """Predictions from mean ratings alone: the cold-start rules and the additive baseline."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,25 @@ COLD_ITEM = "cold_item"
 BASELINE = "baseline"
 
 
-def with_means(pairs: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def with_means(
+    pairs: DataFrame,
+    users: DataFrame,
+    businesses: DataFrame,
+    join_users: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add user_mean, business_mean and global_mean; the first two are null for unknown ids.
 
     The global mean gives every business the same weight, however many ratings it has. Further
-    columns of `users` and `businesses` are passed on.
+    columns of `users` and `businesses` are passed on. `join_users` is another way to left-join the
+    users; it comes last, so that the result keeps its layout.
     """
     users = users.withColumnRenamed("mean_stars", "user_mean")
     businesses = businesses.withColumnRenamed("mean_stars", "business_mean")
-    pairs = splittable_join(pairs, users, [USER], "left")
+    if join_users is None:
+        pairs = splittable_join(pairs, users, [USER], "left")
     pairs = splittable_join(pairs, businesses, [BUSINESS], "left")
+    if join_users is not None:
+        pairs = join_users(pairs, users)
     return pairs.withColumn("global_mean", businesses.agg(F.avg("business_mean")).scalar())
 
 

@@ -7,14 +7,14 @@ results are translated back.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import business_means, current_ratings, usable, user_means
-from starcast.operators.skew import gathered_by, lookup_join, splittable_join
+from starcast.operators.skew import gathered_by, gathering_tasks, lookup_join, splittable_join
 from starcast.schema import BUSINESS, PAIR, USER
 from starcast.session import in_parallel
-from starcast.sources.scratch import snapshot, temporary_snapshot
+from starcast.sources.scratch import Buckets, packed_snapshot, snapshot, temporary_snapshot
 
 USER_KEY = "user_key"
 BUSINESS_KEY = "business_key"
@@ -24,6 +24,12 @@ KEYS = [USER_KEY, BUSINESS_KEY]
 # A table of businesses is broadcast up to this size, which spares a shuffle of the long ids.
 _DICTIONARY_BYTES = 32 * 2**20
 
+# A bucket of users holds about this many ratings, which one task can group and sort in memory.
+_BUCKET_ROWS = 1_000_000
+
+# The work on a user with more businesses than this has to be spread, which buckets would prevent.
+_WIDEST_IN_BUCKET = 4096
+
 # The id column that each key column stands for. All but the first hold businesses.
 _ID_COLUMNS = {
     USER_KEY: USER,
@@ -56,7 +62,8 @@ class RatingMatrix:
         """Build the matrix from raw ratings, with their repeats and unusable rows.
 
         One shuffle by user removes the repeats and gives the users' means and keys. If a user has
-        too many rows for a task, those steps are done apart instead, each spread over many.
+        too many rows for a task, or two users' ids have the same hash, those steps are done apart
+        instead, each spread over many.
 
         Businesses get their keys beforehand. So their ids stay out of that shuffle, and the cells
         stay in users' order even where those ids are too many to broadcast.
@@ -64,9 +71,13 @@ class RatingMatrix:
         rows = usable(ratings).select(*PAIR, "rating_id", "stars")
         keys = _keyed(rows.select(BUSINESS).distinct().orderBy(BUSINESS), BUSINESS_KEY)
         keyed = lookup_join(rows, keys, [BUSINESS], _DICTIONARY_BYTES).drop(BUSINESS)
-        by_user = gathered_by(keyed.withColumnRenamed(BUSINESS_KEY, BUSINESS), [USER], rows)
+        keyed = keyed.withColumnRenamed(BUSINESS_KEY, BUSINESS)
+        by_user = gathered_by(keyed, [_user_hash()], rows, _BUCKET_ROWS)
         if by_user is not None:
-            return cls.from_gathered(current_ratings(by_user).drop("rating_id"), keys)
+            buckets = Buckets(gathering_tasks(rows, [USER], _BUCKET_ROWS), USER_KEY)
+            current = current_ratings(by_user.withColumn(USER_KEY, _user_hash()), USER_KEY)
+            if (matrix := _from_hashed(current.drop("rating_id"), keys, buckets)) is not None:
+                return matrix
         with temporary_snapshot(current_ratings(ratings).drop("rating_id"), "current") as current:
             return cls.from_current(current)
 
@@ -92,23 +103,11 @@ class RatingMatrix:
         If the business column holds keys already, `keys` lists the id of each.
         """
         own = Window.partitionBy(USER)
-        count = F.sum("rating_count").over(own)
-        figures = {
-            "user_rating_count": count,
-            "business_count": F.count("*").over(own),
-            "mean_stars": F.sum("star_sum").over(own) / count,
-            USER_KEY: F.min("row").over(own),
-        }
         rows = current.sortWithinPartitions(USER).withColumn("row", F.monotonically_increasing_id())
-        rows = rows.withColumns(figures).withColumn("is_first", F.col("row") == F.col(USER_KEY))
+        rows = rows.withColumns({**_user_figures(own), USER_KEY: F.min("row").over(own)})
+        rows = rows.withColumn("is_first", F.col("row") == F.col(USER_KEY))
         with temporary_snapshot(rows.drop("row"), "current") as rows:
-            users = rows.where("is_first").select(USER, *figures)
-            users = users.withColumnRenamed("user_rating_count", "rating_count")
-            users, businesses = in_parallel(
-                rows.sparkSession, lambda: snapshot(users, "keys"), lambda: _businesses(rows, keys)
-            )
-            complete = _with_business if keys is None else _with_rater_count
-            return cls(users, businesses, _cells(complete(rows, businesses)))
+            return cls(*_tables(rows, keys))
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Replace each key column by its id column, in the same place."""
@@ -130,6 +129,36 @@ class RatingMatrix:
         return rows.select(*(replacements.get(name, name) for name in names))
 
 
+@dataclass(frozen=True)
+class BucketedMatrix(RatingMatrix):
+    """A matrix whose users and cells lie in `buckets`, so that work by user needs no shuffle.
+
+    A user's key is a hash of their id, which no other user of the matrix has.
+    """
+
+    buckets: Buckets
+
+    def can_take(self, rows: DataFrame) -> bool:
+        """Whether rows with a user's id could go to their users' buckets without crowding any."""
+        if rows.schema[USER].dataType != self.users.schema[USER].dataType:
+            return False
+        tasks = gathering_tasks(rows, [USER], _BUCKET_ROWS)
+        return tasks is not None and tasks <= self.buckets.number
+
+    def join_users(self, rows: DataFrame, users: DataFrame) -> DataFrame:
+        """Send rows to their users' buckets, and there add some columns of the table `users`.
+
+        Those must include the id and the key. An unknown id gets its hash for a key, which may be
+        another user's, and null in the other columns.
+        """
+        dealt = rows.repartition(self.buckets.number, _user_hash())
+        known = users.select(USER_KEY, F.struct("*").alias("_user"))
+        own = F.when(F.col("_user")[USER] == F.col(USER), F.col("_user"))
+        added = {name: own[name] for name in users.drop(USER, USER_KEY).columns}
+        joined = dealt.withColumn(USER_KEY, _user_hash()).join(known, USER_KEY, "left")
+        return joined.withColumns(added).drop("_user")
+
+
 def with_numeric_ids(current: DataFrame) -> DataFrame:
     """Replace the ids of a stored table by numbers, for work whose results name no id."""
     users, businesses = in_parallel(
@@ -142,6 +171,50 @@ def with_numeric_ids(current: DataFrame) -> DataFrame:
     return numbered.withColumnsRenamed(_ID_COLUMNS).select(*current.columns)
 
 
+def _user_hash() -> Column:
+    return F.xxhash64(USER)
+
+
+def _from_hashed(current: DataFrame, keys: DataFrame, buckets: Buckets) -> RatingMatrix | None:
+    """The matrix of ratings that are partitioned by `_user_hash`; None if two users share one."""
+    own = Window.partitionBy(USER_KEY, USER)
+    is_first = F.col(BUSINESS) == F.min(BUSINESS).over(own)
+    rows = current.withColumns({**_user_figures(own), "is_first": is_first})
+    with temporary_snapshot(rows, "current", buckets) as rows:
+        per_key = F.count("*").alias("users"), F.max("business_count").alias("width")
+        sizes = rows.where("is_first").groupBy(USER_KEY).agg(*per_key)
+        most_users, widest = sizes.agg(F.max("users"), F.max("width")).fillna(0).first()
+        if most_users > 1:
+            return None
+        if widest > _WIDEST_IN_BUCKET:
+            return RatingMatrix(*_tables(rows, keys))
+        return BucketedMatrix(*_tables(rows, keys, buckets), buckets)
+
+
+def _user_figures(own: WindowSpec) -> dict[str, Column]:
+    count = F.sum("rating_count").over(own)
+    return {
+        "user_rating_count": count,
+        "business_count": F.count("*").over(own),
+        "mean_stars": F.sum("star_sum").over(own) / count,
+    }
+
+
+def _tables(
+    rows: DataFrame, keys: DataFrame | None, buckets: Buckets | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Users, businesses and cells of stored ratings that have their `_user_figures` and key."""
+    count = F.col("user_rating_count").alias("rating_count")
+    users = rows.where("is_first").select(USER, count, "business_count", "mean_stars", USER_KEY)
+    users, businesses = in_parallel(
+        rows.sparkSession,
+        lambda: packed_snapshot(users, "keys", buckets),
+        lambda: _businesses(rows, keys),
+    )
+    complete = _with_business if keys is None else _with_rater_count
+    return users, businesses, _cells(complete(rows, businesses), buckets)
+
+
 def _businesses(current: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     means = business_means(current)
     if keys is None:
@@ -160,11 +233,12 @@ def _with_business(current: DataFrame, businesses: DataFrame) -> DataFrame:
     return lookup_join(current, columns, [BUSINESS], _DICTIONARY_BYTES)
 
 
-def _cells(rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Store the cells of current ratings that have both sides' keys and figures."""
     centered = (F.col("stars") - F.col("mean_stars")).alias("centered")
     totals = "stars", "rating_count", "star_sum"
-    return snapshot(rows.select(*KEYS, *totals, centered, "business_count", "rater_count"), "cells")
+    cells = rows.select(*KEYS, *totals, centered, "business_count", "rater_count")
+    return packed_snapshot(cells, "cells", buckets)
 
 
 def _keyed(rows: DataFrame, key: str) -> DataFrame:

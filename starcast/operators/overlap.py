@@ -41,6 +41,12 @@ _LOOKUP_BYTES = 64 * 2**20
 # Finding homes takes extra passes too, which pay off from this many tasks' worth of terms.
 _TASKS_FOR_HOMES = 4
 
+# A stripe's ys travel as one-byte codes if they take no more than this many values.
+_CODED_VALUES = 32
+
+# What a visit leaves out if its stripe holds it already.
+_IMPLIED = ("source", "x")
+
 
 class Measure(NamedTuple):
     """Something that is added up over a pair's vias, as expressions of their x and y.
@@ -249,12 +255,14 @@ def _own_stripes(links: DataFrame, visit: list[str], limits: WorkLimits) -> Data
     so_far = block.orderBy("wanted", F.desc("degree"), "source")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     members = F.sort_array(F.flatten(F.collect_list("members").over(block)))
+    unless_listed = {name: F.when(~is_member, F.col(name)).alias(name) for name in _IMPLIED}
+    entry = F.struct(*(unless_listed.get(name, name) for name in visit), "reach")
     return (
         links.withColumn("block", F.explode(visited))
         .withColumn("reach", F.count_if(is_member).over(so_far).cast("int"))
         .groupBy(*_stripe_keys(limits))
         .agg(
-            F.collect_list(F.when(F.col("walked"), F.struct(*visit, "reach"))).alias("visits"),
+            F.collect_list(F.when(F.col("walked"), entry)).alias("visits"),
             F.collect_list(F.when(is_member, F.struct("reach", "source", "x"))).alias("members"),
         )
         .withColumn("ends", F.slice(members, 1, F.array_max("visits.reach")))
@@ -285,6 +293,19 @@ def _joined_stripes(
     return splittable_join(visits, packed, ["via", "block"], "left")
 
 
+def _coded(stripes: DataFrame) -> DataFrame:
+    """Where few ys repeat, as a user's stars do, list each once; `codes` then point into them.
+
+    They stay in order of first use, so the first n codes need no more than the first n ys.
+    """
+    values = F.col("values")
+    repeat = F.size(values) <= F.least(F.size("ys") / 2, F.lit(_CODED_VALUES))
+    codes = F.transform("ys", lambda y: (F.array_position(values, y) - 1).cast("byte"))
+    return stripes.withColumn("values", F.array_distinct("ys")).withColumns(
+        {"codes": F.when(repeat, codes), "ys": F.when(repeat, values).otherwise(F.col("ys"))}
+    )
+
+
 def _add_up(
     make_stripes: Callable[[DataFrame, list[str]], DataFrame],
     links: DataFrame,
@@ -297,24 +318,38 @@ def _add_up(
     """Sum the terms of the links' stripes, keeping the pairs that reach the `needed` overlap.
 
     A stripe has targets, their ys, and `visits` by links, each of which takes the first `reach`.
+    A visit leaves its source and x out if they are the last target and y that it takes.
     Taking one source after another keeps the sums that are being updated in the processor's cache.
     Only the sums of salted sources, which have a home per salt, cross a second shuffle.
     The `carried` columns, which are the same for all links of a source, are passed on.
     """
     kept = ["source", "needed", *carried]
-    stripes, visit = make_stripes(links, [*kept, "x"]), [*kept, "x", "reach"]
-    reached = {name: F.slice(name, 1, F.col("reach")) for name in ("targets", "ys")}
+    stripes, visit = _coded(make_stripes(links, [*kept, "x"])), [*kept, "x", "reach"]
+    lists, last = ["targets", "ys", "codes"], F.col("reach") - 1
+
+    def y_at(place: Column) -> Column:
+        return F.get("ys", F.coalesce(F.get("codes", place), place))
+
+    reached = {
+        "source": F.when(F.col("x").isNull(), F.get("targets", last)).otherwise(F.col("source")),
+        "x": F.coalesce("x", y_at(last)),
+        **{name: F.slice(name, 1, F.col("reach")) for name in lists},
+    }
+
+    sent = {name: F.col("visits")[name] for name in visit}
+    sent |= {name: F.when(F.array_max(sent["x"]).isNotNull(), sent[name]) for name in _IMPLIED}
+    received = F.arrays_zip(*(F.coalesce(name, F.array()) for name in visit))
 
     def sum_at_home(part: DataFrame, part_work: float) -> DataFrame:
         return (
-            part.select("home", *reached, *(F.col("visits")[name].alias(name) for name in visit))
+            part.select("home", *lists, *(values.alias(name) for name, values in sent.items()))
             .repartition(limits.task_count(links.sparkSession, part_work), "home")
-            .select("home", *reached, F.inline_outer(F.arrays_zip(*visit)).alias(*visit))
+            .select("home", *lists, F.inline_outer(received).alias(*visit))
             .withColumns(reached)
             .sortWithinPartitions("source")
             .select("*", F.posexplode_outer("targets").alias("place", "target"))
             .where(F.col("target").isNotNull())
-            .withColumn("y", F.col("ys")[F.col("place")])
+            .withColumn("y", y_at(F.col("place")))
             .groupBy("home", *kept, "target")
             .agg(*(term.of_vias.alias(name) for name, term in terms.items()))
         )

@@ -43,10 +43,13 @@ def entity_totals(ratings: DataFrame) -> DataFrame:
     return usable(ratings).select(both_sides(), "stars").groupBy(*ENTITY).agg(*star_totals())
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per pair: its latest rating_id and stars, and the `star_totals` of all its rows."""
+def current_ratings(ratings: DataFrame, *kept: str) -> DataFrame:
+    """One row per pair: its latest rating_id and stars, and the `star_totals` of all its rows.
+
+    The `kept` columns, which are the same for all rows of a pair, are passed on.
+    """
     latest = [F.max("rating_id").alias("rating_id"), F.max_by("stars", "rating_id").alias("stars")]
-    return usable(ratings).groupBy(*PAIR).agg(*latest, *star_totals())
+    return usable(ratings).groupBy(*kept, *PAIR).agg(*latest, *star_totals())
 
 
 def user_means(current: DataFrame) -> DataFrame:

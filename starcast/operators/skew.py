@@ -86,25 +86,29 @@ def with_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], name:
 
 
 def gathered_by(
-    rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, task_rows: int = _TASK_ROWS
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    like: DataFrame | None = None,
+    task_rows: int = _TASK_ROWS,
 ) -> DataFrame | None:
     """All rows, with each key's in one task of about `task_rows`; None if a key has more than that.
 
     The keys are counted in `like`, if that has the same ones and is cheaper to read.
+    Rows are sent in their keys' order, because a shuffle compresses only what repeats close by.
     """
     tasks = gathering_tasks(rows if like is None else like, keys, task_rows)
-    return None if tasks is None else rows.repartition(tasks, *keys)
+    return None if tasks is None else rows.sortWithinPartitions(*keys).repartition(tasks, *keys)
 
 
 def gathering_tasks(
-    rows: DataFrame, keys: Sequence[str], task_rows: int = _TASK_ROWS
+    rows: DataFrame, keys: Sequence[Column | str], task_rows: int = _TASK_ROWS
 ) -> int | None:
     """How many tasks of about `task_rows` the rows fill; None if a key has more than that.
 
     A sample estimates the sizes. It decides only how the work is laid out.
     """
     share = min(_SAMPLED_PER_TASK / task_rows, 1.0)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    sizes = rows.select(F.struct(*keys).alias("key")).sample(share, seed=0).groupBy("key").count()
     total, largest = sizes.agg(F.sum("count") / share, F.max("count") / share).first()
     if (largest or 0) > task_rows:
         return None

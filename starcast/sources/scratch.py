@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,21 @@ from starcast.sources.filesystem import Location, OwnFolder
 
 # Written this way, a table takes about as many bytes on disk as its values do in memory.
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+_PACKED = {"compression": "zstd"}
 
 _scopes: ContextVar[tuple[str, ...]] = ContextVar("scratch_scopes", default=())
 
 
+class Buckets(NamedTuple):
+    """A stored layout that Spark can group and join by without shuffling the table.
+
+    Rows should arrive as `repartition(number, key)` deals them, so that a task writes one file.
+    """
+
+    number: int
+    key: str
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which is also made Spark's checkpoint folder.
 
@@ -64,6 +76,12 @@ def snapshot(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, label))
 
 
+def packed_snapshot(rows: DataFrame, label: str, buckets: Buckets | None = None) -> DataFrame:
+    """A `snapshot` for a large table: compressed harder, and in `buckets` if those are given."""
+    path = scratch_path(rows.sparkSession, label)
+    return _store_buckets(rows, path, buckets) if buckets else _store(rows, path, **_PACKED)
+
+
 def measured_snapshot(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """A `snapshot`, and its size in bytes without any compression."""
     path = scratch_path(rows.sparkSession, label)
@@ -78,11 +96,14 @@ def final_snapshot(spark: SparkSession, build: Callable[[], DataFrame], label: s
 
 
 @contextmanager
-def temporary_snapshot(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def temporary_snapshot(
+    rows: DataFrame, label: str, buckets: Buckets | None = None
+) -> Iterator[DataFrame]:
     """A `snapshot` that is removed when the block ends."""
     folder = _new_folder(rows.sparkSession, label)
+    path = f"{folder}/rows"
     try:
-        yield _store(rows, f"{folder}/rows")
+        yield _store_buckets(rows, path, buckets) if buckets else _store(rows, path)
     finally:
         folder.remove()
 
@@ -117,3 +138,13 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
 def _store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_buckets(rows: DataFrame, path: str, buckets: Buckets) -> DataFrame:
+    """Only a named table can have buckets. It is external, so its files outlive the name."""
+    spark, name = rows.sparkSession, f"starcast_scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(*buckets).saveAsTable(name, "parquet", path=path, **_PACKED)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,17 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(each) for each in {n for job in jobs for n in job.stageIds}]
+    stages = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        known = {}
+        for number in job.stageIds:
+            # A long session forgets skipped stages at once. Those that ran must all be counted.
+            with suppress(Py4JJavaError):
+                known[number] = store.lastStageAttempt(number)
+        ran = sum(stage.status().name() == "COMPLETE" for stage in known.values())
+        assert ran >= store.job(job.jobId).numCompletedStages()
+        stages |= known
     return Shuffled(
-        sum(stage.shuffleWriteRecords() for stage in stages),
-        sum(stage.shuffleWriteBytes() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages.values()),
+        sum(stage.shuffleWriteBytes() for stage in stages.values()),
     )
